@@ -1,0 +1,70 @@
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck_connect(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.9g}")
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, repr(type(x).__name__), repr(x)) for x in row)
+
+
+def rows_of(df):
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def assert_same(df, sql: str, root: str, ordered: bool = False) -> None:
+    con = duck_connect(root)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    expected = [tuple(_norm(x) for x in r) for r in cur.fetchall()]
+    got = rows_of(df)
+    assert list(df.columns) == cols, (df.columns, cols)
+    assert len(got) == len(expected), (len(got), len(expected))
+    if not ordered:
+        got, expected = sorted(got, key=_key), sorted(expected, key=_key)
+    for g, e in zip(got, expected):
+        assert _close(g, e), (g, e)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
