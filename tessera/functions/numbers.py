@@ -17,7 +17,7 @@ def ratio_half_even(num, den, digits: int = 1) -> Column:
     """
     n = col_of(num).cast("decimal(38,0)") * F.lit(10 ** digits)
     d = col_of(den).cast("decimal(38,0)")
-    q = F.floor(n / d)
+    q = F.floor(F.try_divide(n, d))
     r = n - q * d
     twice = r * 2
     up = (twice > d) | ((twice == d) & (F.pmod(q, F.lit(2)) == 1))

@@ -226,3 +226,18 @@ def _unpivot(one_row: DataFrame, cols: Sequence[str], value_name: str) -> DataFr
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias(value_name))
                for c in cols]
     return one_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row aggregate to every row of a small result.
+
+    Both sides are tiny (a top-k cut and a global aggregate); the one row is unioned in
+    and spread with a window over the combined handful of rows, so no join is needed.
+    """
+    extra = [c for c in one_row.columns]
+    u = (df.withColumn(_TOTAL_FLAG, F.lit(False))
+         .unionByName(one_row.withColumn(_TOTAL_FLAG, F.lit(True)), allowMissingColumns=True))
+    w = Window.partitionBy(F.lit(0))
+    for c in extra:
+        u = u.withColumn(c, F.max(F.when(F.col(_TOTAL_FLAG), F.col(c))).over(w))
+    return u.where(~F.col(_TOTAL_FLAG)).drop(_TOTAL_FLAG)

@@ -95,8 +95,8 @@ def cumulative_avg(df: DataFrame, group: str, value: str) -> DataFrame:
     """``group, group_avg, cumulative_avg, rows``: the mean over every row whose group is at
     or before this one weighs rows, not groups."""
     c = cumulative_means(df, group, value)
-    return c.select(group, (F.col("_sum") / F.col("_n")).cast("double").alias("group_avg"),
-                    (F.col("_csum") / F.col("_cn")).cast("double").alias("cumulative_avg"),
+    return c.select(group, F.try_divide(F.col("_sum"), F.col("_n")).cast("double").alias("group_avg"),
+                    F.try_divide(F.col("_csum"), F.col("_cn")).cast("double").alias("cumulative_avg"),
                     F.col("_cn").cast("bigint").alias("rows"))
 
 
