@@ -70,7 +70,7 @@ def weather_poll_ingest(spark: SparkSession, root: str, dest: str | None = None)
 
 _READINGS_SQL = """
 WITH p AS (SELECT DISTINCT ON (payload_id) * FROM weather_payloads),
-o AS (SELECT * FROM p WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+o AS (SELECT * FROM p WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END),
 r AS (SELECT *, json_extract(body, '$.weather[0]') AS w, json_extract(body, '$.main') AS m FROM o
       WHERE json_extract_string(body, '$.cod') IS NULL OR TRY_CAST(json_extract_string(body, '$.cod') AS DOUBLE) = 200)
 SELECT payload_id, city, polled_at, STRFTIME(polled_at, '%H:%M:%S') AS time,

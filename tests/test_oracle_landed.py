@@ -1,0 +1,20 @@
+"""Landed-line batch jobs against DuckDB over the same tables."""
+
+import pytest
+
+from tessera.plans import landed as ld
+from tests.conftest import sf_dir
+from tests.oracle import assert_same
+
+CASES = [
+    (ld.landed_file_inventory, ld.LANDED_FILE_INVENTORY_SQL),
+    (ld.review_csv_typed_load, ld.REVIEW_CSV_TYPED_LOAD_SQL),
+    (ld.order_items_unwind, ld.ORDER_ITEMS_UNWIND_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
+def test_matches_sql(spark, job, sql, scale):
+    root = sf_dir(scale) if scale != "odd" else sf_dir("0.01").replace("sf0.01", "odd")
+    assert_same(job(spark, root), sql, root)
