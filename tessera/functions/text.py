@@ -19,21 +19,30 @@ STOP_WORDS = (
 ).split()
 
 
-def analyzed_terms(c, stop_words: Iterable[str] = STOP_WORDS) -> Column:
+def analyzed_terms(c, stop_words: Iterable[str] = STOP_WORDS, distinct: bool = False) -> Column:
     """The analyzed terms of a text, in order, as an array.
 
     Lower-case the text, take the tokens, strip a final ``'s`` (straight or curly), then
-    drop stop words.  NULL text gives NULL.
+    drop stop words.  NULL text gives NULL.  With ``distinct`` each term is kept once
+    (order of first occurrence), which lets the stop words go in one hash-based step.
     """
     tokens = F.regexp_extract_all(F.lower(col_of(c)), F.lit(TOKEN_PATTERN), 0)
-    stripped = F.transform(tokens, lambda t: F.regexp_replace(t, "['’]s$", ""))
+    stripped = F.transform(tokens, strip_possessive)
     stops = list(stop_words)
     if not stops:
-        return stripped
+        return F.array_distinct(stripped) if distinct else stripped
     stop_arr = F.array(*[F.lit(w) for w in stops])
+    if distinct:
+        return F.array_except(stripped, stop_arr)
     return F.filter(stripped, lambda t: ~F.array_contains(stop_arr, t))
 
 
+def strip_possessive(t: Column) -> Column:
+    """Remove a final ``'s`` or ``’s`` (a suffix test, cheaper than a regex per token)."""
+    return F.when(t.endswith("'s") | t.endswith("’s"),
+                  F.substring(t, F.lit(1), F.length(t) - 2)).otherwise(t)
+
+
 def keyword(c, ignore_above: int = 256) -> Column:
     """The whole string as a facet value; strings longer than ``ignore_above`` are NULL."""
     x = col_of(c)

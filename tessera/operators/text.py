@@ -1,9 +1,11 @@
 """Corpus term statistics: term tables, stemming and top terms per group.
 
 The analyzer is a chain of array expressions (``tessera.functions.text``), so texts are
-tokenized inside the JVM.  Stemming is the only Python step: it runs once per distinct
-term of the vocabulary (an Arrow-batched pandas UDF), never once per token, and the
-stems are joined back on the term.
+tokenized inside the JVM.  Stemming is the only Python step.  For a vocabulary it runs
+once per distinct term.  For document counts it maps each document's term array inside
+the task (Arrow batches, a per-worker memo so each distinct word is stemmed once), then
+the stems are de-duplicated per document and counted with a map-side combined
+aggregate: no per-token shuffle and no join.
 """
 
 from __future__ import annotations
@@ -11,15 +13,21 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from tessera.functions import porter
 from tessera.functions.text import STOP_WORDS, analyzed_terms
 from tessera.operators.facets import _top_children
 
+import tessera
+
+# Ship this package's code with the stemming task, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(tessera)
+
 
 def term_table(df: DataFrame, id_col: str, text: str, stop_words: Iterable[str] = STOP_WORDS,
                keep: Sequence[str] = ()) -> DataFrame:
@@ -35,6 +43,24 @@ def _porter_stem(words: pd.Series) -> pd.Series:
     return words.map(porter.stem)
 
 
+_MEMO_LIMIT = 1 << 20
+
+
+@pandas_udf(ArrayType(StringType()))
+def _porter_stem_arrays(docs: pd.Series) -> pd.Series:
+    memo: dict[str, str] = {}
+
+    def one(word: str) -> str:
+        s = memo.get(word)
+        if s is None:
+            if len(memo) >= _MEMO_LIMIT:
+                memo.clear()
+            s = memo[word] = porter.stem(word)
+        return s
+
+    return docs.map(lambda terms: None if terms is None else [one(t) for t in terms])
+
+
 def stem_vocabulary(terms: DataFrame, term_col: str = "term") -> DataFrame:
     """``term, stem`` for every distinct term (the distinct step shrinks the Python work
     to the vocabulary size)."""
@@ -57,13 +83,13 @@ def top_terms(df: DataFrame, id_col: str, text: str, group: str, size: int = 20,
     A document counts a term once (de-duplicated after stemming).  Returns
     ``group, term, doc_count, other_count``; ``other_count`` sums the doc counts of the
     cut terms, so it can exceed the number of documents.  NULL groups are skipped.
+    ``id_col`` names the document key; each row is one document.
     """
     base = df.where(F.col(group).isNotNull())
-    toks = base.select(id_col, group, F.explode(analyzed_terms(text, stop_words)).alias("term"))
-    # De-duplicate per document before the vocabulary join: it shrinks the join input.
-    toks = toks.distinct()
+    terms = analyzed_terms(text, stop_words, distinct=True)
     if stem:
-        toks = stemmed_terms(toks).select(id_col, group, F.col("stem").alias("term")).distinct()
+        terms = _porter_stem_arrays(terms)
+    toks = base.select(group, F.explode(F.array_distinct(terms)).alias("term"))
     pairs = toks.groupBy(group, "term").agg(F.count(F.lit(1)).alias("doc_count"))
     pairs = pairs.withColumn("parent_count", F.lit(None).cast("bigint"))
     ranked = _top_children(pairs, group, "term", size)
