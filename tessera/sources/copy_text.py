@@ -17,7 +17,7 @@ def copy_unescape(c: Column) -> Column:
     for code, ch in (("t", "\t"), ("n", "\n"), ("r", "\r"), ("b", "\b"), ("f", "\f"), ("v", "\v")):
         x = F.regexp_replace(x, r"\\" + code, ch)
     x = F.regexp_replace(x, r"\\(.)", "$1")
-    return F.regexp_replace(x, _HOLD, r"\\\\")
+    return F.regexp_replace(x, _HOLD, r"\\")
 
 
 def copy_escape(c: Column) -> Column:
