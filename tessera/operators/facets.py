@@ -27,23 +27,17 @@ _TOTAL_FLAG = "__total_row"
 def _with_remainder(top: DataFrame, total: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach ``other_count`` = group total minus the kept ``doc_count``s.
 
-    ``total`` holds one row per ``by`` group with column ``_total``.  Both inputs are
-    already cut to a handful of rows per group, so this is a small join (or, with no
-    group, a window over at most ``size + 1`` rows).
+    ``total`` holds one row per ``by`` group with column ``_total``; ``top`` holds the
+    kept buckets, at most a handful per group.  The two are unioned and a window per
+    group (over at most ``size + 1`` rows) spreads the total: no join, and each input
+    is consumed once.
     """
-    if by:
-        kept = top.groupBy(*by).agg(F.sum("doc_count").alias("_kept"))
-        rem = total.join(kept, list(by), "inner").select(
-            *by, (F.col("_total") - F.col("_kept")).alias("other_count"))
-        return top.join(rem, list(by), "left").withColumn(
-            "other_count", F.coalesce("other_count", F.lit(0)).cast("bigint"))
-    # No grouping: one total row joins the top rows through a window over <= size + 1 rows.
-    t = total.select(F.col("_total").alias("doc_count"), F.lit(True).alias(_TOTAL_FLAG))
+    t = total.withColumnRenamed("_total", "doc_count").withColumn(_TOTAL_FLAG, F.lit(True))
     u = top.withColumn(_TOTAL_FLAG, F.lit(False)).unionByName(t, allowMissingColumns=True)
-    w = Window.partitionBy(F.lit(0))
+    w = Window.partitionBy(*[F.col(b) for b in by]) if by else Window.partitionBy(F.lit(0))
     tot = F.max(F.when(F.col(_TOTAL_FLAG), F.col("doc_count"))).over(w)
     kept = F.sum(F.when(~F.col(_TOTAL_FLAG), F.col("doc_count"))).over(w)
-    out = u.withColumn("other_count", (tot - F.coalesce(kept, F.lit(0))).cast("bigint"))
+    out = u.withColumn("other_count", F.coalesce(tot - kept, F.lit(0)).cast("bigint"))
     return out.where(~F.col(_TOTAL_FLAG)).drop(_TOTAL_FLAG)
 
 
