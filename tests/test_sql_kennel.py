@@ -4,7 +4,7 @@ import pytest
 
 from tessera.plans import kennel as k
 from tests.conftest import sf_dir
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (k.kennel_clean_strings, k.KENNEL_CLEAN_STRINGS_SQL),

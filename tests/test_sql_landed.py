@@ -4,7 +4,7 @@ import pytest
 
 from tessera.plans import landed as ld
 from tests.conftest import sf_dir
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (ld.landed_file_inventory, ld.LANDED_FILE_INVENTORY_SQL),

@@ -4,7 +4,7 @@ import pytest
 
 from tessera.plans import reviews as r
 from tests.conftest import sf_dir
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (r.review_missing_counts, r.REVIEW_MISSING_COUNTS_SQL, False),

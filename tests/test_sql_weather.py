@@ -4,7 +4,7 @@ import pytest
 
 from tessera.plans import weather as w
 from tests.conftest import sf_dir
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (w.weather_poll_ingest, w.WEATHER_POLL_INGEST_SQL),
