@@ -238,3 +238,28 @@ SELECT file_name, line_no, i::INTEGER AS item_index, {_json_int("json_extract(li
        {_json_dbl("json_extract(items, '$[' || i || '].unit_price')")} AS unit_price
 FROM u
 """
+
+
+def order_country_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer country: parsed orders and the revenue of their items (qty times unit
+    price where both are present).  Orders without a country form a NULL group."""
+    orders = parse_orders(_lines(spark, root)).where(F.col("corrupt").isNull())
+    rev = F.aggregate("items", F.lit(0.0).cast("double"),
+                      lambda acc, it: acc + F.coalesce(it["qty"] * it["unit_price"], F.lit(0.0)))
+    return orders.groupBy("country").agg(F.count(F.lit(1)).alias("orders"),
+                                         F.sum(F.coalesce(rev, F.lit(0.0))).alias("revenue"))
+
+
+ORDER_COUNTRY_REVENUE_SQL = f"""
+WITH o AS ({ORDER_OBJECTS_SQL}),
+j AS (SELECT CASE WHEN json_type(json_extract(line, '$.customer.country')) NOT IN ('NULL')
+                  THEN json_extract_string(line, '$.customer.country') END AS country,
+             json_extract(line, '$.items') AS items FROM o),
+i AS (SELECT country, CASE WHEN json_type(items) = 'ARRAY' THEN
+        list_transform(range(json_array_length(items)::BIGINT), lambda k:
+          {_json_int("json_extract(items, '$[' || k || '].qty')")} *
+          {_json_dbl("json_extract(items, '$[' || k || '].unit_price')")}) END AS amounts FROM j)
+SELECT country, COUNT(*)::BIGINT AS orders,
+       SUM(COALESCE(list_sum(list_transform(amounts, lambda a: COALESCE(a, 0.0))), 0.0))::DOUBLE AS revenue
+FROM i GROUP BY country
+"""

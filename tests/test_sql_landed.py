@@ -10,6 +10,7 @@ CASES = [
     (ld.landed_file_inventory, ld.LANDED_FILE_INVENTORY_SQL),
     (ld.review_csv_typed_load, ld.REVIEW_CSV_TYPED_LOAD_SQL),
     (ld.order_items_unwind, ld.ORDER_ITEMS_UNWIND_SQL),
+    (ld.order_country_revenue, ld.ORDER_COUNTRY_REVENUE_SQL),
 ]
 
 
