@@ -12,3 +12,17 @@ def is_json_object(c) -> Column:
     """True when the text is one well-formed JSON object (not an array or a scalar)."""
     x = col_of(c)
     return F.coalesce(x.rlike(r"^\s*\{") & F.try_parse_json(x).isNotNull(), F.lit(False))
+
+
+def json_fields(c, schema=None) -> tuple[Column, Column]:
+    """``(parsed, corrupt)`` for a column of JSON lines.
+
+    With ``schema`` (a DDL string or StructType) ``parsed`` is a struct whose fields are
+    NULL when their JSON type does not fit, the rest of the row being kept; without it
+    ``parsed`` is a VARIANT.  Lines that are not JSON objects give a NULL ``parsed`` and
+    carry their text in ``corrupt``.
+    """
+    x = col_of(c)
+    ok = is_json_object(x)
+    parsed = F.from_json(x, schema) if schema is not None else F.try_parse_json(x)
+    return F.when(ok, parsed), F.when(~ok, x)

@@ -57,8 +57,3 @@ def top_groups(df: DataFrame, key, k: int, key_name: str = "key",
     return (df.groupBy(col_of(key).alias(key_name)).agg(F.count(F.lit(1)).alias(count_name))
             .orderBy(F.desc(count_name), F.asc_nulls_first(key_name)).limit(k))
 
-
-def unwind_distinct(df: DataFrame, id_col: str, arr: str, value_name: str) -> DataFrame:
-    """Distinct ``(id, element)`` pairs, NULL and ``''`` elements dropped."""
-    return (df.select(id_col, F.explode(arr).alias(value_name))
-            .where(F.col(value_name).isNotNull() & (F.col(value_name) != "")).distinct())

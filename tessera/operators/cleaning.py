@@ -76,6 +76,15 @@ def extract_dimension(df: DataFrame, cols: Sequence[str], key: str,
     return fact, dim
 
 
+def extract_bridge(df: DataFrame, id_col: str, arr: str, value_name: str) -> tuple[DataFrame, DataFrame]:
+    """Turn a multi-valued attribute into ``(dimension, bridge)``: the distinct values,
+    and the distinct (id, value) pairs.  NULL and ``''`` elements are dropped; values are
+    kept as written."""
+    bridge = (df.select(id_col, F.explode(arr).alias(value_name))
+              .where(F.col(value_name).isNotNull() & (F.col(value_name) != "")).distinct())
+    return bridge.select(value_name).distinct(), bridge
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Move rows to a new schema: keep, order and cast the schema's columns."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

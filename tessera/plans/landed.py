@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from tessera.functions.json import is_json_object
+from tessera.functions.json import is_json_object, json_fields
 from tessera.functions.logs import log_parses
 from tessera.session import fresh_dir
 from tessera.sources.csv import csv_fields, csv_values, csv_well_formed, type_fields
@@ -187,15 +187,12 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     A field whose JSON type does not fit is NULL and the rest of the row is kept; a line
     that is not a JSON object has every parsed column NULL and ``corrupt`` set to it."""
     src = files_named(lines, "orders-*.json")
-    obj = is_json_object("line")
-    j = F.from_json("line", ORDER_SCHEMA)
+    j, corrupt = json_fields("line", ORDER_SCHEMA)
     return src.select(
-        "file_name", "line_no",
-        *[F.when(obj, c).alias(n) for n, c in [
-            ("order_id", j["order_id"]), ("customer_id", j["customer"]["id"]),
-            ("country", j["customer"]["country"]), ("items", j["items"]), ("total", j["total"]),
-            ("currency", j["currency"]), ("placed_at", j["placed_at"])]],
-        F.when(~obj, F.col("line")).alias("corrupt"))
+        "file_name", "line_no", j["order_id"].alias("order_id"),
+        j["customer"]["id"].alias("customer_id"), j["customer"]["country"].alias("country"),
+        j["items"].alias("items"), j["total"].alias("total"), j["currency"].alias("currency"),
+        j["placed_at"].alias("placed_at"), corrupt.alias("corrupt"))
 
 
 def unwind_items(orders: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.json import is_json_object
-from tessera.operators.documents import typed_object
+from tessera.operators.documents import stamp, typed_object
 from tessera.session import fresh_dir
 from tessera.sources.sinks import insert_ignore
 from tessera.sources.tables import read_table
@@ -37,9 +37,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 def readings(payloads: DataFrame) -> DataFrame:
     """``payload_id, city, polled_at, time, weather, main`` for every valid poll."""
-    r = parse_payloads(payloads).where("ok")
-    return r.select("payload_id", "city", "polled_at",
-                    F.date_format("polled_at", "HH:mm:ss").alias("time"), "weather", "main")
+    r = stamp(parse_payloads(payloads).where("ok"), at="polled_at")
+    return r.select("payload_id", "city", "polled_at", "time", "weather", "main")
 
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
@@ -52,9 +51,8 @@ def ingest_polls(payloads: DataFrame, dest: str) -> None:
     Both appends skip polls already stored, so re-running over the same payloads adds
     nothing."""
     parsed = parse_payloads(payloads)
-    good = parsed.where("ok").select("payload_id", "city",
-                                     F.date_format("polled_at", "HH:mm:ss").alias("time"),
-                                     "weather", "main")
+    good = stamp(parsed.where("ok"), at="polled_at").select("payload_id", "city", "time",
+                                                            "weather", "main")
     insert_ignore(good, f"{dest}/readings", ["payload_id"])
     bad = payloads.dropDuplicates(["payload_id"]).join(
         parsed.where(~F.col("ok")).select("payload_id"), "payload_id", "left_semi")

@@ -25,14 +25,16 @@ def replace_table(df: DataFrame, path: str, schema: StructType | None = None) ->
     return df.sparkSession.read.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, schema: StructType | None = None) -> None:
+def append_rows(df: DataFrame, path: str, schema: StructType | None = None,
+                defaults: dict | None = None) -> None:
     """Append rows to the table at ``path``; with ``schema``, columns are aligned by name,
-    and columns missing from ``df`` are added as NULL."""
+    and columns missing from ``df`` take their value from ``defaults`` (else NULL)."""
     out = df
+    defaults = defaults or {}
     if schema is not None:
         cols = []
         for f in schema.fields:
-            c = F.col(f.name) if f.name in df.columns else F.lit(None)
+            c = F.col(f.name) if f.name in df.columns else F.lit(defaults.get(f.name))
             cols.append(c.cast(f.dataType).alias(f.name))
         out = df.select(*cols)
     out.write.mode("append").parquet(path)
