@@ -72,7 +72,11 @@ def extract_dimension(df: DataFrame, cols: Sequence[str], key: str,
     for c in cols:
         e = F.col(c).eqNullSafe(F.col(f"_d_{c}"))
         cond = e if cond is None else cond & e
-    fact = df.join(d, cond & any_set, "left").drop(*[f"_d_{c}" for c in cols]).drop(*cols)
+    # Rows whose attributes are all NULL skip the join (their equal keys would meet in
+    # one task) and get a NULL key.
+    matched = df.where(any_set).join(d, cond, "left").drop(*[f"_d_{c}" for c in cols])
+    unmatched = df.where(~any_set).withColumn(key, F.lit(None).cast("bigint"))
+    fact = matched.unionByName(unmatched).drop(*cols)
     return fact, dim
 
 

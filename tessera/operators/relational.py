@@ -20,12 +20,29 @@ from tessera.functions.common import col_of
 
 def count_by_label(bridge: DataFrame, dim: DataFrame, on: str | Sequence[str], label: str,
                    count_name: str = "count") -> DataFrame:
-    """Inner join of a bridge to a dimension, links counted per label, largest first."""
-    return (bridge.join(dim, on, "inner").groupBy(label)
-            .agg(F.count(F.lit(1)).alias(count_name))
+    """Inner join of a bridge to a dimension, links counted per label, largest first.
+
+    Links are counted per key first (combined map-side), so a key holding a large share
+    of the bridge reaches the join as one row per task, not as all its rows.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    per_key = bridge.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return (per_key.join(dim, keys, "inner").groupBy(label)
+            .agg(F.sum("_n").cast("bigint").alias(count_name))
             .orderBy(F.desc(count_name), F.asc(label)))
 
 
+def mean_by_label(entity: DataFrame, bridge: DataFrame, dim: DataFrame, entity_on: str,
+                  dim_on: str, label: str, value: str, avg_name: str = "avg") -> DataFrame:
+    """Mean of an entity's measure per dimension label, over bridge links (a pair stored
+    twice weighs twice).  Sums and counts are formed per dimension key before the
+    dimension join, so a hot key is reduced map-side."""
+    links = bridge.join(entity.select(entity_on, value), entity_on, "inner")
+    per_key = links.groupBy(dim_on).agg(F.sum(value).alias("_s"), F.count(value).alias("_c"))
+    return (per_key.join(dim, dim_on, "inner").groupBy(label)
+            .agg(F.try_divide(F.sum("_s"), F.sum("_c")).cast("double").alias(avg_name)))
+
+
 def avg_by_label(joined: DataFrame, label: str, value: str, avg_name: str = "avg") -> DataFrame:
     """Mean of a measure per label over already-joined link rows (one row per link)."""
     return joined.groupBy(label).agg(F.avg(value).cast("double").alias(avg_name))

@@ -186,9 +186,12 @@ def client_dimension(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     for c in CLIENT_KEY:
         e = F.col(c).eqNullSafe(F.col(f"_d_{c}"))
         cond = e if cond is None else cond & e
-    fact = (keyed.join(d, cond & _has_client(), "left")
-            .drop(*[f"_d_{c}" for c in CLIENT_KEY], *CLIENT_KEY,
-                  "client_last", "client_first", "address", "phone", "email"))
+    # Rows without a client skip the join: their keys are all equal, so joining them
+    # would pile them into a single task.
+    with_client = keyed.where(_has_client()).join(d, cond, "left").drop(*[f"_d_{c}" for c in CLIENT_KEY])
+    without = keyed.where(~_has_client()).withColumn("client_id", F.lit(None).cast("bigint"))
+    fact = with_client.unionByName(without).drop(
+        *CLIENT_KEY, "client_last", "client_first", "address", "phone", "email")
     return fact, dim
 
 

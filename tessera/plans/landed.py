@@ -58,22 +58,32 @@ def file_kind(name: Column) -> Column:
 
 def inventory(lines: DataFrame) -> DataFrame:
     """Per file: kind, lines, empty lines and non-empty lines that fail their kind's form
-    (log line shape, JSON object, CSV field count equal to the file's header)."""
+    (log line shape, JSON object, CSV field count equal to the file's header).
+
+    Lines are first aggregated per (file, CSV field count), so only a few rows per file
+    meet the per-file header counts: a file holding a large share of the lines never
+    lands whole in one task.
+    """
     kind = file_kind(F.col("file_name"))
-    base = lines.select("file_name", "line_no", "line", kind.alias("kind"))
-    n_fields = F.when(csv_well_formed(csv_fields("line")), F.size(csv_fields("line")))
-    csv = base.where(F.col("kind") == "csv").select("file_name", "line_no", n_fields.alias("_n"))
-    headers = csv.groupBy("file_name").agg(F.min_by("_n", "line_no").alias("_header_n"))
-    with_header = base.join(headers, "file_name", "left")
-    fails = (F.when(F.col("kind") == "log", ~log_parses("line"))
-             .when(F.col("kind") == "json", ~is_json_object("line"))
-             .when(F.col("kind") == "csv",
-                   ~F.coalesce(n_fields == F.col("_header_n"), F.lit(False))))
+    fields = csv_fields("line")
+    n_fields = F.when(csv_well_formed(fields), F.size(fields))
     empty = F.col("line") == ""
-    return with_header.groupBy("file_name", "kind").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(empty).alias("empty"),
-        F.count_if(~empty & F.coalesce(fails, F.lit(False))).alias("bad")).select(
-        "file_name", "kind", "lines", "empty", "bad")
+    fails = (F.when(F.col("kind") == "log", ~log_parses("line"))
+             .when(F.col("kind") == "json", ~is_json_object("line")))
+    base = lines.select("file_name", "line_no", "line", kind.alias("kind"))
+    base = base.withColumn("_n", F.when(F.col("kind") == "csv", n_fields))
+    per_count = base.groupBy("file_name", "kind", "_n").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_if(empty).alias("_empty"),
+        F.count_if(~empty & F.coalesce(fails, F.lit(False))).alias("_bad_other"),
+        F.count_if(~empty).alias("_filled"))
+    headers = (base.where(F.col("kind") == "csv").groupBy("file_name")
+               .agg(F.min_by("_n", "line_no").alias("_header_n")))
+    joined = per_count.join(headers, "file_name", "left")
+    csv_bad = F.when((F.col("kind") == "csv")
+                     & ~F.coalesce(F.col("_n") == F.col("_header_n"), F.lit(False)), F.col("_filled"))
+    return joined.groupBy("file_name", "kind").agg(
+        F.sum("_lines").cast("bigint").alias("lines"), F.sum("_empty").cast("bigint").alias("empty"),
+        (F.sum("_bad_other") + F.coalesce(F.sum(csv_bad), F.lit(0))).cast("bigint").alias("bad"))
 
 
 def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
