@@ -29,11 +29,23 @@ import tessera
 cloudpickle.register_pickle_by_value(tessera)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work, but only when the input
+    arrives in fewer partitions than the session's parallelism (a few large files).  A
+    large input already has at least that many splits and is left as it is, so this
+    never adds a shuffle at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def term_table(df: DataFrame, id_col: str, text: str, stop_words: Iterable[str] = STOP_WORDS,
                keep: Sequence[str] = ()) -> DataFrame:
     """``id, position, term``: one row per kept token, positions 0-based among kept
     tokens.  NULL or empty texts give no row.  ``keep`` carries extra columns along."""
     terms = analyzed_terms(text, stop_words)
+    df = spread_for_cpu(df.select(id_col, *keep, text))
     return df.select(id_col, *keep, F.posexplode(terms).alias("position", "term")).select(
         id_col, *keep, F.col("position").cast("int").alias("position"), "term")
 
@@ -85,7 +97,7 @@ def top_terms(df: DataFrame, id_col: str, text: str, group: str, size: int = 20,
     cut terms, so it can exceed the number of documents.  NULL groups are skipped.
     ``id_col`` names the document key; each row is one document.
     """
-    base = df.where(F.col(group).isNotNull())
+    base = spread_for_cpu(df.where(F.col(group).isNotNull()).select(group, text))
     terms = analyzed_terms(text, stop_words, distinct=True)
     if stem:
         terms = _porter_stem_arrays(terms)
