@@ -1,0 +1,17 @@
+"""Partition helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work (regular expressions,
+    JSON parsing, Python), but only when the input arrives in fewer partitions than the
+    session's parallelism, as when a few large files are read.  A large input already
+    has at least that many splits and is returned as it is, so this adds no shuffle at
+    scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, StringType
 from tessera.functions import porter
 from tessera.functions.text import STOP_WORDS, analyzed_terms
 from tessera.operators.facets import _top_children
+from tessera.operators.partitions import spread_for_cpu
 
 import tessera
 
@@ -29,17 +30,6 @@ import tessera
 cloudpickle.register_pickle_by_value(tessera)
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work, but only when the input
-    arrives in fewer partitions than the session's parallelism (a few large files).  A
-    large input already has at least that many splits and is left as it is, so this
-    never adds a shuffle at scale."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def term_table(df: DataFrame, id_col: str, text: str, stop_words: Iterable[str] = STOP_WORDS,
                keep: Sequence[str] = ()) -> DataFrame:
     """``id, position, term``: one row per kept token, positions 0-based among kept

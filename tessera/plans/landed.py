@@ -12,6 +12,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 
 from tessera.functions.json import is_json_object, json_fields
 from tessera.functions.logs import log_parses
+from tessera.operators.partitions import spread_for_cpu
 from tessera.session import fresh_dir
 from tessera.sources.csv import csv_fields, csv_values, csv_well_formed, type_fields
 from tessera.sources.sinks import insert_ignore, one_per_key, replace_table
@@ -70,7 +71,8 @@ def inventory(lines: DataFrame) -> DataFrame:
     empty = F.col("line") == ""
     fails = (F.when(F.col("kind") == "log", ~log_parses("line"))
              .when(F.col("kind") == "json", ~is_json_object("line")))
-    base = lines.select("file_name", "line_no", "line", kind.alias("kind"))
+    base = spread_for_cpu(lines.select("file_name", "line_no", "line")).select(
+        "file_name", "line_no", "line", kind.alias("kind"))
     base = base.withColumn("_n", F.when(F.col("kind") == "csv", n_fields))
     per_count = base.groupBy("file_name", "kind", "_n").agg(
         F.count(F.lit(1)).alias("_lines"), F.count_if(empty).alias("_empty"),
@@ -117,7 +119,7 @@ def type_review_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     id goes to quarantine with its file name, line number and reason.  A review id seen
     on several lines keeps the line with the smallest (file_name, line_no).
     """
-    csv = files_named(lines, "reviews-*.csv").where(F.col("line") != "")
+    csv = spread_for_cpu(files_named(lines, "reviews-*.csv").where(F.col("line") != ""))
     vals = csv.select("file_name", "line_no", "line", csv_values("line").alias("_v"),
                       csv_well_formed(csv_fields("line")).alias("_wf"))
     data = vals.where(F.get("_v", 0).isNull() | (F.get("_v", 0) != "review_id"))
@@ -197,6 +199,8 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     A field whose JSON type does not fit is NULL and the rest of the row is kept; a line
     that is not a JSON object has every parsed column NULL and ``corrupt`` set to it."""
     src = files_named(lines, "orders-*.json")
+    if not lines.isStreaming:
+        src = spread_for_cpu(src)
     j, corrupt = json_fields("line", ORDER_SCHEMA)
     return src.select(
         "file_name", "line_no", j["order_id"].alias("order_id"),
