@@ -66,8 +66,7 @@ def inventory(lines: DataFrame) -> DataFrame:
     lands whole in one task.
     """
     kind = file_kind(F.col("file_name"))
-    fields = csv_fields("line")
-    n_fields = F.when(csv_well_formed(fields), F.size(fields))
+    n_fields = F.when(csv_well_formed("line"), F.size(csv_fields("line")))
     empty = F.col("line") == ""
     fails = (F.when(F.col("kind") == "log", ~log_parses("line"))
              .when(F.col("kind") == "json", ~is_json_object("line")))
@@ -121,7 +120,7 @@ def type_review_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     csv = spread_for_cpu(files_named(lines, "reviews-*.csv").where(F.col("line") != ""))
     vals = csv.select("file_name", "line_no", "line", csv_values("line").alias("_v"),
-                      csv_well_formed(csv_fields("line")).alias("_wf"))
+                      csv_well_formed("line").alias("_wf"))
     data = vals.where(F.get("_v", 0).isNull() | (F.get("_v", 0) != "review_id"))
     cols, bad = type_fields(F.col("_v"), REVIEW_SCHEMA)
     n = len(REVIEW_SCHEMA.fields)

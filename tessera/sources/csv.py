@@ -14,20 +14,25 @@ from pyspark.sql.types import BooleanType, IntegralType, StringType, StructType
 from tessera.functions.common import col_of
 from tessera.functions.strings import trim_ws
 
-# A comma followed by an even number of quotes up to the end of the line is a separator.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A well-formed field: fully quoted (inner quotes doubled) or free of quotes.
-_FIELD = r'(?s)^(?:"(?:[^"]|"")*"|[^"]*)$'
+# One field: fully quoted (inner quotes doubled) or free of quotes and commas.  The
+# quantifiers are possessive, so matching is linear in the line length.
+_FIELD = r'"(?:[^"]|"")*+"|[^,"]*+'
 _QUOTED = r'(?s)^".*"$'
 
 
+def _prefixed(line) -> Column:
+    # With a comma in front, every field is "comma + field": no match is ever empty.
+    return F.concat(F.lit(","), col_of(line))
+
+
 def csv_fields(line) -> Column:
-    """The raw (still quoted) fields of a CSV line."""
-    return F.split(col_of(line), _SEPARATOR, -1)
+    """The raw (still quoted) fields of a CSV line, in one left-to-right pass."""
+    return F.regexp_extract_all(_prefixed(line), F.lit(f",({_FIELD})"), 1)
 
 
-def csv_well_formed(fields: Column) -> Column:
-    return F.forall(fields, lambda f: f.rlike(_FIELD))
+def csv_well_formed(line) -> Column:
+    """True when the whole line is a sequence of well-formed fields (no stray quote)."""
+    return _prefixed(line).rlike(f"^(?:,(?:{_FIELD}))*+$")
 
 
 def csv_unquote(f: Column) -> Column:
