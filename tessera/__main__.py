@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=0, help="also print the first N rows")
+    parser.add_argument("--shuffle-partitions", type=int, default=None,
+                        help="initial shuffle width (adaptive execution coalesces it)")
     args = parser.parse_args(argv)
     catalog = jobs()
     if args.job == "list":
@@ -49,7 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in catalog or not args.root or not args.output:
         parser.error("give a job from 'list', a table folder and an output folder")
     from pyspark.sql import SparkSession
+
+    from tessera.session import configure_for_scale
     spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
+    configure_for_scale(spark, args.shuffle_partitions)
     df = catalog[args.job](spark, args.root)
     df.write.mode("overwrite").format(args.format).option("header", "true").save(args.output)
     if args.show:

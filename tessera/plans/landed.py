@@ -110,13 +110,13 @@ FROM x GROUP BY file_name, kind
 """
 
 
-def type_review_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(typed, quarantine)`` from landed review CSV lines.
+def typed_review_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of the landed review CSV exports with its typed columns and a
+    ``reason`` (NULL when the line types cleanly).
 
     Header lines (first field ``review_id``) and empty lines give nothing.  A line with a
     wrong field count, a malformed quote, an integer that is not one, or a blank review
-    id goes to quarantine with its file name, line number and reason.  A review id seen
-    on several lines keeps the line with the smallest (file_name, line_no).
+    id gets a reason; its text is kept in ``line`` (NULL for clean lines).
     """
     csv = spread_for_cpu(files_named(lines, "reviews-*.csv").where(F.col("line") != ""))
     vals = csv.select("file_name", "line_no", "line", csv_values("line").alias("_v"),
@@ -128,17 +128,34 @@ def type_review_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(~shape_ok, F.lit("field_count"))
               .when(bad, F.lit("not_an_integer"))
               .when(F.col("review_id").isNull(), F.lit("missing_review_id")))
-    typed_all = data.select("file_name", "line_no", "line", *cols, reason.alias("reason"))
-    quarantine = typed_all.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    good = typed_all.where(F.col("reason").isNull()).drop("line", "reason")
+    typed = data.select("file_name", "line_no", "line", *cols, reason.alias("reason"))
+    return typed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
+def split_typed_lines(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(reviews, quarantine)`` from ``typed_review_lines``: one review per review id (the
+    line with the smallest (file_name, line_no)), and the rejected lines."""
+    quarantine = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    good = typed.where(F.col("reason").isNull()).drop("line", "reason")
     first = one_per_key(good, ["review_id"], ["file_name", "line_no"])
     return first.select(*REVIEW_SCHEMA.fieldNames()), quarantine
 
 
+def type_review_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(typed, quarantine)`` from landed review CSV lines (see ``typed_review_lines``)."""
+    return split_typed_lines(typed_review_lines(lines))
+
+
 def load_review_csv(lines: DataFrame, dest: str) -> DataFrame:
     """Replace ``dest/reviews`` with the typed rows (declared schema) and
-    ``dest/quarantine`` with the rejected lines; return the stored review table."""
-    typed, quarantine = type_review_lines(lines)
+    ``dest/quarantine`` with the rejected lines; return the stored review table.
+
+    The lines are parsed once: the typed lines are written to ``dest/_typed_lines`` and
+    both outputs are cut from that table."""
+    spark = lines.sparkSession
+    staged = f"{dest}/_typed_lines"
+    typed_review_lines(lines).write.mode("overwrite").parquet(staged)
+    typed, quarantine = split_typed_lines(spark.read.parquet(staged))
     quarantine.write.mode("overwrite").parquet(f"{dest}/quarantine")
     return replace_table(typed, f"{dest}/reviews", REVIEW_SCHEMA)
 

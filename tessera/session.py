@@ -31,6 +31,29 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Settings for large inputs: adaptive execution re-plans joins from measured sizes
+# (broadcasting a side only when it proves small), splits skewed shuffle partitions and
+# coalesces small ones; scans cut files into 256 MB splits.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure_for_scale(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Apply ``SCALE_SETTINGS`` to a session; ``shuffle_partitions`` sets the initial
+    shuffle width (adaptive execution coalesces it down to what the data needs), for
+    example a few times the cluster's cores."""
+    for k, v in SCALE_SETTINGS.items():
+        spark.conf.set(k, v)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: register the work root if needed."""
     if not spark.sparkContext.getCheckpointDir():

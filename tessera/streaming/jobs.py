@@ -18,6 +18,9 @@ from tessera.streaming.sinks import append_to_table, replace_with_totals, run_un
 
 LOG_GLOB = "app-*.log"
 ORDER_GLOB = "orders-*.json"
+# Files per micro-batch: bounds the work and state update of one batch, also when a
+# backlog of files is waiting.
+FILES_PER_BATCH = 1000
 
 
 def log_records(lines: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def _run(query) -> None:
 
 def ingest_logs(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
     """Stream log files into ``dest/logs``: every line once, parsed or flagged."""
-    lines = stream_file_lines(spark, landing, LOG_GLOB)
+    lines = stream_file_lines(spark, landing, LOG_GLOB, FILES_PER_BATCH)
     q = append_to_table(log_records(lines), f"{dest}/logs", f"{dest}/_checkpoints/logs", available_now)
     if available_now:
         _run(q)
@@ -67,7 +70,7 @@ def ingest_logs(spark: SparkSession, landing: str, dest: str, available_now: boo
 
 def ingest_orders(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
     """Stream JSON order files into ``dest/orders``: fields lifted, broken lines kept."""
-    lines = stream_file_lines(spark, landing, ORDER_GLOB)
+    lines = stream_file_lines(spark, landing, ORDER_GLOB, FILES_PER_BATCH)
     q = append_to_table(parse_orders(lines), f"{dest}/orders", f"{dest}/_checkpoints/orders", available_now)
     if available_now:
         _run(q)
@@ -76,7 +79,7 @@ def ingest_orders(spark: SparkSession, landing: str, dest: str, available_now: b
 
 def count_levels(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
     """Running line counts per (level, program) of parsed log lines, in ``dest/level_counts``."""
-    rec = log_records(stream_file_lines(spark, landing, LOG_GLOB)).where("parse_ok")
+    rec = log_records(stream_file_lines(spark, landing, LOG_GLOB, FILES_PER_BATCH)).where("parse_ok")
     agg = rec.groupBy("level", "program").agg(F.count(F.lit(1)).alias("lines"))
     q = replace_with_totals(agg, f"{dest}/level_counts", f"{dest}/_checkpoints/level_counts", available_now)
     if available_now:
@@ -89,7 +92,7 @@ def count_errors_per_hour(spark: SparkSession, landing: str, dest: str, availabl
 
     No watermark: a late line still counts in the hour it names, however late it
     arrives.  The state holds one counter per (program, hour)."""
-    rec = log_records(stream_file_lines(spark, landing, LOG_GLOB))
+    rec = log_records(stream_file_lines(spark, landing, LOG_GLOB, FILES_PER_BATCH))
     agg = error_hours(rec).groupBy("program", "hour").agg(F.count(F.lit(1)).alias("errors"))
     q = replace_with_totals(agg, f"{dest}/errors_per_hour", f"{dest}/_checkpoints/errors_per_hour",
                             available_now)
@@ -100,7 +103,7 @@ def count_errors_per_hour(spark: SparkSession, landing: str, dest: str, availabl
 
 def daily_revenue(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
     """Orders and revenue per UTC day of placement, in ``dest/daily_revenue``."""
-    orders = parse_orders(stream_file_lines(spark, landing, ORDER_GLOB))
+    orders = parse_orders(stream_file_lines(spark, landing, ORDER_GLOB, FILES_PER_BATCH))
     agg = order_revenue(orders).groupBy("day").agg(F.count(F.lit(1)).alias("orders"),
                                                    F.sum("revenue").alias("revenue"))
     q = replace_with_totals(agg, f"{dest}/daily_revenue", f"{dest}/_checkpoints/daily_revenue",
