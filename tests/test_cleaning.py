@@ -72,3 +72,21 @@ def test_cleanup_migration_restores_client_keys(spark, tmp_path):
     assert dogs.join(breeds, "breed_id", "left_anti").where(F.col("breed_id").isNotNull()).count() == 0
     ids = [r.client_id for r in clients.collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+VALUES = st.one_of(st.none(), st.sampled_from(["a", "A", "", "b c", "é"]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(VALUES, VALUES), max_size=25))
+def test_dimension_round_trip_property(spark, pairs):
+    rows = [(i, a, b) for i, (a, b) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "id long, k1 string, k2 string")
+    fact, dim = extract_dimension(df, ["k1", "k2"], "dim_id")
+    back = fact.join(dim, "dim_id", "left").select("id", "k1", "k2")
+    assert sorted(back.collect()) == sorted(df.collect())
+    ids = sorted(r.dim_id for r in dim.collect())
+    assert ids == list(range(1, len(ids) + 1))

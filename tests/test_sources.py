@@ -82,3 +82,13 @@ def test_insert_ignore_twice_is_once(spark, tmp_path):
     insert_ignore(incoming, table, ["k"], order=["v"])
     got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
     assert got == [(1, "stored"), (2, "a"), (3, "c")]
+
+
+def test_read_csv_header_names_with_spaces(spark, tmp_path):
+    path = tmp_path / "reviews.csv"
+    path.write_text('Clothing ID,Review Text,Recommended IND\n767,"Nice, soft",1\n1080,,0\n', encoding="utf-8")
+    schema = StructType([StructField("Clothing ID", IntegerType()), StructField("Review Text", StringType()),
+                         StructField("Recommended IND", BooleanType())])
+    typed = read_csv(spark, str(path), schema)
+    assert typed.columns == ["Clothing ID", "Review Text", "Recommended IND"]
+    assert [tuple(r) for r in typed.collect()] == [(767, "Nice, soft", True), (1080, "", False)]

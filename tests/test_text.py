@@ -89,3 +89,10 @@ def test_term_positions_skip_stop_words(spark):
     df = spark.createDataFrame([(1, "The dress is a DRESS's dream")], "id long, t string")
     got = [(r.position, r.term) for r in text.term_table(df, "id", "t").orderBy("position").collect()]
     assert got == [(0, "dress"), (1, "dress"), (2, "dream")]
+
+
+def test_stemmed_terms_join_back(spark):
+    df = spark.createDataFrame([(1, "running runs"), (2, "Runner's fitted")], "id long, t string")
+    terms = text.term_table(df, "id", "t")
+    got = sorted((r.id, r.position, r.stem) for r in text.stemmed_terms(terms).collect())
+    assert got == [(1, 0, "run"), (1, 1, "run"), (2, 0, "runner"), (2, 1, "fit")]
