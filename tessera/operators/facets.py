@@ -175,7 +175,9 @@ def percentiles(df: DataFrame, requests: Mapping[str, Sequence[int]],
 
     Exact by default (linear interpolation between closest ranks); with ``accuracy`` a
     Greenwald-Khanna sketch (``percentile_approx``) returns actual values within a rank
-    error of ``1 / accuracy``.
+    error of ``1 / accuracy``.  The exact form keeps one count per distinct value and
+    merges them in one task, which suits columns of few distinct values (ratings, ages);
+    use the sketch for high-cardinality columns.
     """
     aggs, rows = [], []
     for i, (name, pcts) in enumerate(requests.items()):
