@@ -311,3 +311,25 @@ def kennel_cleanup_migration(spark: SparkSession, root: str, dest: str | None =
     for name, df in cleanup_migration(_ledger(spark, root)).items():
         df.write.mode("overwrite").parquet(f"{dest}/{name}")
     return spark.read.parquet(f"{dest}/dog")
+
+
+SALE_COLUMNS = ["dog_name", "breed", "sex", "tattooed", "tattoo_no", "born", "coat", "client_last",
+                "client_first", "address", "phone", "email", "price", "sold_on"]
+
+
+def kennel_duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales typed more than once under new ledger lines: groups of rows equal in every
+    column but the line number (NULLs compare equal), with their first and last line and
+    the number of copies.  An aggregate, so a large group is reduced map-side."""
+    return (_ledger(spark, root).groupBy(*SALE_COLUMNS)
+            .agg(F.min("ledger_line").alias("first_line"), F.max("ledger_line").alias("last_line"),
+                 F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1)
+            .select("first_line", "last_line", "copies", "dog_name", "breed", "sold_on"))
+
+
+KENNEL_DUPLICATE_SALES_SQL = f"""
+SELECT MIN(ledger_line) AS first_line, MAX(ledger_line) AS last_line, COUNT(*)::BIGINT AS copies,
+       dog_name, breed, sold_on
+FROM kennel_ledger GROUP BY {", ".join(SALE_COLUMNS)} HAVING COUNT(*) > 1
+"""

@@ -290,3 +290,24 @@ SELECT country, COUNT(*)::BIGINT AS orders,
        SUM(COALESCE(list_sum(list_transform(amounts, lambda a: COALESCE(a, 0.0))), 0.0))::DOUBLE AS revenue
 FROM i GROUP BY country
 """
+
+
+def log_program_error_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per program of the parsed log lines (files ``app-*.log``): lines, ERROR lines and
+    their share."""
+    from tessera.functions.logs import log_fields
+    logs = files_named(_lines(spark, root), "app-*.log").select(*log_fields("line")).where("parse_ok")
+    return logs.groupBy("program").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("level") == "ERROR").alias("errors")).withColumn(
+        "error_share", (F.col("errors") / F.col("lines")).cast("double"))
+
+
+LOG_PROGRAM_ERROR_SHARE_SQL = r"""
+WITH l AS (SELECT regexp_extract(line, '(?s)^([^:]*):(.*?): \[(.*?)\] (.*)$', 1) AS level,
+                  regexp_extract(line, '(?s)^([^:]*):(.*?): \[(.*?)\] (.*)$', 2) AS program
+           FROM landed_lines WHERE regexp_matches(file_name, '^app-.*\.log$')
+             AND regexp_matches(line, '(?s)^([^:]*):(.*?): \[(.*?)\] (.*)$'))
+SELECT program, COUNT(*)::BIGINT AS lines, COUNT(*) FILTER (WHERE level = 'ERROR')::BIGINT AS errors,
+       (COUNT(*) FILTER (WHERE level = 'ERROR') / COUNT(*))::DOUBLE AS error_share
+FROM l GROUP BY program
+"""

@@ -11,6 +11,7 @@ CASES = [
     (ld.review_csv_typed_load, ld.REVIEW_CSV_TYPED_LOAD_SQL),
     (ld.order_items_unwind, ld.ORDER_ITEMS_UNWIND_SQL),
     (ld.order_country_revenue, ld.ORDER_COUNTRY_REVENUE_SQL),
+    (ld.log_program_error_share, ld.LOG_PROGRAM_ERROR_SHARE_SQL),
 ]
 
 
