@@ -313,23 +313,28 @@ def kennel_cleanup_migration(spark: SparkSession, root: str, dest: str | None =
     return spark.read.parquet(f"{dest}/dog")
 
 
-SALE_COLUMNS = ["dog_name", "breed", "sex", "tattooed", "tattoo_no", "born", "coat", "client_last",
-                "client_first", "address", "phone", "email", "price", "sold_on"]
-
-
 def kennel_duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Sales typed more than once under new ledger lines: groups of rows equal in every
-    column but the line number (NULLs compare equal), with their first and last line and
-    the number of copies.  An aggregate, so a large group is reduced map-side."""
-    return (_ledger(spark, root).groupBy(*SALE_COLUMNS)
+    """Sales typed more than once under new ledger lines.
+
+    A sale is identified by the dog's name (trimmed, lower-cased), its birth date, the
+    digits of the client's phone, the price and the sale date text (trimmed); other
+    fields of a retyped sale may differ (a coat colour typed differently, say).  One row
+    per sale found on two or more lines, with its first and last line and the number of
+    copies.  An aggregate, so a sale typed many times is reduced map-side."""
+    df = _ledger(spark, root)
+    keys = [F.lower(trim_ws("dog_name")).alias("dog_key"), F.col("born"),
+            digits_only("phone").alias("phone_key"), F.col("price"), trim_ws("sold_on").alias("sold_key")]
+    return (df.groupBy(*keys)
             .agg(F.min("ledger_line").alias("first_line"), F.max("ledger_line").alias("last_line"),
                  F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
-            .select("first_line", "last_line", "copies", "dog_name", "breed", "sold_on"))
+            .select("first_line", "last_line", "copies", "dog_key", "born", "sold_key"))
 
 
-KENNEL_DUPLICATE_SALES_SQL = f"""
+KENNEL_DUPLICATE_SALES_SQL = """
 SELECT MIN(ledger_line) AS first_line, MAX(ledger_line) AS last_line, COUNT(*)::BIGINT AS copies,
-       dog_name, breed, sold_on
-FROM kennel_ledger GROUP BY {", ".join(SALE_COLUMNS)} HAVING COUNT(*) > 1
+       LOWER(TRIM(dog_name)) AS dog_key, born, TRIM(sold_on) AS sold_key
+FROM kennel_ledger
+GROUP BY LOWER(TRIM(dog_name)), born, REGEXP_REPLACE(phone, '[^0-9]', '', 'g'), price, TRIM(sold_on)
+HAVING COUNT(*) > 1
 """
