@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from tessera.functions.common import col_of
 
 
 def count_by_label(bridge: DataFrame, dim: DataFrame, on: str | Sequence[str], label: str,

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tessera.functions.json import json_fields
 from tessera.functions.numbers import ratio_half_even

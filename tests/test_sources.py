@@ -1,7 +1,6 @@
 """Readers and writers on invented rows: COPY text round trip, CSV typing, JSON
 documents, insert-if-new."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
