@@ -32,11 +32,18 @@ def log_fields(c) -> list[Column]:
     return cols + [ok.alias("parse_ok")]
 
 
-def log_time(c) -> Column:
-    """The log time text read as ``yyyy-MM-dd HH:mm:ss`` without a zone; NULL otherwise."""
+def log_time(c, to_hour: bool = False) -> Column:
+    """The log time text read as ``yyyy-MM-dd HH:mm:ss`` without a zone; NULL otherwise
+    (also for impossible times).  With ``to_hour`` the minutes and seconds are dropped.
+
+    The value is built from its fields, so no session time zone is involved."""
     x = col_of(c)
     ok = x.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
     parts = [F.substring(x, 1, 4), F.substring(x, 6, 2), F.substring(x, 9, 2),
              F.substring(x, 12, 2), F.substring(x, 15, 2), F.substring(x, 18, 2)]
     ints = [p.cast("int") for p in parts]
-    return F.when(ok, F.try_make_timestamp_ntz(*ints[:5], ints[5].cast("decimal(8,6)")))
+    full = F.try_make_timestamp_ntz(*ints[:5], ints[5].cast("decimal(8,6)"))
+    if not to_hour:
+        return F.when(ok, full)
+    hour = F.try_make_timestamp_ntz(*ints[:4], F.lit(0), F.lit(0).cast("decimal(8,6)"))
+    return F.when(ok & full.isNotNull(), hour)

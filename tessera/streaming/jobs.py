@@ -31,9 +31,9 @@ def log_records(lines: DataFrame) -> DataFrame:
 
 def error_hours(records: DataFrame) -> DataFrame:
     """Parsed ERROR lines with a readable time, truncated to the hour."""
-    ts = log_time(F.col("event_ts"))
-    return (records.where(F.col("parse_ok") & (F.col("level") == "ERROR") & ts.isNotNull())
-            .select("program", F.date_trunc("hour", ts).cast("timestamp_ntz").alias("hour")))
+    hour = log_time(F.col("event_ts"), to_hour=True)
+    return (records.where(F.col("parse_ok") & (F.col("level") == "ERROR") & hour.isNotNull())
+            .select("program", hour.alias("hour")))
 
 
 def placed_day(placed_at) -> F.Column:
