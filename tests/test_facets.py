@@ -79,3 +79,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = facets.terms(df.repartition(1), "k", 5).collect()
     b = facets.terms(df.repartition(13), "k", 5).collect()
     assert a == b
+
+
+def test_ranked_operators_do_not_depend_on_partitioning(spark):
+    from tessera.operators import text
+    base = spark.range(0, 4000).select(
+        (F.col("id") % 7).cast("string").alias("p"), (F.col("id") % 23).cast("string").alias("c"),
+        (F.col("id") % 90).alias("age"),
+        F.concat_ws(" ", F.lit("dress"), (F.col("id") % 13).cast("string"), F.lit("fits")).alias("t"),
+        (F.col("id") % 5).alias("rating"), F.col("id").alias("doc"))
+
+    def runs(fn):
+        return [sorted(map(tuple, fn(base.repartition(n)).collect())) for n in (1, 5, 17)]
+
+    for fn in (lambda d: facets.nested_terms(d, "p", "c", (3, 4)),
+               lambda d: facets.histogram_terms(d, "age", 10, "c", 2),
+               lambda d: text.top_terms(d, "doc", "t", "rating", 3)):
+        a, b, c = runs(fn)
+        assert a == b == c and a
