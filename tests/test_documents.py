@@ -9,7 +9,7 @@ from tessera.operators.documents import stamp
 from tessera.plans import weather
 
 T = dt.datetime(2026, 2, 3, 14, 5, 9)
-# Invented weather service answers: a good one, a temperature sent as text, an empty
+# Weather service answers made up for this test: a good one, a temperature sent as text, an empty
 # weather array, two weather entries, no main block, an error answer (number and text),
 # a truncated body, a JSON array, and a poll stored twice.
 PAYLOADS = [

@@ -30,6 +30,7 @@ def test_delete_cascade_leaves_no_orphans(spark):
 
 
 def test_check_rows_one_row_per_broken_rule(spark):
+    # E-mail addresses made up for this test, one with a doubled @.
     df = spark.createDataFrame([(1, None, "a@@b"), (2, 5, "ok@x")], "id long, price int, email string")
     rules = {"price_missing": F.col("price").isNull(), "email_invalid": F.col("email").contains("@@")}
     got = sorted(tuple(r) for r in integrity.check_rows(df, ["id"], rules).collect())

@@ -15,7 +15,7 @@ SCHEMA = StructType([StructField("id", LongType()), StructField("name", StringTy
                      StructField("size", DecimalType(5, 1)), StructField("flag", BooleanType()),
                      StructField("n", IntegerType())])
 
-# Invented values that stress the escapes: a literal backslash-N, tabs, newlines, a
+# Values made up for this test to stress the escapes: a literal backslash-N, tabs, newlines, a
 # trailing backslash, accents and apostrophes.
 TRICKY = [
     (1, r"\N", 1.5, True, 3),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.streaming import jobs
 from tessera.streaming.files import read_file_lines
 
-# Invented log lines, with odd ones: empty, no delimiters, time cut short, delimiters
+# Log lines made up for this test, with odd ones: empty, no delimiters, time cut short, delimiters
 # inside the message, a late time.
 LOG_A = [
     "INFO:gateway: [2026-03-01 10:00:00] started",
@@ -23,7 +23,7 @@ LOG_B = [
     "DEBUG:gateway:  [2026-03-01 12:00:00] two spaces, so no ': [' and no parse",
     "ERROR:gateway: [not a time] still parses",
 ]
-# Invented order lines: a type mismatch, an extra field, a missing total, a cut line.
+# Order lines made up for this test: a type mismatch, an extra field, a missing total, a cut line.
 ORDERS = [
     '{"order_id":1,"customer":{"id":7,"country":"FR"},"items":[{"sku":"A","qty":2,"unit_price":1.5}],'
     '"total":3.0,"currency":"EUR","placed_at":"2026-03-07T00:34:53Z"}',

@@ -60,7 +60,7 @@ def _analyze(t):
 
 
 def test_top_terms_brute_force(spark):
-    rows = [  # invented reviews, including odd rows
+    rows = [  # reviews made up for this test, including odd rows
         (1, 5, "Loved the dresses; I'm loving this dress's fit!"),
         (2, 5, "LOVE love LOVES. Fitted, fitting, fits."),
         (3, 1, "Runs small. Running shoes? It's the café’s naïve 3.5 size 5'4"),
