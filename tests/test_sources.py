@@ -91,3 +91,14 @@ def test_read_csv_header_names_with_spaces(spark, tmp_path):
     typed = read_csv(spark, str(path), schema)
     assert typed.columns == ["Clothing ID", "Review Text", "Recommended IND"]
     assert [tuple(r) for r in typed.collect()] == [(767, "Nice, soft", True), (1080, "", False)]
+
+
+def test_append_rows_aligns_columns_and_fills_defaults(spark, tmp_path):
+    from tessera.sources.sinks import append_rows
+    table = str(tmp_path / "orders")
+    schema = StructType([StructField("id", LongType()), StructField("status", StringType()),
+                         StructField("qty", IntegerType())])
+    append_rows(spark.createDataFrame([(2, 1)], "qty int, id long"), table, schema, defaults={"status": "new"})
+    append_rows(spark.createDataFrame([(3, "done", 4)], "id long, status string, qty int"), table, schema)
+    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert got == [(1, "new", 2), (3, "done", 4)]
