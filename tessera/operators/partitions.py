@@ -11,6 +11,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     session's parallelism, as when a few large files are read.  A large input already
     has at least that many splits and is returned as it is, so this adds no shuffle at
     scale."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -214,9 +214,7 @@ def parse_orders(lines: DataFrame) -> DataFrame:
 
     A field whose JSON type does not fit is NULL and the rest of the row is kept; a line
     that is not a JSON object has every parsed column NULL and ``corrupt`` set to it."""
-    src = files_named(lines, "orders-*.json")
-    if not lines.isStreaming:
-        src = spread_for_cpu(src)
+    src = spread_for_cpu(files_named(lines, "orders-*.json"))
     j, corrupt = json_fields("line", ORDER_SCHEMA)
     return src.select(
         "file_name", "line_no", j["order_id"].alias("order_id"),
