@@ -13,23 +13,39 @@ from pyspark.sql import functions as F
 
 from tessera.functions.common import col_of
 
+# The same rule as a regular expression (groups: level, program, time, message).
 LOG_LINE_PATTERN = r"(?s)^([^:]*):(.*?): \[(.*?)\] (.*)$"
 LOG_FIELDS = ("level", "program", "event_ts", "msg")
 
 
+def _positions(x: Column) -> tuple[Column, Column, Column]:
+    """1-based starts of the first ``:``, the next ``: [`` after it and the next ``] ``
+    after that (0 when absent).  Plain substring searches: no regular expression."""
+    p1 = F.position(F.lit(":"), x)
+    p2 = F.position(F.lit(": ["), x, p1 + 1)
+    p3 = F.position(F.lit("] "), x, p2 + 3)
+    return p1, p2, p3
+
+
 def log_parses(c) -> Column:
     x = col_of(c)
-    return F.coalesce(x.rlike(LOG_LINE_PATTERN), F.lit(False))
+    p1, p2, p3 = _positions(x)
+    return F.coalesce((p1 > 0) & (p2 > 0) & (p3 > 0), F.lit(False))
 
 
 def log_fields(c) -> list[Column]:
     """``level``, ``program``, ``event_ts``, ``msg`` (NULL when the line does not parse)
-    and ``parse_ok``."""
+    and ``parse_ok``, cut at the positions of the three delimiters."""
     x = col_of(c)
-    ok = log_parses(x)
-    cols = [F.when(ok, F.regexp_extract(x, LOG_LINE_PATTERN, i + 1)).alias(name)
-            for i, name in enumerate(LOG_FIELDS)]
-    return cols + [ok.alias("parse_ok")]
+    p1, p2, p3 = _positions(x)
+    ok = F.coalesce((p1 > 0) & (p2 > 0) & (p3 > 0), F.lit(False))
+    parts = {
+        "level": F.substring(x, F.lit(1), p1 - 1),
+        "program": F.substring(x, p1 + 1, p2 - p1 - 1),
+        "event_ts": F.substring(x, p2 + 3, p3 - p2 - 3),
+        "msg": F.substring(x, p3 + 2, F.length(x)),
+    }
+    return [F.when(ok, parts[name]).alias(name) for name in LOG_FIELDS] + [ok.alias("parse_ok")]
 
 
 def log_time(c, to_hour: bool = False) -> Column:

@@ -91,3 +91,20 @@ def test_order_stream_keeps_broken_lines(spark, tmp_path):
     assert rows[5].items == [] and rows[5].corrupt is None
     rev = {str(r.day): (r.orders, r.revenue) for r in spark.read.parquet(f"{dest}/daily_revenue").collect()}
     assert rev == {"2026-03-07": (2, 3.0 + 4.0), "2026-03-08": (1, 0.0)}
+
+
+def test_log_fields_agree_with_the_pattern(spark):
+    import os
+
+    from tessera.functions.logs import LOG_FIELDS, LOG_LINE_PATTERN, log_fields
+    # Lines made up for this test, around each delimiter.
+    odd = ["a:b: [c] d", ":: [] ", "x: [y] z", "L:p: [t]", "L:p: [t] ", "L:p:: [t]] ] m",
+           "L:p: [t]] m", "L:: [: [t] m] x", "no colon", "", "L:p: [t\n] m\nnext"]
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    real = spark.read.parquet(f"{root}/landed_lines.parquet").select(F.col("line").alias("l"))
+    df = spark.createDataFrame([(x,) for x in odd], "l string").unionByName(real)
+    by_pattern = [F.when(F.col("l").rlike(LOG_LINE_PATTERN), F.regexp_extract("l", LOG_LINE_PATTERN, i + 1)).alias(n)
+                  for i, n in enumerate(LOG_FIELDS)]
+    a = df.select("l", *by_pattern, F.col("l").rlike(LOG_LINE_PATTERN).alias("parse_ok"))
+    b = df.select("l", *log_fields("l"))
+    assert sorted(a.collect()) == sorted(b.collect())
