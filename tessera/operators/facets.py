@@ -14,10 +14,12 @@ runs as ``TakeOrderedAndProject`` and ``WindowGroupLimit``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, ByteType, IntegerType, LongType, ShortType, StringType
 
 from tessera.functions.common import col_of
 
@@ -196,13 +198,35 @@ def percentiles(df: DataFrame, requests: Mapping[str, Sequence[int]],
     return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def hll_log_k(rsd: float) -> int:
+    """Sketch size (log2 of the number of buckets) whose relative standard error,
+    about 1.04 / sqrt(2^k), is at most ``rsd``."""
+    k = math.ceil(math.log2((1.04 / rsd) ** 2))
+    return min(21, max(4, k))
+
+
+def _sketchable(df: DataFrame, c: str) -> Column:
+    dt = df.schema[c].dataType
+    if isinstance(dt, (IntegerType, LongType, StringType, BinaryType)):
+        return F.col(c)
+    if isinstance(dt, (ByteType, ShortType)):
+        return F.col(c).cast("int")
+    return F.col(c).cast("string")
+
+
 def cardinality(df: DataFrame, cols: Sequence[str], rsd: float | None = None,
                 value_name: str = "distinct_values") -> DataFrame:
-    """Distinct non-null values per column, exact or (with ``rsd``) HyperLogLog++."""
+    """Distinct non-null values per column, exact or, with ``rsd``, estimated.
+
+    The estimate uses HyperLogLog sketches (``hll_sketch_agg``) sized so that the relative
+    standard error is at most ``rsd``: each task builds a fixed-size sketch, sketches are
+    merged, and no value is shuffled.
+    """
     if rsd is None:
         aggs = [F.count_distinct(F.col(c)).alias(c) for c in cols]
     else:
-        aggs = [F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols]
+        k = hll_log_k(rsd)
+        aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), k)).alias(c) for c in cols]
     return _unpivot(df.agg(*aggs), cols, value_name)
 
 

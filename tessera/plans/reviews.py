@@ -66,9 +66,9 @@ APPROX_FIELDS = ["clothing_id", "review_text", "title", "age"]
 
 
 def review_cardinality_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts (relative standard deviation ``rsd``) for fields too
-    large to count exactly; a fixed-size sketch per task, merged without a shuffle of
-    the values."""
+    """Estimated distinct counts (relative standard error ``rsd``) for fields too large to
+    count exactly: HyperLogLog sketches, one fixed-size sketch per task, merged without a
+    shuffle of the values."""
     return facets.cardinality(_reviews(spark, root), APPROX_FIELDS, rsd=rsd, value_name="estimate")
 
 
