@@ -100,7 +100,7 @@ def _top_children(pairs: DataFrame, parent: str, key: str, size: int) -> DataFra
 
 
 def histogram_index(c, interval: float) -> Column:
-    """Zero-based bucket number of a value: ``floor(x / interval)`` (negative values floor down)."""
+    """Bucket number of a value, ``floor(x / interval)``; negative values floor down."""
     return F.floor(col_of(c) / F.lit(interval)).cast("bigint")
 
 
