@@ -288,21 +288,24 @@ FROM kennel_ledger GROUP BY 1, 2
 
 def cleanup_migration(ledger: DataFrame) -> dict[str, DataFrame]:
     """The whole clean-up: cleaned strings, recoded flags, canonical breeds in a breed
-    table, clients in a client table with split addresses, dogs in the later schema."""
-    clean = clean_ledger(ledger).withColumn("price", F.col("price"))
-    clean = clean.withColumns({
-        "sex": F.when(recode("sex", SEX_FLAGS), F.lit("male"))
-               .when(~recode("sex", SEX_FLAGS), F.lit("female")),
+    table, clients in a client table with split addresses, dogs in the later schema with
+    keys to both."""
+    is_male = recode("sex", SEX_FLAGS)
+    clean = clean_ledger(ledger).withColumns({
+        "sex": F.when(is_male, F.lit("male")).when(~is_male, F.lit("female")),
         "breed": canonical_breed("breed"),
     })
     fact, clients = client_dimension(clean)
     breeds = assign_keys(fact.select("breed").where(F.col("breed").isNotNull()).distinct(),
                          ["breed"], "breed_id")
-    dogs = fact.join(breeds, "breed", "left")
-    dogs = migrate_dogs(dogs).join(dogs.select("ledger_line", "breed_id", "client_id",
-                                               parse_date("sold_on").alias("sold_on")), "ledger_line")
+    # Breeds come from a fixed vocabulary, so the breed table is a bounded broadcast.
+    dogs = fact.join(F.broadcast(breeds), "breed", "left").select(
+        "ledger_line", "dog_name", "breed_id", "sex",
+        F.col("tattoo_no").cast("string").alias("tattoo_no"), "born", "coat",
+        F.round(F.col("price"), 0).cast("decimal(10,0)").alias("price"), "client_id",
+        parse_date("sold_on").alias("sold_on"))
     clients = cleaning.split_column(clients, "address", ",", ADDRESS_PARTS, ok_name="address_ok")
-    return {"dog": dogs.drop("breed"), "client": clients.drop(*CLIENT_KEY), "breed": breeds}
+    return {"dog": dogs, "client": clients.drop(*CLIENT_KEY), "breed": breeds}
 
 
 def kennel_cleanup_migration(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
