@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +44,14 @@ FROM r WHERE rn <= {size}{(' AND ' + keep) if keep else ''}
 """
 
 
+def review_missing_counts_of(rev: DataFrame) -> DataFrame:
+    """Rows with no value, per review field, in one pass ('' is a value)."""
+    return facets.missing_counts(rev, REVIEW_FIELDS)
+
+
 def review_missing_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows with no value, per review field, in one pass ('' is a value)."""
-    return facets.missing_counts(_reviews(spark, root), REVIEW_FIELDS)
+    return review_missing_counts_of(_reviews(spark, root))
 
 
 REVIEW_MISSING_COUNTS_SQL = " UNION ALL ".join(
@@ -72,9 +78,14 @@ def review_cardinality_approx(spark: SparkSession, root: str, rsd: float = 0.01)
     return facets.cardinality(_reviews(spark, root), APPROX_FIELDS, rsd=rsd, value_name="estimate")
 
 
+def rating_extended_stats_of(rev: DataFrame) -> DataFrame:
+    """Extended statistics of the rating."""
+    return facets.extended_stats(rev, "rating")
+
+
 def rating_extended_stats(spark: SparkSession, root: str) -> DataFrame:
     """Extended statistics of the rating."""
-    return facets.extended_stats(_reviews(spark, root), "rating")
+    return rating_extended_stats_of(_reviews(spark, root))
 
 
 RATING_EXTENDED_STATS_SQL = """
@@ -91,9 +102,14 @@ FROM garment_reviews
 """
 
 
+def review_percentiles_of(rev: DataFrame) -> DataFrame:
+    """Exact median rating and exact age quartiles (linear interpolation)."""
+    return facets.percentiles(rev, {"rating": [50], "age": [25, 50, 75]})
+
+
 def review_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact median rating and exact age quartiles (linear interpolation)."""
-    return facets.percentiles(_reviews(spark, root), {"rating": [50], "age": [25, 50, 75]})
+    return review_percentiles_of(_reviews(spark, root))
 
 
 REVIEW_PERCENTILES_SQL = """
@@ -113,17 +129,27 @@ def age_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10_00
     return out.select("percent", F.col("value").cast("int").alias("value"))
 
 
+def department_terms_of(rev: DataFrame, size: int = 10) -> DataFrame:
+    """The most frequent department names with the remainder of cut buckets."""
+    return facets.terms(rev, "department_name", size)
+
+
 def department_terms(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """The most frequent department names with the remainder of cut buckets."""
-    return facets.terms(_reviews(spark, root), "department_name", size)
+    return department_terms_of(_reviews(spark, root), size)
 
 
 DEPARTMENT_TERMS_SQL = _terms_sql("department_name")
 
 
+def division_department_terms_of(rev: DataFrame) -> DataFrame:
+    """Top departments inside each top division, remainders at both levels."""
+    return facets.nested_terms(rev, "division_name", "department_name", (10, 10))
+
+
 def division_department_terms(spark: SparkSession, root: str) -> DataFrame:
     """Top departments inside each top division, remainders at both levels."""
-    return facets.nested_terms(_reviews(spark, root), "division_name", "department_name", (10, 10))
+    return division_department_terms_of(_reviews(spark, root))
 
 
 DIVISION_DEPARTMENT_TERMS_SQL = """
@@ -141,9 +167,14 @@ FROM r JOIN tp ON r.parent = tp.parent WHERE r.rn <= 10
 
 
 def class_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Top classes with count, min, max, mean and sum of the rating."""
+    return class_rating_stats_of(_reviews(spark, root))
+
+
+def class_rating_stats_of(rev: DataFrame) -> DataFrame:
     """Top classes with count, min, max, mean and sum of the rating."""
     r = F.col("rating").cast("double")
-    return facets.terms(_reviews(spark, root), "class_name", 10, metrics={
+    return facets.terms(rev, "class_name", 10, metrics={
         "rating_count": F.count(r), "rating_min": F.min(r), "rating_max": F.max(r),
         "rating_avg": F.avg(r), "rating_sum": F.sum(r)})
 
@@ -155,8 +186,12 @@ CLASS_RATING_STATS_SQL = _terms_sql(
 
 def high_rating_feedback_terms(spark: SparkSession, root: str) -> DataFrame:
     """Among reviews rated 4 or more, top classes and how many carry a feedback count."""
-    rev = _reviews(spark, root).where(F.col("rating") >= 4)
-    return facets.terms(rev, "class_name", 10,
+    return high_rating_feedback_terms_of(_reviews(spark, root))
+
+
+def high_rating_feedback_terms_of(rev: DataFrame) -> DataFrame:
+    """Among reviews rated 4 or more, top classes and how many carry a feedback count."""
+    return facets.terms(rev.where(F.col("rating") >= 4), "class_name", 10,
                         metrics={"feedback_count": F.count("positive_feedback")})
 
 
@@ -167,7 +202,12 @@ HIGH_RATING_FEEDBACK_TERMS_SQL = _terms_sql(
 def class_bucket_selector(spark: SparkSession, root: str, threshold: float = 4.2) -> DataFrame:
     """Top-10 classes kept only when their mean rating reaches ``threshold``; the
     selector runs after the cut, so the remainder ignores it."""
-    return facets.terms(_reviews(spark, root), "class_name", 10,
+    return class_bucket_selector_of(_reviews(spark, root), threshold)
+
+
+def class_bucket_selector_of(rev: DataFrame, threshold: float = 4.2) -> DataFrame:
+    """Top-10 classes kept only when their mean rating reaches ``threshold``."""
+    return facets.terms(rev, "class_name", 10,
                         metrics={"rating_avg": F.avg(F.col("rating").cast("double"))},
                         keep=F.col("rating_avg") >= threshold)
 
@@ -240,17 +280,27 @@ FROM garment_reviews
 """
 
 
+def first_review_rows_of(rev: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` reviews by id, all columns (a top-k, not a full sort)."""
+    return rev.orderBy("review_id").limit(n)
+
+
 def first_review_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first ``n`` reviews by id, all columns (a top-k, not a full sort)."""
-    return _reviews(spark, root).orderBy("review_id").limit(n)
+    return first_review_rows_of(_reviews(spark, root), n)
 
 
 FIRST_REVIEW_ROWS_SQL = "SELECT * FROM garment_reviews ORDER BY review_id LIMIT 10"
 
 
+def age_histogram_of(rev: DataFrame, interval: int = 10) -> DataFrame:
+    """Reviewer counts per ten-year bucket, empty inner buckets filled with zero."""
+    return facets.histogram(rev, "age", interval).orderBy("key")
+
+
 def age_histogram(spark: SparkSession, root: str, interval: int = 10) -> DataFrame:
     """Reviewer counts per ten-year bucket, empty inner buckets filled with zero."""
-    return facets.histogram(_reviews(spark, root), "age", interval).orderBy("key")
+    return age_histogram_of(_reviews(spark, root), interval)
 
 
 AGE_HISTOGRAM_SQL = """
@@ -261,11 +311,15 @@ FROM g LEFT JOIN b ON g.b = b.b ORDER BY key
 """
 
 
+def age_histogram_class_terms_of(rev: DataFrame, interval: int = 10, size: int = 3) -> DataFrame:
+    """Top classes inside each occupied ten-year age bucket."""
+    return facets.histogram_terms(rev, "age", interval, "class_name", size, inner_name="class_name")
+
+
 def age_histogram_class_terms(spark: SparkSession, root: str, interval: int = 10,
                               size: int = 3) -> DataFrame:
     """Top classes inside each occupied ten-year age bucket."""
-    return facets.histogram_terms(_reviews(spark, root), "age", interval, "class_name", size,
-                                  inner_name="class_name")
+    return age_histogram_class_terms_of(_reviews(spark, root), interval, size)
 
 
 AGE_HISTOGRAM_CLASS_TERMS_SQL = """
@@ -314,56 +368,69 @@ def review_stem_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return text.stem_vocabulary(terms)
 
 
-def review_top_terms_by_rating(spark: SparkSession, root: str, size: int = 20) -> DataFrame:
+def review_top_terms_by_rating_of(rev: DataFrame, size: int = 20) -> DataFrame:
     """Per rating, the stems found in the most reviews, with the cut-off remainder."""
-    out = text.top_terms(_reviews(spark, root), "review_id", "review_text", "rating", size)
+    out = text.top_terms(rev, "review_id", "review_text", "rating", size)
     return out.select("rating", F.col("term").alias("stem"), "doc_count", "other_count")
 
 
-# The saved set of facet requests over the review table: name -> (request, job).
+def review_top_terms_by_rating(spark: SparkSession, root: str, size: int = 20) -> DataFrame:
+    """Per rating, the stems found in the most reviews, with the cut-off remainder."""
+    return review_top_terms_by_rating_of(_reviews(spark, root), size)
+
+
+# The saved set of facet requests over the review table: name -> (request, job of the
+# review DataFrame).
 def _facet_requests():
+    def card(c):
+        return lambda rev: facets.cardinality(rev, [c])
     return {
-        "first_rows": ({"sort": "review_id", "size": 10}, first_review_rows),
-        "division_cardinality": ({"cardinality": "division_name"},
-                                 lambda s, r: facets.cardinality(_reviews(s, r), ["division_name"])),
-        "department_cardinality": ({"cardinality": "department_name"},
-                                   lambda s, r: facets.cardinality(_reviews(s, r), ["department_name"])),
-        "class_cardinality": ({"cardinality": "class_name"},
-                              lambda s, r: facets.cardinality(_reviews(s, r), ["class_name"])),
-        "item_cardinality": ({"cardinality": "clothing_id"},
-                             lambda s, r: facets.cardinality(_reviews(s, r), ["clothing_id"])),
+        "first_rows": ({"sort": "review_id", "size": 10}, first_review_rows_of),
+        "division_cardinality": ({"cardinality": "division_name"}, card("division_name")),
+        "department_cardinality": ({"cardinality": "department_name"}, card("department_name")),
+        "class_cardinality": ({"cardinality": "class_name"}, card("class_name")),
+        "item_cardinality": ({"cardinality": "clothing_id"}, card("clothing_id")),
         "division_department_terms": ({"terms": "division_name", "inner": "department_name"},
-                                      division_department_terms),
-        "department_terms": ({"terms": "department_name", "size": 10}, department_terms),
-        "missing_counts": ({"missing": REVIEW_FIELDS}, review_missing_counts),
-        "age_histogram": ({"histogram": "age", "interval": 10}, age_histogram),
-        "rating_stats": ({"extended_stats": "rating"}, rating_extended_stats),
-        "rating_median": ({"percentiles": {"rating": [50]}}, review_percentiles),
-        "class_rating_stats": ({"terms": "class_name", "stats": "rating"}, class_rating_stats),
+                                      division_department_terms_of),
+        "department_terms": ({"terms": "department_name", "size": 10}, department_terms_of),
+        "missing_counts": ({"missing": REVIEW_FIELDS}, review_missing_counts_of),
+        "age_histogram": ({"histogram": "age", "interval": 10}, age_histogram_of),
+        "rating_stats": ({"extended_stats": "rating"}, rating_extended_stats_of),
+        "rating_median": ({"percentiles": {"rating": [50]}}, review_percentiles_of),
+        "class_rating_stats": ({"terms": "class_name", "stats": "rating"}, class_rating_stats_of),
         "age_class_terms": ({"histogram": "age", "terms": "class_name", "size": 3},
-                            age_histogram_class_terms),
+                            age_histogram_class_terms_of),
         "top_terms_by_rating": ({"terms": "review_text", "by": "rating", "size": 20},
-                                review_top_terms_by_rating),
+                                review_top_terms_by_rating_of),
         "high_rating_feedback": ({"range": {"rating": {"gte": 4}}, "terms": "class_name",
-                                  "value_count": "positive_feedback"}, high_rating_feedback_terms),
+                                  "value_count": "positive_feedback"}, high_rating_feedback_terms_of),
         "class_bucket_selector": ({"terms": "class_name", "bucket_selector": "rating_avg >= 4.2"},
-                                  class_bucket_selector),
+                                  class_bucket_selector_of),
     }
 
 
 def review_facet_report(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Run every saved facet request and save each result as JSON lines beside its
-    request.  Returns one row per request: name, result rows and the result folder."""
+    request.  Returns one row per request: name, result rows and the result folder.
+
+    The review table is read once: its rows are kept (memory, spilling to disk) for the
+    whole report, so the requests do not each scan the table again; a lost block is
+    recomputed from the table.
+    """
     dest = dest or fresh_dir(spark, "review_facets")
+    rev = _reviews(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     summary = None
-    for name, (request, job) in _facet_requests().items():
-        folder = f"{dest}/{name}"
-        spark.createDataFrame([(json.dumps(request, sort_keys=True),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{folder}/request")
-        result = job(spark, root)
-        write_json(result, f"{folder}/response")
-        n = spark.read.schema(result.schema).json(f"{folder}/response").agg(
-            F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("request"), "rows", F.lit(f"{folder}/response").alias("path"))
-        summary = n if summary is None else summary.unionByName(n)
+    try:
+        for name, (request, job) in _facet_requests().items():
+            folder = f"{dest}/{name}"
+            spark.createDataFrame([(json.dumps(request, sort_keys=True),)], "value string").coalesce(1) \
+                .write.mode("overwrite").text(f"{folder}/request")
+            result = job(rev)
+            write_json(result, f"{folder}/response")
+            n = spark.read.schema(result.schema).json(f"{folder}/response").agg(
+                F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("request"), "rows", F.lit(f"{folder}/response").alias("path"))
+            summary = n if summary is None else summary.unionByName(n)
+    finally:
+        rev.unpersist()
     return summary
