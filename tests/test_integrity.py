@@ -35,3 +35,23 @@ def test_check_rows_one_row_per_broken_rule(spark):
     rules = {"price_missing": F.col("price").isNull(), "email_invalid": F.col("email").contains("@@")}
     got = sorted(tuple(r) for r in integrity.check_rows(df, ["id"], rules).collect())
     assert got == [(1, "email_invalid"), (1, "price_missing")]
+
+
+def test_ledger_rules_on_edge_rows(spark):
+    import datetime as dt
+
+    from tessera.plans import kennel
+    # Ledger rows made up for this test.
+    rows = [
+        (1, " Oui", None, dt.date(2020, 1, 1), "Jan 5, 2019", None, "a@b@c"),
+        (2, "non", 5, dt.date(2020, 1, 1), "2021-01-01", 10.0, "  "),
+        (3, "maybe", None, None, "2019-01-01", 1.0, None),
+        (4, "Y", 7, dt.date(2020, 5, 1), "may 01, 2020", 2.0, "ok@example.test"),
+        (5, "0", None, dt.date(2020, 5, 2), "2020-05-01", 3.0, "x@@y"),
+    ]
+    df = spark.createDataFrame(rows, "ledger_line long, tattooed string, tattoo_no int, born date, "
+                                     "sold_on string, price double, email string")
+    from tessera.operators import integrity
+    got = sorted(tuple(r) for r in integrity.check_rows(df, ["ledger_line"], kennel.ledger_rules(df)).collect())
+    assert got == [(1, "email_invalid"), (1, "price_missing"), (1, "sold_before_born"), (1, "tattoo_mismatch"),
+                   (2, "tattoo_mismatch"), (5, "email_invalid"), (5, "sold_before_born")]
