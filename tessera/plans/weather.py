@@ -148,3 +148,28 @@ def temperature_wave_transform(spark: SparkSession, root: str) -> DataFrame:
 
 TEMPERATURE_WAVE_TRANSFORM_SQL = (f"SELECT payload_id, EXP(SIN(main.temp) + COS(main.temp)) AS value "
                                   f"FROM ({_READINGS_SQL})")
+
+
+def weather_poll_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct polls that give no reading, per reason: ``not_json_object`` for bodies
+    that are not one JSON object, ``error <cod>`` for error answers (the code as sent)."""
+    p = read_table(spark, root, "weather_payloads").dropDuplicates(["payload_id"])
+    cod = F.try_variant_get(F.try_parse_json("body"), "$.cod", "string")
+    obj = is_json_object("body")
+    reason = (F.when(~obj, F.lit("not_json_object"))
+              .when(cod.isNotNull() & ~F.coalesce(cod.try_cast("double") == 200, F.lit(False)),
+                    F.concat(F.lit("error "), cod)))
+    return (p.select(reason.alias("reason")).where(F.col("reason").isNotNull())
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("polls")))
+
+
+WEATHER_POLL_REJECTIONS_SQL = """
+WITH p AS (SELECT DISTINCT ON (payload_id) * FROM weather_payloads),
+o AS (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END AS obj FROM p),
+r AS (SELECT CASE WHEN NOT obj THEN 'not_json_object'
+                  WHEN json_extract_string(body, '$.cod') IS NOT NULL
+                   AND COALESCE(TRY_CAST(json_extract_string(body, '$.cod') AS DOUBLE) = 200, FALSE) = FALSE
+                  THEN 'error ' || json_extract_string(body, '$.cod') END AS reason
+      FROM o)
+SELECT reason, COUNT(*)::BIGINT AS polls FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""

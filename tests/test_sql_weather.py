@@ -13,6 +13,7 @@ CASES = [
     (w.city_temperature_stats, w.CITY_TEMPERATURE_STATS_SQL),
     (w.latest_reading_per_city, w.LATEST_READING_PER_CITY_SQL),
     (w.temperature_wave_transform, w.TEMPERATURE_WAVE_TRANSFORM_SQL),
+    (w.weather_poll_rejections, w.WEATHER_POLL_REJECTIONS_SQL),
 ]
 
 
