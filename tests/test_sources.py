@@ -102,3 +102,15 @@ def test_append_rows_aligns_columns_and_fills_defaults(spark, tmp_path):
     append_rows(spark.createDataFrame([(3, "done", 4)], "id long, status string, qty int"), table, schema)
     got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
     assert got == [(1, "new", 2), (3, "done", 4)]
+
+
+def test_documents_read_without_schema(spark, tmp_path):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    books = spark.read.parquet(f"{root}/books.parquet")
+    path = str(tmp_path / "books")
+    write_documents(books, path)
+    inferred = read_documents(spark, path)
+    assert set(inferred.columns) == set(books.columns)
+    back = inferred.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in books.schema.fields])
+    assert back.exceptAll(books).count() == 0 and books.exceptAll(back).count() == 0
