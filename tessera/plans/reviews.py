@@ -9,6 +9,7 @@ result is produced by aggregations that combine map-side before shuffling.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -409,28 +410,37 @@ def _facet_requests():
     }
 
 
-def review_facet_report(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+def review_facet_report(spark: SparkSession, root: str, dest: str | None = None,
+                        parallel: int = 4) -> DataFrame:
     """Run every saved facet request and save each result as JSON lines beside its
     request.  Returns one row per request: name, result rows and the result folder.
 
     The review table is read once: its rows are kept (memory, spilling to disk) for the
     whole report, so the requests do not each scan the table again; a lost block is
-    recomputed from the table.
+    recomputed from the table.  The requests are independent jobs, submitted ``parallel``
+    at a time so that small ones share the cluster.
     """
     dest = dest or fresh_dir(spark, "review_facets")
     rev = _reviews(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    summary = None
+
+    def run(item):
+        name, (request, job) = item
+        folder = f"{dest}/{name}"
+        spark.createDataFrame([(json.dumps(request, sort_keys=True),)], "value string").coalesce(1) \
+            .write.mode("overwrite").text(f"{folder}/request")
+        result = job(rev)
+        write_json(result, f"{folder}/response")
+        return name, folder, result.schema
+
     try:
-        for name, (request, job) in _facet_requests().items():
-            folder = f"{dest}/{name}"
-            spark.createDataFrame([(json.dumps(request, sort_keys=True),)], "value string").coalesce(1) \
-                .write.mode("overwrite").text(f"{folder}/request")
-            result = job(rev)
-            write_json(result, f"{folder}/response")
-            n = spark.read.schema(result.schema).json(f"{folder}/response").agg(
-                F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("request"), "rows", F.lit(f"{folder}/response").alias("path"))
-            summary = n if summary is None else summary.unionByName(n)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            done = list(pool.map(run, _facet_requests().items()))
     finally:
         rev.unpersist()
+    summary = None
+    for name, folder, schema in done:
+        n = spark.read.schema(schema).json(f"{folder}/response").agg(
+            F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("request"), "rows", F.lit(f"{folder}/response").alias("path"))
+        summary = n if summary is None else summary.unionByName(n)
     return summary
