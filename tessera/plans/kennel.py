@@ -12,6 +12,7 @@ from tessera.functions.strings import (blank_to_null, canonical_label, collapse_
 from tessera.operators import cleaning, integrity
 from tessera.operators.keys import assign_keys
 from tessera.session import fresh_dir
+from tessera.sources.sinks import write_tables
 from tessera.sources.tables import read_table
 
 TEXT_COLUMNS = ["dog_name", "breed", "sex", "tattooed", "coat", "client_last", "client_first",
@@ -311,8 +312,8 @@ def cleanup_migration(ledger: DataFrame) -> dict[str, DataFrame]:
 def kennel_cleanup_migration(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Write the dog, client and breed tables; return the dog table."""
     dest = dest or fresh_dir(spark, "kennel_migration")
-    for name, df in cleanup_migration(_ledger(spark, root)).items():
-        df.write.mode("overwrite").parquet(f"{dest}/{name}")
+    tables = cleanup_migration(_ledger(spark, root))
+    write_tables({f"{dest}/{name}": (df, None) for name, df in tables.items()})
     return spark.read.parquet(f"{dest}/dog")
 
 

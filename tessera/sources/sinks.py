@@ -73,3 +73,16 @@ def write_json(df: DataFrame, path: str) -> None:
     """Save a result as JSON lines, replacing earlier output.  NULL fields are written
     as explicit nulls so that an absent key and ``''`` stay distinct on reading back."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def write_tables(tables: dict[str, tuple[DataFrame, StructType | None]], parallel: int = 4) -> None:
+    """Replace several tables at once: ``{path: (df, schema)}``.  The writes are
+    independent jobs, submitted ``parallel`` at a time so small ones share the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        path, (df, schema) = item
+        (df.to(schema) if schema is not None else df).write.mode("overwrite").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, tables.items()))
