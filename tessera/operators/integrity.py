@@ -26,15 +26,10 @@ def check_key(df: DataFrame, keys: Sequence[str], copies_name: str = "copies") -
             .where((F.col(copies_name) > 1) | _any_null(keys)))
 
 
-def key_violations(df: DataFrame, keys: Sequence[str]) -> Column:
-    """Aggregate: rows whose key repeats or has a NULL part (apply to ``check_key``'s
-    output via ``sum(copies)``)."""
-    return F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint")
-
-
 def count_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row, ``violations``: every row of a repeated or incomplete key."""
-    return check_key(df, keys).agg(key_violations(df, keys).alias("violations"))
+    return check_key(df, keys).agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def count_not_null_violations(df: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -42,6 +37,19 @@ def count_not_null_violations(df: DataFrame, required: Sequence[str]) -> DataFra
     return df.agg(F.count_if(_any_null(required)).cast("bigint").alias("violations"))
 
 
+def key_and_required_violations(df: DataFrame, keys: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """``rule, violations`` for ``primary_key`` (every row of a repeated or incomplete
+    key) and ``not_null`` (rows missing a required value), in one aggregation pass."""
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                    F.count_if(_any_null(required)).alias("_nulls"))
+    bad_key = (F.col("_n") > 1) | _any_null(keys)
+    one = per_key.agg(F.coalesce(F.sum(F.when(bad_key, F.col("_n"))), F.lit(0)).cast("bigint").alias("pk"),
+                      F.coalesce(F.sum("_nulls"), F.lit(0)).cast("bigint").alias("nn"))
+    return one.select(F.explode(F.array(
+        F.struct(F.lit("primary_key").alias("rule"), F.col("pk").alias("violations")),
+        F.struct(F.lit("not_null").alias("rule"), F.col("nn").alias("violations")))).alias("r")).select("r.*")
+
+
 def orphans(child: DataFrame, parent: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """Child rows whose non-null reference has no parent row.
 
