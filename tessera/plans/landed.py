@@ -1,7 +1,8 @@
 """Landed files kept as lines (``file_name, line_no, line``): log files, JSON order
 files and review CSV exports.  Batch jobs over the lines: a per-file inventory, typed
-loading of the review CSV with quarantine, insert-if-new into a review table, and the
-unwinding of order items."""
+loading of the review CSV with quarantine, insert-if-new into a review table, order
+parsing with item unwinding and revenue per country, and the error share per log
+program.  The same parsers serve the stream jobs in ``tessera.streaming``."""
 
 from __future__ import annotations
 
