@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -61,6 +61,12 @@ def insert_ignore(df: DataFrame, path: str, keys: Sequence[str],
     incoming = one_per_key(df, keys, order) if order is not None else df.dropDuplicates(list(keys))
     if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*keys)
+        if len(keys) == 1 and isinstance(df.schema[keys[0]].dataType, NumericType):
+            # Only stored keys inside the incoming key range can collide: the range (two
+            # scalars) becomes a filter that Parquet statistics use to skip row groups.
+            lo, hi = df.agg(F.min(keys[0]), F.max(keys[0])).first()
+            if lo is not None:
+                stored = stored.where(F.col(keys[0]).between(lo, hi))
         new = incoming.join(stored, list(keys), "left_anti")
         cols = spark.read.parquet(path).columns
         new = new.select(*cols)

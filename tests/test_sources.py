@@ -114,3 +114,14 @@ def test_documents_read_without_schema(spark, tmp_path):
     assert set(inferred.columns) == set(books.columns)
     back = inferred.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in books.schema.fields])
     assert back.exceptAll(books).count() == 0 and books.exceptAll(back).count() == 0
+
+
+def test_insert_ignore_key_range_and_null_keys(spark, tmp_path):
+    table = str(tmp_path / "t")
+    spark.createDataFrame([(k, "stored") for k in range(0, 100, 10)], "k long, v string").write.parquet(table)
+    incoming = spark.createDataFrame([(20, "x"), (25, "y"), (500, "z"), (None, "n")], "k long, v string")
+    insert_ignore(incoming, table, ["k"])
+    got = sorted((r.k if r.k is not None else -1, r.v) for r in spark.read.parquet(table).collect())
+    assert (20, "stored") in got and (20, "x") not in got
+    assert (25, "y") in got and (500, "z") in got and (-1, "n") in got
+    assert len(got) == 10 + 3
