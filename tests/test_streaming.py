@@ -108,3 +108,20 @@ def test_log_fields_agree_with_the_pattern(spark):
     a = df.select("l", *by_pattern, F.col("l").rlike(LOG_LINE_PATTERN).alias("parse_ok"))
     b = df.select("l", *log_fields("l"))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_order_stream_restart_adds_each_line_once(spark, tmp_path):
+    landing, dest = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(landing)
+    _write(landing, "orders-1.json", ORDERS[:2])
+    jobs.ingest_orders(spark, landing, dest)
+    jobs.daily_revenue(spark, landing, dest)
+    _write(landing, "orders-2.json", ORDERS[2:])
+    jobs.ingest_orders(spark, landing, dest)
+    jobs.ingest_orders(spark, landing, dest)
+    jobs.daily_revenue(spark, landing, dest)
+    rows = spark.read.parquet(f"{dest}/orders")
+    assert rows.count() == len(ORDERS)
+    assert rows.select("file_name", "line_no").distinct().count() == len(ORDERS)
+    rev = {str(r.day): (r.orders, r.revenue) for r in spark.read.parquet(f"{dest}/daily_revenue").collect()}
+    assert rev == {"2026-03-07": (2, 7.0), "2026-03-08": (1, 0.0)}
