@@ -97,3 +97,28 @@ def test_ranked_operators_do_not_depend_on_partitioning(spark):
                lambda d: text.top_terms(d, "doc", "t", "rating", 3)):
         a, b, c = runs(fn)
         assert a == b == c and a
+
+
+def test_rating_statistics_golden(spark):
+    # A rating column rebuilt from published totals: rows per rating 1..5.
+    freq = {1: 842, 2: 1565, 3: 2871, 4: 5077, 5: 13131}
+    df = spark.createDataFrame([(r,) for r, n in freq.items() for _ in range(n)], "rating int")
+    s = facets.extended_stats(df, "rating").first()
+    assert s["count"] == 23486
+    assert abs(s["avg"] - 4.196031678447) < 1e-9
+    assert abs(s["variance_population"] - 1.232115735009) < 1e-9
+    assert abs(s["variance_sampling"] - 1.232168198954) < 1e-9
+    assert abs(s["lower"] - 1.976017502808) < 1e-9 and abs(s["upper"] - 6.416045854086) < 1e-9
+    median = facets.percentiles(df, {"rating": [50]}).first().value
+    assert median == 5.0
+
+
+def test_substring_predicates(spark):
+    from tessera.functions.predicates import contains_any, matches_any, not_blank
+    rows = [("Learn JavaScript fast",), ("c++ in depth",), ("ÉCOLE android",), (None,), ("",), ("Scalable",)]
+    df = spark.createDataFrame(rows, "t string")
+    got = [tuple(r) for r in df.select(contains_any("t", ["Java", "C++", "Scala"]).alias("k"),
+                                       matches_any(["t"], "école").alias("e"),
+                                       not_blank("t").alias("nb"), not_blank("t", keep_null=True).alias("nbk")).collect()]
+    assert got == [(True, False, True, True), (True, False, True, True), (False, True, True, True),
+                   (False, False, False, True), (False, False, False, False), (True, False, True, True)]
