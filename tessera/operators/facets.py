@@ -118,18 +118,34 @@ def histogram(df: DataFrame, c, interval: float, min_count: int = 0,
     if min_count > 0:
         out = counts.where(F.col("doc_count") >= min_count)
     else:
-        bounds = counts.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi"))
-        n = F.col("hi") - F.col("lo") + 1
-        steps = F.when(n > max_buckets,
-                       F.raise_error(F.lit(f"histogram spans more than {max_buckets} buckets"))
-                       ).otherwise(F.sequence(F.col("lo"), F.col("hi")))
-        grid = bounds.select(F.explode(steps.cast("array<bigint>")).alias("_b"))
-        out = grid.join(counts, "_b", "left").withColumn(
+        out = _bucket_grid(counts.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi")),
+                           max_buckets).join(counts, "_b", "left").withColumn(
             "doc_count", F.coalesce("doc_count", F.lit(0)).cast("bigint"))
     return out.select((F.col("_b") * F.lit(interval)).cast("double").alias("key"),
                       "doc_count")
 
 
+_GRID_BLOCK = 4096
+
+
+def _bucket_grid(bounds: DataFrame, max_buckets: int) -> DataFrame:
+    """Every bucket number from ``lo`` to ``hi`` (one-row ``bounds``), as ``_b``.
+
+    One task lists only the blocks of ``_GRID_BLOCK`` buckets; the blocks are spread over
+    the partitions and each expands its own buckets, so no single task emits the grid.
+    """
+    n = F.col("hi") - F.col("lo") + 1
+    first, last = F.floor(F.col("lo") / _GRID_BLOCK), F.floor(F.col("hi") / _GRID_BLOCK)
+    blocks = F.when(n > max_buckets,
+                    F.raise_error(F.lit(f"histogram spans more than {max_buckets} buckets"))
+                    ).otherwise(F.sequence(first.cast("bigint"), last.cast("bigint")))
+    spread = bounds.select("lo", "hi", F.explode(blocks.cast("array<bigint>")).alias("_blk"))
+    spread = spread.repartition("_blk")
+    start = F.greatest(F.col("lo"), F.col("_blk") * _GRID_BLOCK)
+    stop = F.least(F.col("hi"), F.col("_blk") * _GRID_BLOCK + (_GRID_BLOCK - 1))
+    return spread.select(F.explode(F.sequence(start, stop)).alias("_b"))
+
+
 def histogram_terms(df: DataFrame, c, interval: float, inner, size: int = 10,
                     key_name: str = "key", inner_name: str = "term") -> DataFrame:
     """Top ``inner`` values inside every occupied histogram bucket.

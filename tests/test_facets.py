@@ -2,6 +2,8 @@
 
 import statistics
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -122,3 +124,13 @@ def test_substring_predicates(spark):
                                        not_blank("t").alias("nb"), not_blank("t", keep_null=True).alias("nbk")).collect()]
     assert got == [(True, False, True, True), (True, False, True, True), (False, True, True, True),
                    (False, False, False, True), (False, False, False, False), (True, False, True, True)]
+
+
+def test_histogram_grid_spans_blocks(spark):
+    vals = [(-5000,), (3,), (9000,), (9000,)]
+    out = facets.histogram(spark.createDataFrame(vals, "x int"), "x", 1).orderBy("key").collect()
+    assert len(out) == 14001 and out[0].key == -5000.0 and out[-1].key == 9000.0
+    assert sum(r.doc_count for r in out) == 4 and [r.key for r in out] == [float(k) for k in range(-5000, 9001)]
+    big = spark.createDataFrame([(0,), (10 ** 9,)], "x long")
+    with pytest.raises(Exception):
+        facets.histogram(big, "x", 1, max_buckets=1000).collect()
