@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -82,5 +83,4 @@ def digits_only(c) -> Column:
 
 def collapse_runs(c, char: str) -> Column:
     """Replace every run of two or more ``char`` by a single one."""
-    import re
     return F.regexp_replace(col_of(c), re.escape(char) + "{2,}", char)

@@ -3,6 +3,7 @@ dimension extraction and schema conformance."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,6 @@ def split_column(df: DataFrame, c: str, sep: str, names: Sequence[str],
     otherwise the columns are NULL and ``ok`` is false.  A NULL input gives NULL in every
     output column.
     """
-    import re
     parts = F.transform(F.split(F.col(c), re.escape(sep)), lambda p: trim_ws(p))
     n = F.size(parts)
     good = n == len(names)

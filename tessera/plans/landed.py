@@ -6,13 +6,15 @@ program.  The same parsers serve the stream jobs in ``tessera.streaming``."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 from tessera.functions.json import is_json_object, json_fields
-from tessera.functions.logs import log_parses
+from tessera.functions.logs import log_fields, log_parses
 from tessera.operators.partitions import spread_for_cpu
 from tessera.session import fresh_dir
 from tessera.sources.csv import csv_fields, csv_values, csv_well_formed, type_fields
@@ -41,7 +43,6 @@ ORDER_SCHEMA = StructType([
 
 def glob_regex(pattern: str) -> str:
     """A file-name glob (``*`` and ``?``) as an anchored regular expression."""
-    import re
     return "^" + "".join(".*" if ch == "*" else "." if ch == "?" else re.escape(ch) for ch in pattern) + "$"
 
 
@@ -294,7 +295,6 @@ FROM i GROUP BY country
 def log_program_error_share(spark: SparkSession, root: str) -> DataFrame:
     """Per program of the parsed log lines (files ``app-*.log``): lines, ERROR lines and
     their share."""
-    from tessera.functions.logs import log_fields
     logs = files_named(_lines(spark, root), "app-*.log").select(*log_fields("line")).where("parse_ok")
     return logs.groupBy("program").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("level") == "ERROR").alias("errors")).withColumn(

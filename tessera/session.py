@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,6 +66,3 @@ def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python code can open a local path."""
     return path[5:] if path.startswith("file:") else path
 
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.sep in path[:1]
