@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.predicates import not_blank
 from tessera.functions.text import STOP_WORDS, TOKEN_PATTERN, keyword
 from tessera.operators import facets, text
+from tessera.operators.ordering import top_k
 from tessera.session import fresh_dir
 from tessera.sources.sinks import write_json
 from tessera.sources.tables import read_table
@@ -283,7 +284,7 @@ FROM garment_reviews
 
 def first_review_rows_of(rev: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` reviews by id, all columns (a top-k, not a full sort)."""
-    return rev.orderBy("review_id").limit(n)
+    return top_k(rev, ["review_id"], n)
 
 
 def first_review_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
