@@ -41,3 +41,15 @@ def test_author_bridge_authors_exist_in_dimension(spark, tmp_path):
     bridge, dim = spark.read.parquet(f"{dest}/book_author"), spark.read.parquet(f"{dest}/author")
     assert bridge.join(dim, "author", "left_anti").count() == 0
     assert dim.count() == dim.distinct().count()
+
+
+def test_facet_report_responses_equal_the_jobs(spark, tmp_path):
+    dest = str(tmp_path / "facets")
+    root = sf_dir("0.01")
+    reviews.review_facet_report(spark, root, dest, parallel=3).collect()
+    for name, job in (("department_terms", reviews.department_terms),
+                      ("class_bucket_selector", reviews.class_bucket_selector),
+                      ("age_histogram", reviews.age_histogram)):
+        want = job(spark, root)
+        got = spark.read.schema(want.schema).json(f"{dest}/{name}/response")
+        assert sorted(got.collect()) == sorted(want.collect()), name
