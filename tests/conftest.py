@@ -9,7 +9,8 @@ def data_dir() -> str:
 
 
 def sf_dir(scale: str) -> str:
-    return os.path.join(data_dir(), f"sf{scale}")
+    """The table folder of a scale ("0.001", "0.01", "0.1") or of the odd copy ("odd")."""
+    return os.path.join(data_dir(), scale if scale == "odd" else f"sf{scale}")
 
 
 @pytest.fixture(scope="session")

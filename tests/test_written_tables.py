@@ -21,7 +21,7 @@ def test_facet_report_writes_request_and_response(spark, tmp_path):
 
 
 def test_client_fact_joins_back_to_every_key(spark, tmp_path):
-    root = sf_dir("0.01").replace("sf0.01", "odd")
+    root = sf_dir("odd")
     dest = str(tmp_path / "clients")
     kennel.kennel_client_dimension(spark, root, dest)
     fact, dim = spark.read.parquet(f"{dest}/ledger"), spark.read.parquet(f"{dest}/client")
