@@ -19,14 +19,15 @@ MODULES = (creatures, reviews, books, weather, kennel, landed)
 
 
 def jobs() -> dict:
-    """Every public ``(spark, root, ...)`` job of the plan modules, by name."""
+    """Every public job of the plan modules that runs from ``(spark, root)`` alone."""
     found = {}
     for mod in MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != mod.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "root"] and runnable:
                 found[name] = fn
     return found
 
