@@ -1,5 +1,6 @@
-"""Physical plans of the table jobs hold no Cartesian product or nested-loop join, even
-when nothing may be broadcast (as at large scale), and project only needed columns."""
+"""Physical plans of the table jobs hold no Cartesian product, nested-loop join or
+row-at-a-time Python, even when nothing may be broadcast (as at large scale), and
+project only needed columns."""
 
 import pytest
 
@@ -27,6 +28,8 @@ def test_no_pairwise_products(no_broadcast, job):
     plan = job(no_broadcast, sf_dir("0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+    # Python runs only Arrow-batched (the stemmer), never row at a time.
+    assert "BatchEvalPython" not in plan
 
 
 def test_scan_prunes_columns(spark):
