@@ -134,3 +134,18 @@ def test_histogram_grid_spans_blocks(spark):
     big = spark.createDataFrame([(0,), (10 ** 9,)], "x long")
     with pytest.raises(Exception):
         facets.histogram(big, "x", 1, max_buckets=1000).collect()
+
+
+def test_array_top_k_do_not_depend_on_partitioning(spark):
+    from tessera.functions.arrays import element
+    from tessera.operators import arrays
+    base = spark.range(0, 3000).select(F.array(
+        (F.col("id") % 11).cast("string"), F.lit(""), (F.col("id") % 5).cast("string")).alias("a"))
+
+    def runs(fn):
+        return [fn(base.repartition(n)).collect() for n in (1, 7, 19)]
+
+    for fn in (lambda d: arrays.position_frequency(d, "a", 6, "v"),
+               lambda d: arrays.top_groups(d, element("a", 0), 4, "first")):
+        a, b, c = runs(fn)
+        assert a == b == c and a
