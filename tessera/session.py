@@ -12,18 +12,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     It is the session's ``spark.checkpoint.dir`` (a folder every executor can reach on a
-    cluster).  Only when the session names none and runs in local mode is a fresh local
-    folder created and registered; on a cluster a missing setting is an error, since a
-    machine-local folder would not be shared.
+    cluster), or else the folder given to ``setCheckpointDir``.  Only when neither is set
+    and Spark runs in local mode, where all tasks share one machine, is a fresh local
+    folder made; on a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
