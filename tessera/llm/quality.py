@@ -129,14 +129,8 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.raw(x) / self.temperature, -50, 50)))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, most: int = 20_000, threshold: float = 0.7) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every row of ``docs``: how likely
-    ``labels.quality`` is 1, judged by the text alone.
-
-    The network learns from at most ``most`` labelled rows outside the held-out fold.  Null
-    and empty texts are scored as texts of no words.  Without labelled rows every score is
-    0.5; with one class only, scores lean to that class.
-    """
+def fitted(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, most: int):
+    """A function from texts to the probability that their quality is 1."""
     vectors = word_vectors(docs)
 
     def features(batches: Iterator[pa.RecordBatch]):
@@ -148,10 +142,39 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
     rows = training_rows(docs, labels, "quality", folds, held_out, most).mapInArrow(features, "x array<double>, label int").toPandas()
     network = Network(np.stack(rows.x), rows.label.to_numpy(float)) if len(rows) else None
 
+    def probability(scanner: Scanner, texts: pa.Array) -> np.ndarray:
+        return network.probability(pooled(scanner, vectors, texts)) if network else np.full(len(texts), 0.5)
+
+    return probability
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, most: int = 20_000, threshold: float = 0.7) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` for every row of ``docs``: how likely
+    ``labels.quality`` is 1, judged by the text alone.
+
+    The network learns from at most ``most`` labelled rows outside the held-out fold.  Null
+    and empty texts are scored as texts of no words.  Without labelled rows every score is
+    0.5; with one class only, scores lean to that class.
+    """
+    probability = fitted(docs, labels, folds, held_out, most)
+
     def score(batches):
         scanner = Scanner()
         for block in blocks(batches):
-            x = pooled(scanner, vectors, block.column("text"))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(network.probability(x) if network else np.full(len(x), 0.5))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(probability(scanner, block.column("text")))], ["doc_id", "score"])
 
     return scored(docs, score, folds, held_out, threshold)
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, most: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` whose text is of good quality with probability ``least`` or
+    more; see ``score_quality`` for what the classifier learns from."""
+    probability = fitted(docs, labels, 4, 2, most)
+
+    def keep(batches):
+        scanner = Scanner()
+        for block in blocks(batches):
+            yield block.filter(pa.array(probability(scanner, block.column("text")) >= least))
+
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    return docs.mapInArrow(keep, docs.schema)
