@@ -175,7 +175,7 @@ def packed_segments(docs: DataFrame, length: int, percent: int, single: bool, n_
                 value = mix(value + (segment.astype(np.uint64) << np.uint64(5)) + np.uint64(band))
                 found.append(((value & ~np.uint64(31)) | np.uint64(band), keys[owner]))
                 held += len(value)
-            if held > 4_000_000:
+            if held > 1_500_000:
                 yield pack(found)
                 found, held = [], 0
         if found:
