@@ -126,9 +126,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, width: int = 160
     """
     points = stored(usable(vectors, id_column, column), "vectors")
     asked = usable(queries, id_column, column)
-    # Of equal vectors only the first ids can be in a result.
+    # Equal vectors are one point; only their first ids can be in a result.
     equal = Window.partitionBy("vector").orderBy("id")
-    points = points.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
+    points = points.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1)
+    points = stored(points.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("copies")), "points")
     shards = max(1, -(-points.count() // SHARD))
     blocks = max(1, -(-asked.count() // QUERIES))
     points = points.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
@@ -142,12 +143,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, width: int = 160
         table = table.sort_by("id")
         edges, entry = built_graph(unit(matrix(table.column("vector"))))
         edges[-1] = entry[0]
-        return pa.table({"shard": table.column("shard"), "id": table.column("id"), "vector": table.column("vector"),
+        return pa.table({"shard": table.column("shard"), "id": table.column("id"), "copies": table.column("copies"), "vector": table.column("vector"),
                          "edges": pa.array(list(edges[:-1].astype(np.int32))), "entry": np.arange(len(table)) == entry[0]})
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+            return pa.table({"query_id": pa.array([], pa.int64()), "copies": pa.array([], pa.list_(pa.int64())), "score": pa.array([], pa.float64())})
         shard = shard.sort_by("id")
         ids, own, exact, asked = (shard.column("id").to_numpy(), block.column("id").to_numpy(), matrix(shard.column("vector")), matrix(block.column("vector")))
         edges = np.concatenate([matrix(shard.column("edges")), np.full((1, EDGES), -1)])
@@ -155,19 +156,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, width: int = 160
         size, points = np.sqrt((exact * exact).sum(1)), unit(exact)
         for part in np.array_split(np.arange(len(own)), 1 + len(own) // 512):
             found = beam_search(points, edges, entry, unit(asked[part]), min(width, len(ids)))
-            rows, at = np.nonzero((found >= 0) & (ids[found] != own[part][:, None]))
+            rows, at = np.nonzero(found >= 0)
             query, point = part[rows], found[rows, at]
             score = (asked[query] * exact[point]).sum(1) / (np.sqrt((asked[query] ** 2).sum(1)) * size[point])
             order = np.lexsort((ids[point], -score, query))
             query, point, score = query[order], point[order], score[order]
             place = np.arange(len(query)) - np.searchsorted(query, query)
-            keep = place < k
-            out.append(pa.table({"query_id": own[query[keep]], "vec_id": ids[point[keep]], "score": score[keep]}))
+            keep = place <= k
+            out.append(pa.table({"query_id": own[query[keep]], "copies": shard.column("copies").take(pa.array(point[keep])), "score": score[keep]}))
         return pa.concat_tables(out)
 
-    graph = stored(points.groupBy("shard").applyInArrow(build, "shard int, id long, vector array<double>, edges array<int>, entry boolean"), "graph")
+    graph = stored(points.groupBy("shard").applyInArrow(build, "shard int, id long, copies array<long>, vector array<double>, edges array<int>, entry boolean"), "graph")
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("shard", every(shards))
     found = (graph.withColumn("block", every(blocks)).groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-             .applyInArrow(search, "query_id long, vec_id long, score double"))
+             .applyInArrow(search, "query_id long, copies array<long>, score double")
+             .select("query_id", "score", F.explode("copies").alias("vec_id")).where("vec_id <> query_id"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
