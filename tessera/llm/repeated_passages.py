@@ -112,7 +112,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         for block in blocks(batches):
             found.append(suffixes(scanner, block, length))
             held += len(found[-1][0])
-            if held > 3_000_000:
+            if held > 1_000_000:
                 yield from dealt(found)
                 found, held = [], 0
         if found:
