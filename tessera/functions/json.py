@@ -9,9 +9,12 @@ from tessera.functions.common import col_of
 
 
 def is_json_object(c) -> Column:
-    """True when the text is one well-formed JSON object (not an array or a scalar)."""
+    """True when the text is one well-formed JSON object and nothing else (not an array, a
+    scalar, or an object with text or another object behind it)."""
     x = col_of(c)
-    return F.coalesce(x.rlike(r"^\s*\{") & F.try_parse_json(x).isNotNull(), F.lit(False))
+    alone = F.try_parse_json(F.concat(F.lit("["), x, F.lit("]")))
+    one = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    return F.coalesce(x.rlike(r"^\s*\{") & one, F.lit(False))
 
 
 def json_fields(c, schema=None) -> tuple[Column, Column]:

@@ -54,7 +54,7 @@ def log_time(c, to_hour: bool = False) -> Column:
 
     The value is built from its fields, so no session time zone is involved."""
     x = col_of(c)
-    ok = x.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    ok = x.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$")
     parts = [F.substring(x, 1, 4), F.substring(x, 6, 2), F.substring(x, 9, 2),
              F.substring(x, 12, 2), F.substring(x, 15, 2), F.substring(x, 18, 2)]
     ints = [p.cast("int") for p in parts]

@@ -25,7 +25,9 @@ def typed_object(v: Column, path: str, fields: Mapping[str, str]) -> Column:
         F.try_variant_get(obj, f"$.{name}", dtype).alias(name) for name, dtype in fields.items()]))
 
 
-def stamp(df: DataFrame, at=None, fmt: str = "HH:mm:ss", **tags) -> DataFrame:
-    """Add the ingestion time as text (``time``) and constant tags to every record."""
+def stamp(df: DataFrame, at=None, **tags) -> DataFrame:
+    """Add the ingestion time as text (``time``, ``HH:mm:ss``) and constant tags to every
+    record.  A time without a zone is written as it stands, also where the session's clocks
+    skip it."""
     t = col_of(at) if at is not None else F.current_timestamp()
-    return df.withColumns({"time": F.date_format(t, fmt), **{k: F.lit(v) for k, v in tags.items()}})
+    return df.withColumns({"time": F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t)), **{k: F.lit(v) for k, v in tags.items()}})

@@ -19,7 +19,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, ByteType, IntegerType, LongType, ShortType, StringType
 
 from tessera.functions.common import col_of
 
@@ -104,13 +103,11 @@ def histogram_index(c, interval: float) -> Column:
     return F.floor(col_of(c) / F.lit(interval)).cast("bigint")
 
 
-def histogram(df: DataFrame, c, interval: float, min_count: int = 0,
-              max_buckets: int = 10_000_000) -> DataFrame:
+def histogram(df: DataFrame, c, interval: float, min_count: int = 0) -> DataFrame:
     """Fixed-width buckets ``[key, key + interval)``, keyed by their lower bound as a double.
 
     NULLs are skipped.  With ``min_count = 0`` the empty buckets between the lowest and
-    the highest occupied bucket are listed with ``doc_count`` 0; ``max_buckets`` bounds
-    that range so one outlier cannot explode it.
+    the highest occupied bucket are listed with ``doc_count`` 0, however many they are.
     """
     idx = histogram_index(c, interval)
     counts = (df.where(col_of(c).isNotNull()).groupBy(idx.alias("_b"))
@@ -118,8 +115,7 @@ def histogram(df: DataFrame, c, interval: float, min_count: int = 0,
     if min_count > 0:
         out = counts.where(F.col("doc_count") >= min_count)
     else:
-        out = _bucket_grid(counts.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi")),
-                           max_buckets).join(counts, "_b", "left").withColumn(
+        out = _bucket_grid(counts.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi"))).join(counts, "_b", "left").withColumn(
             "doc_count", F.coalesce("doc_count", F.lit(0)).cast("bigint"))
     return out.select((F.col("_b") * F.lit(interval)).cast("double").alias("key"),
                       "doc_count")
@@ -128,18 +124,19 @@ def histogram(df: DataFrame, c, interval: float, min_count: int = 0,
 _GRID_BLOCK = 4096
 
 
-def _bucket_grid(bounds: DataFrame, max_buckets: int) -> DataFrame:
+def _bucket_grid(bounds: DataFrame) -> DataFrame:
     """Every bucket number from ``lo`` to ``hi`` (one-row ``bounds``), as ``_b``.
 
-    One task lists only the blocks of ``_GRID_BLOCK`` buckets; the blocks are spread over
-    the partitions and each expands its own buckets, so no single task emits the grid.
+    The range is divided into blocks, and these into blocks of ``_GRID_BLOCK`` buckets;
+    each level is spread over the partitions before it expands its own part, so neither a
+    task nor an array grows with the range.
     """
-    n = F.col("hi") - F.col("lo") + 1
-    first, last = F.floor(F.col("lo") / _GRID_BLOCK), F.floor(F.col("hi") / _GRID_BLOCK)
-    blocks = F.when(n > max_buckets,
-                    F.raise_error(F.lit(f"histogram spans more than {max_buckets} buckets"))
-                    ).otherwise(F.sequence(first.cast("bigint"), last.cast("bigint")))
-    spread = bounds.select("lo", "hi", F.explode(blocks.cast("array<bigint>")).alias("_blk"))
+    block = lambda c, size: F.floor(F.col(c) / size).cast("bigint")
+    wide = bounds.select("lo", "hi", F.explode(F.sequence(
+        block("lo", _GRID_BLOCK ** 2), block("hi", _GRID_BLOCK ** 2))).alias("_wide")).repartition("_wide")
+    spread = wide.select("lo", "hi", F.explode(F.sequence(
+        F.greatest(block("lo", _GRID_BLOCK), F.col("_wide") * _GRID_BLOCK),
+        F.least(block("hi", _GRID_BLOCK), F.col("_wide") * _GRID_BLOCK + (_GRID_BLOCK - 1)))).alias("_blk"))
     spread = spread.repartition("_blk")
     start = F.greatest(F.col("lo"), F.col("_blk") * _GRID_BLOCK)
     stop = F.least(F.col("hi"), F.col("_blk") * _GRID_BLOCK + (_GRID_BLOCK - 1))
@@ -216,18 +213,16 @@ def percentiles(df: DataFrame, requests: Mapping[str, Sequence[int]],
 
 def hll_log_k(rsd: float) -> int:
     """Sketch size (log2 of the number of buckets) whose relative standard error,
-    about 1.04 / sqrt(2^k), is at most ``rsd``."""
+    about 1.04 / sqrt(2^k), is at most ``rsd``; an error below 0.00072 is out of reach."""
     k = math.ceil(math.log2((1.04 / rsd) ** 2))
-    return min(21, max(4, k))
+    if k > 21:
+        raise ValueError(f"sketches can't reach a relative error of {rsd}; count exactly instead")
+    return max(4, k)
 
 
-def _sketchable(df: DataFrame, c: str) -> Column:
-    dt = df.schema[c].dataType
-    if isinstance(dt, (IntegerType, LongType, StringType, BinaryType)):
-        return F.col(c)
-    if isinstance(dt, (ByteType, ShortType)):
-        return F.col(c).cast("int")
-    return F.col(c).cast("string")
+def _sketchable(c: str) -> Column:
+    """A hash of each non-null value: sketches pass over empty strings themselves."""
+    return F.when(F.col(c).isNotNull(), F.xxhash64(c))
 
 
 def cardinality(df: DataFrame, cols: Sequence[str], rsd: float | None = None,
@@ -242,7 +237,7 @@ def cardinality(df: DataFrame, cols: Sequence[str], rsd: float | None = None,
         aggs = [F.count_distinct(F.col(c)).alias(c) for c in cols]
     else:
         k = hll_log_k(rsd)
-        aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), k)).alias(c) for c in cols]
+        aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(c), k)).alias(c) for c in cols]
     return _unpivot(df.agg(*aggs), cols, value_name)
 
 

@@ -22,7 +22,6 @@ from pyspark.sql.types import ArrayType, StringType
 from tessera.functions import porter
 from tessera.functions.text import STOP_WORDS, analyzed_terms
 from tessera.operators.facets import _top_children
-from tessera.operators.partitions import spread_for_cpu
 
 import tessera
 
@@ -35,7 +34,7 @@ def term_table(df: DataFrame, id_col: str, text: str, stop_words: Iterable[str]
     """``id, position, term``: one row per kept token, positions 0-based among kept
     tokens.  NULL or empty texts give no row.  ``keep`` carries extra columns along."""
     terms = analyzed_terms(text, stop_words)
-    df = spread_for_cpu(df.select(id_col, *keep, text))
+    df = df.select(id_col, *keep, text)
     return df.select(id_col, *keep, F.posexplode(terms).alias("position", "term")).select(
         id_col, *keep, F.col("position").cast("int").alias("position"), "term")
 
@@ -87,7 +86,7 @@ def top_terms(df: DataFrame, id_col: str, text: str, group: str, size: int = 20,
     cut terms, so it can exceed the number of documents.  NULL groups are skipped.
     ``id_col`` names the document key; each row is one document.
     """
-    base = spread_for_cpu(df.where(F.col(group).isNotNull()).select(group, text))
+    base = df.where(F.col(group).isNotNull()).select(group, text)
     terms = analyzed_terms(text, stop_words, distinct=True)
     if stem:
         terms = _porter_stem_arrays(terms)

@@ -257,7 +257,7 @@ UNION ALL SELECT ledger_line, 'email_invalid' FROM l
 def migrate_dogs(df: DataFrame) -> DataFrame:
     """Dog rows in the later schema: no tattoo flag, tattoo number as text, whole-unit price."""
     return df.select(
-        "ledger_line", "dog_name", "breed", "sex", F.col("tattoo_no").cast("string").alias("tattoo_no"),
+        "ledger_line", "dog_name", "breed", "sex", F.abs("tattoo_no").cast("string").alias("tattoo_no"),
         "born", "coat", F.round(F.col("price"), 0).cast("decimal(10,0)").alias("price"))
 
 
@@ -267,7 +267,7 @@ def kennel_schema_migrate(spark: SparkSession, root: str) -> DataFrame:
 
 
 KENNEL_SCHEMA_MIGRATE_SQL = """
-SELECT ledger_line, dog_name, breed, sex, tattoo_no::VARCHAR AS tattoo_no, born, coat,
+SELECT ledger_line, dog_name, breed, sex, ABS(tattoo_no)::VARCHAR AS tattoo_no, born, coat,
        ROUND(price, 0)::DECIMAL(10,0) AS price FROM kennel_ledger
 """
 
@@ -277,7 +277,7 @@ def kennel_breed_sales(spark: SparkSession, root: str) -> DataFrame:
     df = _ledger(spark, root).select(canonical_breed("breed").alias("breed"),
                                      F.year(parse_date("sold_on")).alias("year"), "price")
     return df.groupBy("breed", "year").agg(F.count(F.lit(1)).alias("sales"),
-                                           F.avg("price").cast("double").alias("avg_price"))
+                                           (F.sum("price").cast("double") / F.nullif(F.count("price"), F.lit(0))).alias("avg_price"))
 
 
 KENNEL_BREED_SALES_SQL = f"""
@@ -302,7 +302,7 @@ def cleanup_migration(ledger: DataFrame) -> dict[str, DataFrame]:
     # Breeds come from a fixed vocabulary, so the breed table is a bounded broadcast.
     dogs = fact.join(F.broadcast(breeds), "breed", "left").select(
         "ledger_line", "dog_name", "breed_id", "sex",
-        F.col("tattoo_no").cast("string").alias("tattoo_no"), "born", "coat",
+        F.abs("tattoo_no").cast("string").alias("tattoo_no"), "born", "coat",
         F.round(F.col("price"), 0).cast("decimal(10,0)").alias("price"), "client_id",
         parse_date("sold_on").alias("sold_on"))
     clients = cleaning.split_column(clients, "address", ",", ADDRESS_PARTS, ok_name="address_ok")
@@ -321,13 +321,15 @@ def kennel_duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales typed more than once under new ledger lines.
 
     A sale is identified by the dog's name (trimmed, lower-cased), its birth date, the
-    digits of the client's phone, the price and the sale date text (trimmed); other
+    digits of the client's phone, the price and the sale date (in either of its forms, or
+    its trimmed text if it is none); other
     fields of a retyped sale may differ (a coat colour typed differently, say).  One row
     per sale found on two or more lines, with its first and last line and the number of
     copies.  An aggregate, so a sale typed many times is reduced map-side."""
     df = _ledger(spark, root)
     keys = [F.lower(trim_ws("dog_name")).alias("dog_key"), F.col("born"),
-            digits_only("phone").alias("phone_key"), F.col("price"), trim_ws("sold_on").alias("sold_key")]
+            digits_only("phone").alias("phone_key"), F.col("price"),
+            F.coalesce(parse_date("sold_on").cast("string"), trim_ws("sold_on")).alias("sold_key")]
     return (df.groupBy(*keys)
             .agg(F.min("ledger_line").alias("first_line"), F.max("ledger_line").alias("last_line"),
                  F.count(F.lit(1)).alias("copies"))
@@ -335,10 +337,10 @@ def kennel_duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
             .select("first_line", "last_line", "copies", "dog_key", "born", "sold_key"))
 
 
-KENNEL_DUPLICATE_SALES_SQL = """
+KENNEL_DUPLICATE_SALES_SQL = f"""
 SELECT MIN(ledger_line) AS first_line, MAX(ledger_line) AS last_line, COUNT(*)::BIGINT AS copies,
-       LOWER(TRIM(dog_name)) AS dog_key, born, TRIM(sold_on) AS sold_key
+       LOWER(TRIM(dog_name)) AS dog_key, born, COALESCE(({_SOLD_SQL})::DATE::VARCHAR, TRIM(sold_on)) AS sold_key
 FROM kennel_ledger
-GROUP BY LOWER(TRIM(dog_name)), born, REGEXP_REPLACE(phone, '[^0-9]', '', 'g'), price, TRIM(sold_on)
+GROUP BY LOWER(TRIM(dog_name)), born, REGEXP_REPLACE(phone, '[^0-9]', '', 'g'), price, COALESCE(({_SOLD_SQL})::DATE::VARCHAR, TRIM(sold_on))
 HAVING COUNT(*) > 1
 """

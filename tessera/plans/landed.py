@@ -15,7 +15,6 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 
 from tessera.functions.json import is_json_object, json_fields
 from tessera.functions.logs import log_fields, log_parses
-from tessera.operators.partitions import spread_for_cpu
 from tessera.session import fresh_dir
 from tessera.sources.csv import csv_fields, csv_values, csv_well_formed, type_fields
 from tessera.sources.sinks import insert_ignore, one_per_key, replace_table
@@ -72,7 +71,7 @@ def inventory(lines: DataFrame) -> DataFrame:
     empty = F.col("line") == ""
     fails = (F.when(F.col("kind") == "log", ~log_parses("line"))
              .when(F.col("kind") == "json", ~is_json_object("line")))
-    base = spread_for_cpu(lines.select("file_name", "line_no", "line")).select(
+    base = lines.select("file_name", "line_no", "line").select(
         "file_name", "line_no", "line", kind.alias("kind"))
     base = base.withColumn("_n", F.when(F.col("kind") == "csv", n_fields))
     per_count = base.groupBy("file_name", "kind", "_n").agg(
@@ -120,7 +119,7 @@ def typed_review_lines(lines: DataFrame) -> DataFrame:
     wrong field count, a malformed quote, an integer that is not one, or a blank review
     id gets a reason; its text is kept in ``line`` (NULL for clean lines).
     """
-    csv = spread_for_cpu(files_named(lines, "reviews-*.csv").where(F.col("line") != ""))
+    csv = files_named(lines, "reviews-*.csv").where(F.col("line") != "")
     vals = csv.select("file_name", "line_no", "line", csv_values("line").alias("_v"),
                       csv_well_formed("line").alias("_wf"))
     data = vals.where(F.get("_v", 0).isNull() | (F.get("_v", 0) != "review_id"))
@@ -216,7 +215,7 @@ def parse_orders(lines: DataFrame) -> DataFrame:
 
     A field whose JSON type does not fit is NULL and the rest of the row is kept; a line
     that is not a JSON object has every parsed column NULL and ``corrupt`` set to it."""
-    src = spread_for_cpu(files_named(lines, "orders-*.json"))
+    src = files_named(lines, "orders-*.json")
     j, corrupt = json_fields("line", ORDER_SCHEMA)
     return src.select(
         "file_name", "line_no", j["order_id"].alias("order_id"),

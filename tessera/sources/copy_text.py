@@ -46,8 +46,9 @@ def parse_copy_lines(lines: DataFrame, schema: StructType, value: str = "value")
 
 
 def read_copy_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a COPY text dump (one or more files) against ``schema``."""
-    return parse_copy_lines(spark.read.text(path), schema)
+    """Read a COPY text dump (one or more files) against ``schema``; the line that ends a
+    block of rows in a database dump is passed over."""
+    return parse_copy_lines(spark.read.text(path).where(F.col("value") != r"\."), schema)
 
 
 def render_copy_text(df: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def error_hours(records: DataFrame) -> DataFrame:
 def placed_day(placed_at) -> F.Column:
     """The UTC calendar day of an ISO instant written with a trailing Z; NULL otherwise."""
     c = F.col(placed_at) if isinstance(placed_at, str) else placed_at
-    pat = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d+)?)Z$"
+    pat = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d(?:\.\d+)?)Z$"
     parts = [F.regexp_extract(c, pat, i) for i in range(1, 7)]
     ts = F.try_make_timestamp_ntz(*[p.cast("int") for p in parts[:5]], parts[5].cast("decimal(16,6)"))
     return F.when(c.rlike(pat), F.to_date(ts))

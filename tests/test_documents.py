@@ -51,3 +51,21 @@ def test_half_even_rounding_is_exact(spark):
                                "s long, n long")
     got = [r.v for r in df.select(ratio_half_even("s", "n", 1).alias("v")).collect()]
     assert got == [362.2, 362.4, 0.0, 0.2, 0.3, 0.7, None]
+
+
+def test_json_objects_stand_alone(spark):
+    from tessera.functions.json import is_json_object
+
+    texts = ['{"a": 1}', ' {"a": "]"} ', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1} xyz', "[1]", "3", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.ok for r in df.orderBy("i").select(is_json_object("t").alias("ok")).collect()] == [True, True] + [False] * 6
+
+
+def test_time_of_day_is_kept_where_clocks_change(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("select timestamp_ntz'2026-03-08 02:30:00' as at")
+        assert stamp(df, at="at").first().time == "02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

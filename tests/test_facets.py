@@ -131,9 +131,18 @@ def test_histogram_grid_spans_blocks(spark):
     out = facets.histogram(spark.createDataFrame(vals, "x int"), "x", 1).orderBy("key").collect()
     assert len(out) == 14001 and out[0].key == -5000.0 and out[-1].key == 9000.0
     assert sum(r.doc_count for r in out) == 4 and [r.key for r in out] == [float(k) for k in range(-5000, 9001)]
-    big = spark.createDataFrame([(0,), (10 ** 9,)], "x long")
-    with pytest.raises(Exception):
-        facets.histogram(big, "x", 1, max_buckets=1000).collect()
+
+
+def test_histogram_lists_every_bucket_of_a_wide_range(spark):
+    wide = spark.createDataFrame([(-3,), (20_000_000,)], "x long")
+    assert facets.histogram(wide, "x", 1).count() == 20_000_004
+
+
+def test_sketched_cardinality_counts_empty_strings_and_rejects_impossible_errors(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "x string")
+    assert facets.cardinality(df, ["x"], rsd=0.05).first().distinct_values == 3
+    with pytest.raises(ValueError):
+        facets.cardinality(df, ["x"], rsd=0.0001)
 
 
 def test_array_top_k_do_not_depend_on_partitioning(spark):
