@@ -6,15 +6,15 @@ hashes differ in at most three bits agree on two of five blocks of bits, so line
 on pairs of blocks; candidates are then verified by their edit distance.  Linked lines form
 groups, of which the first occurrence stays.
 
-Everything is made of column expressions.  Bits are counted eight at a time, in the bytes
-of eight long integers.
+Everything is made of column expressions.  Each different line is hashed once: its words
+become rows, whose bits are counted four at a time in the quarters of sixteen long integers.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import components
@@ -26,39 +26,44 @@ LEAST_WORDS = 5
 DIFFER, BLOCKS = 3, ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: The share of a line's characters that edits may change.
 EDITS = 0.1
-#: Counters of one byte hold this many words without reaching the sign bit of the long
-#: integer; longer lines are hashed in parts.
-PART = 127
+#: A quarter of a long integer counts this many words, twice over should two lines have one
+#: key; longer lines are hashed in parts.
+PART = 16_383
 
 
 def signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def majority(hashes: str) -> str:
-    """SQL for the bits that are set in more than half of an array of up to ``PART`` longs."""
-    lanes = range(8)
-    ones = 0x0101010101010101
-    start = "named_struct(" + ", ".join(f"'c{i}', 0L" for i in lanes) + ")"
-    add = "named_struct(" + ", ".join(f"'c{i}', s.c{i} + (shiftrightunsigned(h, {i}) & {ones}L)" for i in lanes) + ")"
-    bits = " | ".join(f"shiftleft(shiftrightunsigned((s.c{i} + {ones}L * (63 - cast(size({hashes}) div 2 as int))) & {ones << 6}L, 6), {i})" for i in lanes)
-    return f"aggregate({hashes}, {start}, (s, h) -> {add}, s -> {bits})"
+def majority(hashes: DataFrame, *by: str) -> DataFrame:
+    """``by`` and ``simhash``, the bits set in more than half of each group's ``hash``."""
+    ones = 0x0001000100010001
+    counts = (F.sum(F.expr(f"shiftrightunsigned(hash, {i}) & {ones}L")).alias(f"c{i}") for i in range(16))
+    bits = (f"shiftleft(shiftrightunsigned((c{i} + {ones}L * ({PART} - n div 2)) & {ones * (PART + 1)}L, 14), {i})" for i in range(16))
+    return hashes.groupBy(*by).agg(F.count("*").alias("n"), *counts).select(*by, F.expr(" | ".join(bits)).alias("simhash"))
 
 
-def normal_form(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def long_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, line_no, line, key`` of all lines that are compared, in normal form."""
+    text = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
+    lines = docs.select("doc_id", "version", F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line"))
+    lines = lines.withColumn("line", F.trim("line"))
+    return lines.where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_WORDS - 1).withColumn("key", F.xxhash64("line"))
 
 
-def long_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, line_no, line, key`` of all lines that are compared."""
-    lines = docs.select("doc_id", "version", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    lines = lines.select("doc_id", "version", "line_no", normal_form(F.col("line")).alias("line"))
-    return lines.where(F.regexp_count("line", F.lit(" ")) >= LEAST_WORDS - 1).withColumn("key", F.xxhash64("line"))
+def line_hashes(lines: DataFrame) -> DataFrame:
+    """``key, simhash`` of each different line."""
+    words = lines.select("key", "line").distinct().select("key", F.posexplode(F.split("line", " ")).alias("at", "word"))
+    words = words.select("key", F.expr(f"at div {PART}").alias("part"), F.xxhash64("word").alias("hash"))
+    parts = stored(majority(words, "key", "part"), "line-parts")
+    longer = parts.where("part > 0").select("key").distinct()
+    joined = parts.join(longer, "key").select("key", F.col("simhash").alias("hash"))
+    return parts.join(longer, "key", "left_anti").select("key", "simhash").union(majority(joined, "key"))
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of keys of different lines that are nearly the same."""
-    distinct = lines.select("key", "simhash").distinct()
+    distinct = stored(line_hashes(lines), "line-hashes")
     first = stored(distinct.groupBy("simhash").agg(F.min("key").alias("key"), F.count("*").alias("n")), "simhashes")
     same = distinct.join(first.where("n > 1").select("simhash", F.col("key").alias("b")), "simhash").where("key <> b").select(F.col("key").alias("a"), "b")
     masks = [signed(sum(((1 << size) - 1) << at for at, size in pair)) for pair in combinations(BLOCKS, 2)]
@@ -71,7 +76,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         near = near.join(first.select(F.col("simhash").alias(side), F.col("key").alias(name)), side)
     pairs = stored(near.select("a", "b").union(same), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = stored(long_lines(docs).select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "lines")
+    texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "lines")
     pairs = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
              .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
     most = f"cast(floor({EDITS} * greatest(length(left), length(right))) as int)"
@@ -89,11 +94,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("text", F.col("text").cast("string")).drop("n_lines", "n_removed")
     marked = docs.withColumns({"line_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "line_version": F.xxhash64("text")})
     read = marked.select(F.col("line_doc").alias("doc_id"), F.col("line_version").alias("version"), "text")
-    part = majority(f"slice(hashes, p + 1, {PART})")
-    lines = long_lines(read).withColumn("hashes", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
-    lines = lines.withColumn("parts", F.expr(f"if(size(hashes) <= {PART}, null, transform(sequence(0, size(hashes) - 1, {PART}), p -> {part}))"))
-    lines = stored(lines.select("doc_id", "version", "line_no", "key", F.expr(f"if(parts is null, {majority('hashes')}, {majority('parts')})").alias("simhash")), "line-hashes")
-    groups = stored(components(similar_lines(read, lines)), "line-groups").select(F.col("node").alias("key"), "component")
+    lines = stored(long_lines(read), "long-lines")
+    groups = stored(components(similar_lines(lines)), "line-groups").select(F.col("node").alias("key"), "component")
     member = lines.join(groups, "key", "left").select("doc_id", "version", "line_no", F.coalesce("component", "key").alias("component"))
     first = member.groupBy("component").agg(F.min(F.struct("doc_id", "version", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = (member.join(first, "component").where(F.struct("doc_id", "version", "line_no") != F.col("first"))

@@ -199,3 +199,21 @@ def test_empty_tables_give_empty_results(spark, empty):
                    outliers.judged(empty), mixture.mix_report(empty), toxicity.score_toxicity(empty, labels), quality.score_quality(empty, labels),
                    neighbours.nearest(vectors, vectors)):
         assert result.count() == 0
+
+
+def test_line_hashes_hold_the_majority_of_bits(spark):
+    words = [f"w{i % 977}" for i in range(400)]
+    lines = spark.createDataFrame([(1, " ".join(words)), (1, " ".join(words)), (2, "one two three four five")], "key long, line string")
+    hashes = {r.word: r.h for r in spark.createDataFrame([(w,) for w in {*words, "one", "two", "three", "four", "five"}], "word string").selectExpr("word", "xxhash64(word) h").collect()}
+    got = {r.key: r.simhash % (1 << 64) for r in repeated_lines.line_hashes(lines).collect()}
+    for key, line in ((1, words), (2, "one two three four five".split())):
+        assert got[key] == sum(1 << b for b in range(64) if 2 * sum(hashes[w] >> b & 1 for w in line) > len(line))
+
+
+def test_nearly_equal_lines_are_repeats(spark):
+    words = [f"word{i}" for i in range(300)]
+    near = [*words[:150], "changed", *words[151:]]
+    very_long = " ".join(f"{i:x}" for i in range(20_000))
+    rows = [(1, " ".join(words)), (2, " ".join(near)), (2, " ".join(near)), (3, " ".join(words[::2])), (4, very_long), (5, very_long.replace(" 1f4 ", " x "))]
+    got = [(r.doc_id, r.n_removed) for r in repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert got == [(1, 0), (2, 1), (2, 1), (3, 0), (4, 0), (5, 1)]
