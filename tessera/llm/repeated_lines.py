@@ -6,8 +6,10 @@ hashes differ in at most three bits agree on two of five blocks of bits, so line
 on pairs of blocks; candidates are then verified by their edit distance.  Linked lines form
 groups, of which the first occurrence stays.
 
-Everything is made of column expressions.  Each different line is hashed once: its words
-become rows, whose bits are counted four at a time in the quarters of sixteen long integers.
+Everything is made of column expressions.  The words of lines become rows, whose bits are
+counted four at a time in the quarters of sixteen long integers.  Equal lines are counted
+together, which leaves the majority as it is; only lines so frequent that their counters
+overflow are made distinct and counted again.
 """
 
 from __future__ import annotations
@@ -26,8 +28,7 @@ LEAST_WORDS = 5
 DIFFER, BLOCKS = 3, ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: The share of a line's characters that edits may change.
 EDITS = 0.1
-#: A quarter of a long integer counts this many words, twice over should two lines have one
-#: key; longer lines are hashed in parts.
+#: Longer lines are hashed in parts of this many words.  Counters hold twice as many.
 PART = 16_383
 
 
@@ -36,11 +37,12 @@ def signed(x: int) -> int:
 
 
 def majority(hashes: DataFrame, *by: str) -> DataFrame:
-    """``by`` and ``simhash``, the bits set in more than half of each group's ``hash``."""
+    """``by`` and ``simhash``, the bits set in more than half of each group's ``hash``;
+    null for groups of more than twice ``PART`` rows."""
     ones = 0x0001000100010001
-    counts = (F.sum(F.expr(f"shiftrightunsigned(hash, {i}) & {ones}L")).alias(f"c{i}") for i in range(16))
+    counts = (F.try_sum(F.expr(f"shiftrightunsigned(hash, {i}) & {ones}L")).alias(f"c{i}") for i in range(16))
     bits = (f"shiftleft(shiftrightunsigned((c{i} + {ones}L * ({PART} - n div 2)) & {ones * (PART + 1)}L, 14), {i})" for i in range(16))
-    return hashes.groupBy(*by).agg(F.count("*").alias("n"), *counts).select(*by, F.expr(" | ".join(bits)).alias("simhash"))
+    return hashes.groupBy(*by).agg(F.count("*").alias("n"), *counts).select(*by, F.expr(f"if(n <= {2 * PART}, {' | '.join(bits)}, null)").alias("simhash"))
 
 
 def long_lines(docs: DataFrame) -> DataFrame:
@@ -51,12 +53,18 @@ def long_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_WORDS - 1).withColumn("key", F.xxhash64("line"))
 
 
+def part_hashes(lines: DataFrame) -> DataFrame:
+    words = lines.select("key", F.posexplode(F.split("line", " ")).alias("at", "word"))
+    return majority(words.select("key", F.expr(f"at div {PART}").alias("part"), F.xxhash64("word").alias("hash")), "key", "part")
+
+
 def line_hashes(lines: DataFrame) -> DataFrame:
     """``key, simhash`` of each different line."""
-    words = lines.select("key", "line").distinct().select("key", F.posexplode(F.split("line", " ")).alias("at", "word"))
-    words = words.select("key", F.expr(f"at div {PART}").alias("part"), F.xxhash64("word").alias("hash"))
-    parts = stored(majority(words, "key", "part"), "line-parts")
-    longer = parts.where("part > 0").select("key").distinct()
+    parts = stored(part_hashes(lines), "line-parts")
+    frequent = stored(parts.where("simhash is null").select("key").distinct(), "frequent-lines")
+    again = stored(part_hashes(lines.join(frequent, "key", "left_semi").select("key", "line").distinct()), "line-parts")
+    parts = parts.join(frequent, "key", "left_anti").union(again)
+    longer = stored(parts.where("part > 0").select("key").distinct(), "long-lines")
     joined = parts.join(longer, "key").select("key", F.col("simhash").alias("hash"))
     return parts.join(longer, "key", "left_anti").select("key", "simhash").union(majority(joined, "key"))
 
@@ -75,7 +83,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     for side, name in (("x", "a"), ("y", "b")):
         near = near.join(first.select(F.col("simhash").alias(side), F.col("key").alias(name)), side)
     pairs = stored(near.select("a", "b").union(same), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
     texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "lines")
     pairs = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
              .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
@@ -100,6 +108,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     first = member.groupBy("component").agg(F.min(F.struct("doc_id", "version", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = (member.join(first, "component").where(F.struct("doc_id", "version", "line_no") != F.col("first"))
                .groupBy(F.col("doc_id").alias("line_doc"), F.col("version").alias("line_version")).agg(F.collect_set("line_no").alias("gone")))
+    repeats = stored(repeats, "repeated-lines")
     kept = F.expr("filter(split(text, '\\n', -1), (x, i) -> not array_contains(gone, i))")
     return (marked.join(repeats, ["line_doc", "line_version"], "left")
             .withColumns({"n_lines": F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long"),

@@ -203,7 +203,7 @@ def test_empty_tables_give_empty_results(spark, empty):
 
 def test_line_hashes_hold_the_majority_of_bits(spark):
     words = [f"w{i % 977}" for i in range(400)]
-    lines = spark.createDataFrame([(1, " ".join(words)), (1, " ".join(words)), (2, "one two three four five")], "key long, line string")
+    lines = spark.createDataFrame([(1, " ".join(words)), (1, " ".join(words)), *[(2, "one two three four five")] * 20_000], "key long, line string")
     hashes = {r.word: r.h for r in spark.createDataFrame([(w,) for w in {*words, "one", "two", "three", "four", "five"}], "word string").selectExpr("word", "xxhash64(word) h").collect()}
     got = {r.key: r.simhash % (1 << 64) for r in repeated_lines.line_hashes(lines).collect()}
     for key, line in ((1, words), (2, "one two three four five".split())):
