@@ -16,12 +16,13 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, he
 
     Beyond ``most`` labelled rows, those first in a hashed order are taken: a model needs
     no more, while labels may grow with the corpus.  Rows without an id or a label of 0 or
-    1 are left out; of repeated labels for a document the largest counts.
+    1 are left out; of repeated labels for a document the largest counts.  The chosen ids
+    are at most ``most``, so they are sent to every task and texts stay where they are.
     """
     chosen = (labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
               .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & (remainder("doc_id", folds) != held_out))
               .groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id").select("text", "label")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def scored(docs: DataFrame, score, folds: int, held_out: int, threshold: float) -> DataFrame:

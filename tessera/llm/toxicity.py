@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.labelled import scored, training_rows
 from tessera.llm.quality import Network
+from tessera.llm.store import stored
 from tessera.llm.words import BYTE_BASE, Scanner, Words, blocks, sorted_groups
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -165,7 +166,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
     odds of ``odds``.  Null and empty texts are scored as texts without a clause.  Without
     labelled rows every score is 0.
     """
-    rows = training_rows(docs, labels, "toxic", folds, held_out, most)
+    rows = stored(training_rows(docs, labels, "toxic", folds, held_out, most), "labelled-texts")
     insults, weights = learned_insults(rows, least, odds)
 
     def features(batches):
