@@ -3,8 +3,10 @@
 Lines are compared in a normal form: lower case, with runs of anything but letters and
 digits as one space.  Each different line gets a 64-bit SimHash of its words.  Lines whose
 hashes differ in at most three bits agree on two of five blocks of bits, so lines are joined
-on pairs of blocks; candidates are then verified by their edit distance.  Linked lines form
-groups, of which the first occurrence stays.
+on pairs of blocks.  That finds long lines with small edits; in shorter ones a single word
+moves more bits.  Lines are therefore also joined on runs of their own words, of which
+edits in any two words leave one whole.  Candidates are then verified by their edit distance.
+Linked lines form groups, of which the first occurrence stays.
 
 Everything is made of column expressions.  The words of lines become rows, whose bits are
 counted four at a time in the quarters of sixteen long integers.  Equal lines are counted
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import components
@@ -28,6 +30,8 @@ LEAST_WORDS = 5
 DIFFER, BLOCKS = 3, ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: The share of a line's characters that edits may change.
 EDITS = 0.1
+#: Lines of up to so many words are also joined on what is left without any one or two words.
+FEW_WORDS = 10
 #: Longer lines are hashed in parts of this many words.  Counters hold twice as many.
 PART = 16_383
 
@@ -69,8 +73,37 @@ def line_hashes(lines: DataFrame) -> DataFrame:
     return parts.join(longer, "key", "left_anti").select("key", "simhash").union(majority(joined, "key"))
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of keys of different lines that are nearly the same."""
+def word_runs(lines: DataFrame) -> DataFrame:
+    """``key, run`` of each different line: hashes of which two lines share one if edits in
+    at most two words, added and missing words included, make one from the other.
+
+    Those are the first, middle and last third of the words, for the lengths that the other
+    line can have, with the middle one also a word earlier and later.  Thirds of fewer than
+    three words are too common; short lines have all their words but up to two instead.
+    """
+    few = """concat(array(xxhash64(words)), flatten(transform(sequence(0, n - 1), a -> transform(sequence(a, n - 1),
+        b -> xxhash64(filter(words, (w, i) -> i <> a and i <> b))))))"""
+    thirds = ", ".join(f"xxhash64(slice(words, {start}, {size}))" for size in ("n div 3", "(n - 2) div 3")
+                       for start in ("1", f"-({size})", size, f"{size} + 1", f"{size} + 2"))
+    least = FEW_WORDS - 1
+    runs = lines.select("key", F.split("line", " ").alias("words")).withColumn("n", F.size("words")).select("key", F.expr(f"""array_distinct(case
+        when n < {least} then {few} when n <= {FEW_WORDS} then concat({few}, array({thirds})) else array({thirds}) end)""").alias("runs"))
+    return runs.dropDuplicates(["key"]).select("key", F.explode("runs").alias("run"))
+
+
+def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose lines are within the edit distance."""
+    pairs = stored(pairs, "line-pairs")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
+    texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "lines")
+    pairs = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
+             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
+    most = f"cast(floor({EDITS} * greatest(length(left), length(right))) as int)"
+    return stored(pairs.where(F.expr(f"abs(length(left) - length(right)) <= {most} and levenshtein(left, right, {most}) >= 0")).select("a", "b"), "line-links")
+
+
+def similar_hashes(lines: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of keys of different lines whose SimHashes are nearly the same."""
     distinct = stored(line_hashes(lines), "line-hashes")
     first = stored(distinct.groupBy("simhash").agg(F.min("key").alias("key"), F.count("*").alias("n")), "simhashes")
     same = distinct.join(first.where("n > 1").select("simhash", F.col("key").alias("b")), "simhash").where("key <> b").select(F.col("key").alias("a"), "b")
@@ -82,13 +115,25 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         F.col("one.simhash").alias("x"), F.col("two.simhash").alias("y")).distinct()
     for side, name in (("x", "a"), ("y", "b")):
         near = near.join(first.select(F.col("simhash").alias(side), F.col("key").alias(name)), side)
-    pairs = stored(near.select("a", "b").union(same), "line-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
-    texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "lines")
-    pairs = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
-             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
-    most = f"cast(floor({EDITS} * greatest(length(left), length(right))) as int)"
-    return pairs.where(F.expr(f"abs(length(left) - length(right)) <= {most} and levenshtein(left, right, {most}) >= 0")).select("a", "b")
+    return near.select("a", "b").union(same)
+
+
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of keys that link different lines which are nearly the same.
+
+    Lines that share a run are first compared with the smallest of them.  Those linked to
+    one line are then in one group already, and only the others are compared in pairs.
+    """
+    run = Window.partitionBy("run")
+    shared = stored(word_runs(lines).withColumns({"first": F.min("key").over(run), "last": F.max("key").over(run)}).where("first < last").drop("last"), "word-runs")
+    links = verified(similar_hashes(lines).union(shared.where("first < key").select(F.col("key").alias("a"), F.col("first").alias("b"))).distinct(), lines)
+    ends = links.union(links.select("b", "a"))
+    linked = ends.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("to")).select("key", F.least("key", "to").alias("to"))
+    members = stored(shared.join(linked, "key", "left").select("run", "key", "first", F.coalesce("to", "key").alias("to")), "word-runs")
+    one, two = members.where("first < key").alias("one"), members.where("first < key").alias("two")
+    rest = one.join(two, F.expr("one.run = two.run and one.key < two.key and one.to <> two.to")).select(
+        F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct()
+    return links.union(verified(rest, lines))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

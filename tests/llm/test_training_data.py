@@ -217,3 +217,41 @@ def test_nearly_equal_lines_are_repeats(spark):
     rows = [(1, " ".join(words)), (2, " ".join(near)), (2, " ".join(near)), (3, " ".join(words[::2])), (4, very_long), (5, very_long.replace(" 1f4 ", " x "))]
     got = [(r.doc_id, r.n_removed) for r in repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
     assert got == [(1, 0), (2, 1), (2, 1), (3, 0), (4, 0), (5, 1)]
+
+
+def test_short_lines_with_edited_words_are_repeats(spark):
+    random, rows = np.random.default_rng(5), []
+    for n in [*range(8, 31)] * 3:
+        for edit in range(3):
+            words = ["".join(random.choice(list("abcdefghijklmnop"), 9)) for _ in range(n)]
+            one, two = sorted(random.choice(n, 2, replace=False))
+            near = [[*words[:one], words[one][1:], *words[one + 1:two], words[two] + "z", *words[two + 1:]],
+                    [*words[:one], "added", *words[one:]], [*words[:one], words[one][:5], *words[one + 1:]]][edit]
+            rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(near))]
+    got = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 1").collect()
+    assert {r.doc_id for r in got} == set(range(1, len(rows), 2))
+
+
+def test_word_runs_outlast_edits_in_any_two_words(spark):
+    rows = []
+    for n in range(5, 16):
+        words = [f"w{i}" for i in range(n)]
+        for a in range(n):
+            for b in range(a + 1, n):
+                for one in (["x"], ["x", words[a]], []):
+                    for two in (["y"], ["y", words[b]], []):
+                        near = [*words[:a], *one, *words[a + 1:b], *two, *words[b + 1:]]
+                        if len(near) >= 5:
+                            rows.append((len(rows), " ".join(words), " ".join(near)))
+    lines = spark.createDataFrame(rows, "key long, line string, near string")
+    runs = repeated_lines.word_runs(lines)
+    others = repeated_lines.word_runs(lines.select("key", F.col("near").alias("line")))
+    assert runs.join(others, ["key", "run"]).select("key").distinct().count() == len(rows)
+
+
+def test_lines_unlike_the_first_with_their_words_are_compared(spark):
+    start = " ".join(f"start{i}" for i in range(6))
+    ends = [" ".join(f"{c}{i}{c}" for i in range(12)) for c in "abcdefgh"]
+    rows = [(2 * i + k, f"{start} {end}{' more' * k}") for i, end in enumerate(ends) for k in (0, 1)]
+    got = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(len(ends))}
