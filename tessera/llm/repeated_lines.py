@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tessera.llm.graph import components
 from tessera.llm.store import stored
 
-#: Lines of fewer words are too common by chance and stay.
+#: Lines of fewer words are repeats only if they are equal in normal form.
 LEAST_WORDS = 5
 #: Bits in which SimHashes of linked lines may differ, and the blocks they are joined on.
 DIFFER, BLOCKS = 3, ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
@@ -49,12 +49,17 @@ def majority(hashes: DataFrame, *by: str) -> DataFrame:
     return hashes.groupBy(*by).agg(F.count("*").alias("n"), *counts).select(*by, F.expr(f"if(n <= {2 * PART}, {' | '.join(bits)}, null)").alias("simhash"))
 
 
-def long_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, line_no, line, key`` of all lines that are compared, in normal form."""
+def normal_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, line_no, line, key`` of all lines that have a letter or digit, in normal form."""
     text = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
     lines = docs.select("doc_id", "version", F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line"))
     lines = lines.withColumn("line", F.trim("line"))
-    return lines.where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_WORDS - 1).withColumn("key", F.xxhash64("line"))
+    return lines.where("line <> ''").withColumn("key", F.xxhash64("line"))
+
+
+def long_lines(lines: DataFrame) -> DataFrame:
+    """Those of ``lines`` with enough words to be compared by their edits."""
+    return lines.where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_WORDS - 1)
 
 
 def part_hashes(lines: DataFrame) -> DataFrame:
@@ -142,13 +147,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Of lines that are equal or nearly so in normal form, the one in the smallest ``doc_id``
     (null last) and earliest in its text stays.  Lines of fewer than ``LEAST_WORDS`` words
-    always stay.  Null texts stay null and have no lines; repeated rows lose the same lines.
+    go only if they are equal, and lines without letters and digits always stay.  Null
+    texts stay null and have no lines; repeated rows lose the same lines.
     """
     docs = docs.withColumn("text", F.col("text").cast("string")).drop("n_lines", "n_removed")
     marked = docs.withColumns({"line_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "line_version": F.xxhash64("text")})
     read = marked.select(F.col("line_doc").alias("doc_id"), F.col("line_version").alias("version"), "text")
-    lines = stored(long_lines(read), "long-lines")
-    groups = stored(components(similar_lines(lines)), "line-groups").select(F.col("node").alias("key"), "component")
+    lines = stored(normal_lines(read), "normal-lines")
+    groups = stored(components(similar_lines(long_lines(lines))), "line-groups").select(F.col("node").alias("key"), "component")
     member = lines.join(groups, "key", "left").select("doc_id", "version", "line_no", F.coalesce("component", "key").alias("component"))
     first = member.groupBy("component").agg(F.min(F.struct("doc_id", "version", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = (member.join(first, "component").where(F.struct("doc_id", "version", "line_no") != F.col("first"))

@@ -255,3 +255,9 @@ def test_lines_unlike_the_first_with_their_words_are_compared(spark):
     rows = [(2 * i + k, f"{start} {end}{' more' * k}") for i, end in enumerate(ends) for k in (0, 1)]
     got = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(len(ends))}
+
+
+def test_equal_short_lines_are_repeats_and_edited_ones_are_not(spark):
+    rows = [(1, "Read more\n\n---\n今天天气很好我们去公园"), (2, "read MORE!\n\n---\nread mores"), (3, "今天天气很好我们去公园。\nlast")]
+    got = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\n---\nread mores", 3: "last"}
