@@ -19,8 +19,15 @@ WINDOW = 5
 #: The least standard deviation of each transformed statistic: word length, and the shares
 #: of symbols, repeated lines and repeated words.
 FEATURES = {"length": 0.5, "symbols": 0.05, "lines": 0.05, "repeats": 0.05}
-#: Rows of a group from which an estimate is made; its bulk; squared distance of outliers.
-LEAST_ROWS, BULK, FAR = 50, 0.75, 100.0
+#: Rows of a group from which an estimate is made, and the share of them that is its bulk.
+LEAST_ROWS, BULK = 50, 0.75
+#: The squared distance that one in a thousand normal rows exceeds: the chi-square quantile
+#: for four statistics.
+FAR = 18.467
+#: What the covariance of the bulk is multiplied by to be that of all rows, if they are
+#: normal: BULK over the chance that chi-square with six degrees of freedom stays below the
+#: BULK quantile of that with four.
+WHOLE = 1.486
 STEPS = 3
 GROUP = ("lang", "source")
 
@@ -64,7 +71,7 @@ def estimates(rows: DataFrame) -> DataFrame:
     table = rows.groupBy(*GROUP).agg(*(F.avg(n).alias(f"m_{n}") for n in names),
                                      *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in pairs))
     for i, j in pairs:
-        rest = F.col(f"c{i}{j}") + (FEATURES[names[i]] ** 2 if i == j else 0.0)
+        rest = WHOLE * F.col(f"c{i}{j}") + (FEATURES[names[i]] ** 2 if i == j else 0.0)
         for k in range(j):
             rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         table = table.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))

@@ -261,3 +261,17 @@ def test_equal_short_lines_are_repeats_and_edited_ones_are_not(spark):
     rows = [(1, "Read more\n\n---\n今天天气很好我们去公园"), (2, "read MORE!\n\n---\nread mores"), (3, "今天天气很好我们去公园。\nlast")]
     got = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: rows[0][1], 2: "\n---\nread mores", 3: "last"}
+
+
+def texts_with_an_outlier(n, lang, source, first_id):
+    """Invented texts of one kind, of which the last has many symbols."""
+    random = np.random.default_rng(n)
+    texts = [" ".join("".join(random.choice(list("abcdefgh"), 5)) for _ in range(60)) for _ in range(n)]
+    texts[-1] = texts[-1].replace(" ", " #", 40)
+    return [(first_id + i, text, lang, source) for i, text in enumerate(texts)]
+
+
+def test_texts_beyond_the_chi_square_cut_are_rejected(spark):
+    rows = texts_with_an_outlier(80, "en", "a", 0)
+    got = outliers.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r.doc_id for r in got.where("not kept").collect()] == [79]
