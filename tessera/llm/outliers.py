@@ -3,7 +3,8 @@
 For each language and source, the minimum-covariance-determinant estimate describes the
 bulk of its texts: starting from medians, the rows nearest to the present centre give the
 next centre and covariance, a few times over.  Texts whose transformed statistics lie far
-from it by Mahalanobis distance are rejected.  Everything is made of column expressions;
+from it by Mahalanobis distance are rejected.  Small groups are judged by the estimate of
+their language, or of all texts if that is small too.  Everything is made of column expressions;
 covariances are inverted by an unrolled Cholesky factorization.
 """
 
@@ -19,7 +20,7 @@ WINDOW = 5
 #: The least standard deviation of each transformed statistic: word length, and the shares
 #: of symbols, repeated lines and repeated words.
 FEATURES = {"length": 0.5, "symbols": 0.05, "lines": 0.05, "repeats": 0.05}
-#: Rows of a group from which an estimate is made, and the share of them that is its bulk.
+#: Rows that a group has at least to be judged by its own estimate, and the share of them that is its bulk.
 LEAST_ROWS, BULK = 50, 0.75
 #: The squared distance that one in a thousand normal rows exceeds: the chi-square quantile
 #: for four statistics.
@@ -29,7 +30,8 @@ FAR = 18.467
 #: BULK quantile of that with four.
 WHOLE = 1.486
 STEPS = 3
-GROUP = ("lang", "source")
+#: The groups a text belongs to: its language and source, its language, and all texts.
+GROUPS = "array(array(lang, source), array(lang), cast(array() as array<string>))"
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def estimates(rows: DataFrame) -> DataFrame:
     """Centre and Cholesky factor of the covariance of each group's chosen rows."""
     names = list(FEATURES)
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    table = rows.groupBy(*GROUP).agg(*(F.avg(n).alias(f"m_{n}") for n in names),
+    table = rows.groupBy("group").agg(*(F.avg(n).alias(f"m_{n}") for n in names),
                                      *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in pairs))
     for i, j in pairs:
         rest = WHOLE * F.col(f"c{i}{j}") + (FEATURES[names[i]] ** 2 if i == j else 0.0)
@@ -78,16 +80,17 @@ def estimates(rows: DataFrame) -> DataFrame:
     return table.drop(*(f"c{i}{j}" for i, j in pairs))
 
 
-def with_group(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on language and source, where null is a value like others."""
-    table = table.withColumnsRenamed({g: f"{g}_of" for g in GROUP})
-    same = [F.col(g).eqNullSafe(F.col(f"{g}_of")) for g in GROUP]
-    return rows.join(table, same[0] & same[1], how).drop(*(f"{g}_of" for g in GROUP))
+def judging_groups(sizes: DataFrame) -> DataFrame:
+    """``own`` and ``group``: for each language and source, the smallest of its groups that
+    has enough rows, or else that of all texts."""
+    own = sizes.where("size(group) = 2").select(F.col("group").alias("own"), F.explode(F.expr("array(group, slice(group, 1, 1), slice(group, 1, 0))")).alias("group"))
+    large = sizes.where((F.col("n_rows") >= LEAST_ROWS) | (F.size("group") == 0)).select("group")
+    return own.join(large, "group").groupBy("own").agg(F.max_by("group", F.size("group")).alias("group"))
 
 
 def distances(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
     """``rows`` with ``distance``, the squared Mahalanobis distance from its group."""
-    rows = with_group(rows, table, how)
+    rows = rows.join(table, "group", how)
     for i, name in enumerate(FEATURES):
         rest = F.col(name) - F.col(f"m_{name}")
         for k in range(i):
@@ -102,23 +105,26 @@ def judged(docs: DataFrame) -> DataFrame:
 
     The base rules fail texts of fewer than 10 words or with more than a fifth of their
     words in repeated windows.  Texts that pass them are rejected if they are outliers of
-    their language and source; groups of fewer than ``LEAST_ROWS`` such texts have no
-    estimate and reject none.  A null text has no words; null is a language or source like
+    their language and source, or of a larger group if those have fewer than ``LEAST_ROWS``
+    such texts.  A null text has no words; null is a language or source like
     others.
     """
-    keep = [c for c in docs.columns if c not in FEATURES and c not in ("distance", "n_rows")]
-    rows = text_statistics(docs.select(*keep).withColumns({g: F.col(g).cast("string") for g in GROUP} | {"text": F.col("text").cast("string")}))
+    keep = [c for c in docs.columns if c not in FEATURES and c not in ("distance", "group", "own")]
+    rows = text_statistics(docs.select(*keep).withColumns({g: F.col(g).cast("string") for g in ("lang", "source")} | {"text": F.col("text").cast("string")}))
     rows = rows.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).withColumns(transformed())
     rows = stored(rows, "text-statistics")
-    passed = rows.where("not base_failed").select(*GROUP, *FEATURES)
-    middle = passed.groupBy(*GROUP).agg(*(F.percentile_approx(n, 0.5).alias(f"m_{n}") for n in FEATURES), F.count("*").alias("n_rows"))
-    sizes = stored(middle, "medians")
-    near = with_group(passed, sizes.where(F.col("n_rows") >= LEAST_ROWS)).withColumn(
-        "distance", sum(((F.col(n) - F.col(f"m_{n}")) / least) ** 2 for n, least in FEATURES.items())).select(*GROUP, *FEATURES, "distance")
+    members = rows.where("not base_failed").select(F.explode(F.expr(GROUPS)).alias("group"), *FEATURES)
+    middle = members.groupBy("group").agg(*(F.percentile_approx(n, 0.5).alias(f"m_{n}") for n in FEATURES), F.count("*").alias("n_rows"))
+    medians = stored(middle, "medians")
+    judges = stored(judging_groups(medians), "judging-groups")
+    passed = members.join(judges.select("group").distinct(), "group", "left_semi")
+    near = passed.join(medians, "group").withColumn(
+        "distance", sum(((F.col(n) - F.col(f"m_{n}")) / least) ** 2 for n, least in FEATURES.items())).select("group", *FEATURES, "distance")
     for _ in range(STEPS):
-        bulk = near.groupBy(*GROUP).agg(F.percentile_approx("distance", BULK).alias("limit"))
-        table = stored(estimates(with_group(near, bulk).where("distance <= limit")), "estimates")
-        near = distances(passed, table).select(*GROUP, *FEATURES, "distance")
+        bulk = near.groupBy("group").agg(F.percentile_approx("distance", BULK).alias("limit"))
+        table = stored(estimates(near.join(bulk, "group").where("distance <= limit")), "estimates")
+        near = distances(passed, table).select("group", *FEATURES, "distance")
     far = F.coalesce(F.col("distance") > FAR, F.lit(False))
+    rows = rows.withColumn("own", F.array("lang", "source")).join(judges, "own", "left")
     return distances(rows, table, "left").withColumn("kept", ~F.col("base_failed") & ~far).select(
         *(c for c in keep if c != "text"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -275,3 +275,11 @@ def test_texts_beyond_the_chi_square_cut_are_rejected(spark):
     rows = texts_with_an_outlier(80, "en", "a", 0)
     got = outliers.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     assert [r.doc_id for r in got.where("not kept").collect()] == [79]
+
+
+def test_texts_of_small_groups_are_judged_by_larger_ones(spark):
+    """A null source of a large language, and a language that is small as a whole."""
+    rows = texts_with_an_outlier(80, "en", "a", 0) + texts_with_an_outlier(6, "en", None, 100) + texts_with_an_outlier(7, None, "b", 200)
+    schema = "doc_id long, text string, lang string, source string"
+    assert {r.doc_id for r in outliers.judged(spark.createDataFrame(rows, schema)).where("not kept").collect()} == {79, 105, 206}
+    assert [r.doc_id for r in outliers.judged(spark.createDataFrame(rows[-7:], schema)).where("not kept").collect()] == [206]
