@@ -1,7 +1,7 @@
 """The operators applied to whole tables of a folder, one function for each.
 
-Each takes the session and the folder that holds ``documents.parquet``, ``labels.parquet``
-and ``embeddings.parquet``, and returns its result for every row.
+Each takes the session and the folder that holds ``documents.parquet``, ``labels.parquet``,
+``benchmark.parquet`` and ``embeddings.parquet``, and returns its result for every row.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.benchmark_leaks import benchmark_leaks
+from tessera.llm.centroids import clustered
 from tessera.llm.mixture import mix_report
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.neighbours import nearest
@@ -19,8 +21,10 @@ from tessera.llm.piece_codec import decode_pieces, encode_pieces
 from tessera.llm.quality import score_quality
 from tessera.llm.repeated_lines import without_repeated_lines
 from tessera.llm.repeated_passages import without_repeats
+from tessera.llm.store import stored
 from tessera.llm.token_files import read_tokens, write_tokens
 from tessera.llm.toxicity import score_toxicity
+from tessera.llm.vector_codes import compressed
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
@@ -86,3 +90,26 @@ def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
     """How many words each document loses to earlier documents, and a hash of the rest."""
     return without_repeats(read_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's cluster among eight, its distance to the centroid and their sums."""
+    return clustered(read_table(spark, root, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's code, a byte for each quarter, what the code loses, and the loss over
+    all vectors of the same label."""
+    coded = stored(compressed(read_table(spark, root, "embeddings")), "codes")
+    # Written first, so that Spark knows how small it is and leaves the vectors in place.
+    by_label = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    code = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", code.alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def leaked_questions(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document come from test questions, and from which."""
+    found = benchmark_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end_word - s.word)
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
