@@ -210,18 +210,20 @@ def insert_new_reviews(lines: DataFrame, table: str) -> DataFrame:
     return lines.sparkSession.read.parquet(table)
 
 
-def parse_orders(lines: DataFrame) -> DataFrame:
-    """Order lines (files ``orders-*.json``) with their fields lifted to columns.
+def order_fields(line) -> list[Column]:
+    """The fields of an order's JSON line as columns.
 
     A field whose JSON type does not fit is NULL and the rest of the row is kept; a line
     that is not a JSON object has every parsed column NULL and ``corrupt`` set to it."""
-    src = files_named(lines, "orders-*.json")
-    j, corrupt = json_fields("line", ORDER_SCHEMA)
-    return src.select(
-        "file_name", "line_no", j["order_id"].alias("order_id"),
-        j["customer"]["id"].alias("customer_id"), j["customer"]["country"].alias("country"),
-        j["items"].alias("items"), j["total"].alias("total"), j["currency"].alias("currency"),
-        j["placed_at"].alias("placed_at"), corrupt.alias("corrupt"))
+    j, corrupt = json_fields(line, ORDER_SCHEMA)
+    return [j["order_id"].alias("order_id"), j["customer"]["id"].alias("customer_id"), j["customer"]["country"].alias("country"),
+            j["items"].alias("items"), j["total"].alias("total"), j["currency"].alias("currency"),
+            j["placed_at"].alias("placed_at"), corrupt.alias("corrupt")]
+
+
+def parse_orders(lines: DataFrame) -> DataFrame:
+    """Order lines (files ``orders-*.json``) with their fields lifted to columns."""
+    return files_named(lines, "orders-*.json").select("file_name", "line_no", *order_fields("line"))
 
 
 def unwind_items(orders: DataFrame) -> DataFrame:
@@ -258,7 +260,7 @@ a AS (SELECT file_name, line_no, line, json_extract(line, '$.items') AS items FR
 u AS (SELECT file_name, line_no, line, UNNEST(RANGE(json_array_length(items)::BIGINT)) AS i, items
       FROM a WHERE json_type(items) = 'ARRAY')
 SELECT file_name, line_no, i::INTEGER AS item_index, {_json_int("json_extract(line, '$.order_id')")} AS order_id,
-       CASE WHEN json_type(json_extract(items, '$[' || i || '].sku')) NOT IN ('NULL')
+       CASE WHEN json_type(json_extract(items, '$[' || i || '].sku')) = 'VARCHAR'
             THEN json_extract_string(items, '$[' || i || '].sku') END AS sku,
        {_json_int("json_extract(items, '$[' || i || '].qty')")} AS qty,
        {_json_dbl("json_extract(items, '$[' || i || '].unit_price')")} AS unit_price
@@ -278,7 +280,7 @@ def order_country_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 ORDER_COUNTRY_REVENUE_SQL = f"""
 WITH o AS ({ORDER_OBJECTS_SQL}),
-j AS (SELECT CASE WHEN json_type(json_extract(line, '$.customer.country')) NOT IN ('NULL')
+j AS (SELECT CASE WHEN json_type(json_extract(line, '$.customer.country')) = 'VARCHAR'
                   THEN json_extract_string(line, '$.customer.country') END AS country,
              json_extract(line, '$.items') AS items FROM o),
 i AS (SELECT country, CASE WHEN json_type(items) = 'ARRAY' THEN

@@ -2,8 +2,8 @@
 summarised per city.
 
 A reading is one distinct poll (a poll stored twice is one reading) whose body is a JSON
-object and not an error answer.  The body is parsed once into a VARIANT; the first
-``weather`` entry and the ``main`` block are read from it field by field.
+object and not an error answer.  The first ``weather`` entry and the
+``main`` block are read field by field.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.json import is_json_object
+from tessera.functions.json import STRICT, is_json_object
 from tessera.operators.documents import stamp, typed_object
 from tessera.session import fresh_dir
 from tessera.sources.sinks import insert_ignore
@@ -20,19 +20,22 @@ from tessera.sources.tables import read_table
 WEATHER_FIELDS = {"id": "bigint", "main": "string", "description": "string", "icon": "string"}
 MAIN_FIELDS = {"temp": "double", "feels_like": "double", "temp_min": "double", "temp_max": "double",
                "pressure": "bigint", "humidity": "bigint"}
+# The part of an answer that is read, each field open to any JSON type.
+ANSWER = (f"cod variant, weather array<struct<{', '.join(f'{f}: variant' for f in WEATHER_FIELDS)}>>, "
+          f"main struct<{', '.join(f'{f}: variant' for f in MAIN_FIELDS)}>")
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Distinct polls with ``ok`` (a JSON object without an error code) and the reshaped
     ``weather`` and ``main`` structs."""
     p = payloads.dropDuplicates(["payload_id"])
-    v = F.try_parse_json("body")
-    cod = F.try_variant_get(v, "$.cod", "string")
+    v = F.from_json("body", ANSWER, STRICT)
+    cod = F.try_variant_get(v["cod"], "$", "string")
     ok = is_json_object("body") & (cod.isNull() | (cod.try_cast("double") == 200))
     return p.select(
         "payload_id", "city", "polled_at", F.coalesce(ok, F.lit(False)).alias("ok"),
-        typed_object(v, "$.weather[0]", WEATHER_FIELDS).alias("weather"),
-        typed_object(v, "$.main", MAIN_FIELDS).alias("main"))
+        typed_object(F.get(v["weather"], 0), WEATHER_FIELDS).alias("weather"),
+        typed_object(v["main"], MAIN_FIELDS).alias("main"))
 
 
 def readings(payloads: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def weather_poll_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Distinct polls that give no reading, per reason: ``not_json_object`` for bodies
     that are not one JSON object, ``error <cod>`` for error answers (the code as sent)."""
     p = read_table(spark, root, "weather_payloads").dropDuplicates(["payload_id"])
-    cod = F.try_variant_get(F.try_parse_json("body"), "$.cod", "string")
+    cod = F.try_variant_get(F.from_json("body", ANSWER, STRICT)["cod"], "$", "string")
     obj = is_json_object("body")
     reason = (F.when(~obj, F.lit("not_json_object"))
               .when(cod.isNotNull() & ~F.coalesce(cod.try_cast("double") == 200, F.lit(False)),

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import log_fields, log_time
-from tessera.plans.landed import parse_orders
-from tessera.streaming.files import stream_file_lines
-from tessera.streaming.sinks import append_to_table, replace_with_totals, run_until_caught_up
+from tessera.operators.documents import flatten_json
+from tessera.plans.landed import order_fields, parse_orders
+from tessera.streaming.files import numbered_lines, stream_file_lines
+from tessera.streaming.sinks import append_batches, replace_with_totals, run_until_caught_up
 
 LOG_GLOB = "app-*.log"
 ORDER_GLOB = "orders-*.json"
+JSON_GLOB = "*.json"
 # Files per micro-batch: bounds the work and state update of one batch, also when a
 # backlog of files is waiting.
 FILES_PER_BATCH = 1000
@@ -62,7 +64,7 @@ def _run(query) -> None:
 def ingest_logs(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
     """Stream log files into ``dest/logs``: every line once, parsed or flagged."""
     lines = stream_file_lines(spark, landing, LOG_GLOB, FILES_PER_BATCH)
-    q = append_to_table(log_records(lines), f"{dest}/logs", f"{dest}/_checkpoints/logs", available_now)
+    q = append_batches(lines, {f"{dest}/logs": lambda batch: log_records(numbered_lines(batch))}, f"{dest}/_checkpoints/logs", available_now)
     if available_now:
         _run(q)
     return q
@@ -71,7 +73,17 @@ def ingest_logs(spark: SparkSession, landing: str, dest: str, available_now: boo
 def ingest_orders(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
     """Stream JSON order files into ``dest/orders``: fields lifted, broken lines kept."""
     lines = stream_file_lines(spark, landing, ORDER_GLOB, FILES_PER_BATCH)
-    q = append_to_table(parse_orders(lines), f"{dest}/orders", f"{dest}/_checkpoints/orders", available_now)
+    q = append_batches(lines, {f"{dest}/orders": lambda batch: parse_orders(numbered_lines(batch))}, f"{dest}/_checkpoints/orders", available_now)
+    if available_now:
+        _run(q)
+    return q
+
+
+def ingest_json(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
+    """Stream JSON files of unknown shape into ``dest/leaves``: a row for each field that
+    arrives, whatever its name and depth, and one for each broken line."""
+    lines = stream_file_lines(spark, landing, JSON_GLOB, FILES_PER_BATCH)
+    q = append_batches(lines, {f"{dest}/leaves": lambda batch: flatten_json(numbered_lines(batch))}, f"{dest}/_checkpoints/leaves", available_now)
     if available_now:
         _run(q)
     return q
@@ -79,7 +91,7 @@ def ingest_orders(spark: SparkSession, landing: str, dest: str, available_now: b
 
 def count_levels(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
     """Running line counts per (level, program) of parsed log lines, in ``dest/level_counts``."""
-    rec = log_records(stream_file_lines(spark, landing, LOG_GLOB, FILES_PER_BATCH)).where("parse_ok")
+    rec = stream_file_lines(spark, landing, LOG_GLOB, FILES_PER_BATCH).select(*log_fields("line")).where("parse_ok")
     agg = rec.groupBy("level", "program").agg(F.count(F.lit(1)).alias("lines"))
     q = replace_with_totals(agg, f"{dest}/level_counts", f"{dest}/_checkpoints/level_counts", available_now)
     if available_now:
@@ -92,7 +104,7 @@ def count_errors_per_hour(spark: SparkSession, landing: str, dest: str, availabl
 
     No watermark: a late line still counts in the hour it names, however late it
     arrives.  The state holds one counter per (program, hour)."""
-    rec = log_records(stream_file_lines(spark, landing, LOG_GLOB, FILES_PER_BATCH))
+    rec = stream_file_lines(spark, landing, LOG_GLOB, FILES_PER_BATCH).select(*log_fields("line"))
     agg = error_hours(rec).groupBy("program", "hour").agg(F.count(F.lit(1)).alias("errors"))
     q = replace_with_totals(agg, f"{dest}/errors_per_hour", f"{dest}/_checkpoints/errors_per_hour",
                             available_now)
@@ -103,7 +115,7 @@ def count_errors_per_hour(spark: SparkSession, landing: str, dest: str, availabl
 
 def daily_revenue(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
     """Orders and revenue per UTC day of placement, in ``dest/daily_revenue``."""
-    orders = parse_orders(stream_file_lines(spark, landing, ORDER_GLOB, FILES_PER_BATCH))
+    orders = stream_file_lines(spark, landing, ORDER_GLOB, FILES_PER_BATCH).select(*order_fields("line"))
     agg = order_revenue(orders).groupBy("day").agg(F.count(F.lit(1)).alias("orders"),
                                                    F.sum("revenue").alias("revenue"))
     q = replace_with_totals(agg, f"{dest}/daily_revenue", f"{dest}/_checkpoints/daily_revenue",

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.sources.sinks import path_exists
+
 
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
@@ -12,16 +16,35 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "10 seconds")
 
 
-def append_to_table(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                    interval: str | None = None) -> StreamingQuery:
-    """Append each row once to the Parquet table at ``table``.
+def _create(table: str, rows: DataFrame) -> None:
+    """Make an empty table with the columns of ``rows`` where there is none yet, so that it
+    can be queried before anything arrives."""
+    if not path_exists(rows.sparkSession, table):
+        rows.write.parquet(table)
+
 
-    The file sink records committed batches in the table's own log and the source offsets
-    in ``checkpoint``, so a stop and restart neither duplicates nor loses rows.
+def append_batches(stream: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]], checkpoint: str,
+                   available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Append to each Parquet table (by path) what its function makes of every micro-batch.
+
+    Each batch has a folder of its own, which a repeated run of the same batch replaces, and
+    the source offsets lie in ``checkpoint``.  So a stop and restart neither duplicates nor
+    loses rows.  ``delivered`` reads such a table.
     """
-    w = (stream.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint).option("path", table))
-    return _trigger(w, available_now, interval).start()
+    nothing = stream.sparkSession.createDataFrame([], stream.schema)
+    for table, shape in tables.items():
+        _create(f"{table}/batch=-1", shape(nothing))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for table, shape in tables.items():
+            shape(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return _trigger(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now, interval).start()
+
+
+def delivered(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that ``append_batches`` has written so far."""
+    return spark.read.parquet(table).drop("batch")
 
 
 def replace_with_totals(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
@@ -35,6 +58,7 @@ def replace_with_totals(stream: DataFrame, table: str, checkpoint: str, availabl
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
+    _create(table, stream.sparkSession.createDataFrame([], stream.schema))
     w = (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(write))
     return _trigger(w, available_now, interval).start()

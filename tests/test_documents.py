@@ -56,9 +56,9 @@ def test_half_even_rounding_is_exact(spark):
 def test_json_objects_stand_alone(spark):
     from tessera.functions.json import is_json_object
 
-    texts = ['{"a": 1}', ' {"a": "]"} ', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1} xyz', "[1]", "3", None]
+    texts = ['{"a": 1}', ' {"a": "]"} ', '{"a": 1, "a": {"b": 1, "b": 2}}', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1} xyz', '{}}', '{}]', "{'a': 1}", '{"a": 01}', "[1]", "3", None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    assert [r.ok for r in df.orderBy("i").select(is_json_object("t").alias("ok")).collect()] == [True, True] + [False] * 6
+    assert [r.ok for r in df.orderBy("i").select(is_json_object("t").alias("ok")).collect()] == [True] * 3 + [False] * 10
 
 
 def test_time_of_day_is_kept_where_clocks_change(spark):
@@ -69,3 +69,11 @@ def test_time_of_day_is_kept_where_clocks_change(spark):
         assert stamp(df, at="at").first().time == "02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_text_fields_take_only_strings_and_the_last_of_repeated_names(spark):
+    # Lines made up for this test.
+    lines = ['{"s": 7, "t": [{"s": "x"}, {"s": true}], "n": 1}', '{"s": "a", "s": "b", "n": "1"}', '{"s": {"a": 1, "a": 2}, "n": 2}', '{"s": null}']
+    parsed, _ = json_fields("j", "s string, t array<struct<s: string>>, n bigint")
+    rows = spark.createDataFrame([(x,) for x in lines], "j string").select(parsed.alias("p")).collect()
+    assert [(r.p.s, r.p.t and [x.s for x in r.p.t], r.p.n) for r in rows] == [(None, ["x", None], 1), ("b", None, None), (None, None, 2), (None, None, None)]

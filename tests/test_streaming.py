@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.streaming import jobs
 from tessera.streaming.files import read_file_lines
+from tessera.streaming.sinks import delivered
 
 # Log lines made up for this test, with odd ones: empty, no delimiters, time cut short, delimiters
 # inside the message, a late time.
@@ -47,13 +48,13 @@ def test_log_stream_restart_and_batch_equality(spark, tmp_path):
     _write(landing, "notes.txt", ["ignored"])
     jobs.ingest_logs(spark, landing, dest)
     jobs.count_levels(spark, landing, dest)
-    first = spark.read.parquet(f"{dest}/logs").count()
+    first = delivered(spark, f"{dest}/logs").count()
     assert first == len(LOG_A)
     _write(landing, "app-2.log", LOG_B)
     jobs.ingest_logs(spark, landing, dest)
     jobs.ingest_logs(spark, landing, dest)
     jobs.count_levels(spark, landing, dest)
-    out = spark.read.parquet(f"{dest}/logs")
+    out = delivered(spark, f"{dest}/logs")
     batch = jobs.log_records(read_file_lines(spark, landing, jobs.LOG_GLOB))
     assert sorted(out.collect()) == sorted(batch.collect())
     assert out.count() == len(LOG_A) + len(LOG_B)
@@ -83,7 +84,7 @@ def test_order_stream_keeps_broken_lines(spark, tmp_path):
     _write(landing, "orders-1.json", ORDERS)
     jobs.ingest_orders(spark, landing, dest)
     jobs.daily_revenue(spark, landing, dest)
-    rows = {r.line_no: r for r in spark.read.parquet(f"{dest}/orders").collect()}
+    rows = {r.line_no: r for r in delivered(spark, f"{dest}/orders").collect()}
     assert len(rows) == len(ORDERS)
     assert rows[2].items[0].qty is None and rows[2].items[1].qty == 1 and rows[2].total is None
     assert rows[3].corrupt == ORDERS[2] and rows[3].order_id is None
@@ -120,8 +121,56 @@ def test_order_stream_restart_adds_each_line_once(spark, tmp_path):
     jobs.ingest_orders(spark, landing, dest)
     jobs.ingest_orders(spark, landing, dest)
     jobs.daily_revenue(spark, landing, dest)
-    rows = spark.read.parquet(f"{dest}/orders")
+    rows = delivered(spark, f"{dest}/orders")
     assert rows.count() == len(ORDERS)
     assert rows.select("file_name", "line_no").distinct().count() == len(ORDERS)
     rev = {str(r.day): (r.orders, r.revenue) for r in spark.read.parquet(f"{dest}/daily_revenue").collect()}
     assert rev == {"2026-03-07": (2, 7.0), "2026-03-08": (1, 0.0)}
+
+
+def test_lines_are_numbered_over_the_ranges_of_a_file(spark, tmp_path):
+    landing, dest = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(landing)
+    # Lines made up for this test: of uneven length, some empty, some ended by CRLF.
+    lines = {f"app-{f}.log": [f"{f} {i} " + "é" * (i % 97) + "\r" * (i % 5 == 0) if i % 7 else "" for i in range(3000)] for f in "ab"}
+    for name, rows in lines.items():
+        _write(landing, name, rows)
+    _write(landing, "app-empty.log", [])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = read_file_lines(spark, landing, jobs.LOG_GLOB)
+        assert found.rdd.getNumPartitions() > 10
+        expected = sorted((name, i + 1, row.removesuffix("\r")) for name, rows in lines.items() for i, row in enumerate(rows))
+        assert sorted(map(tuple, found.collect())) == expected
+        jobs.ingest_logs(spark, landing, dest)
+        assert sorted(map(tuple, delivered(spark, f"{dest}/logs").select("file_name", "line_no", "message").collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_tables_exist_before_any_file_arrives(spark, tmp_path):
+    landing, dest = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(landing)
+    for job in (jobs.ingest_logs, jobs.ingest_json, jobs.count_levels):
+        job(spark, landing, dest)
+    assert delivered(spark, f"{dest}/logs").columns[:3] == ["file_name", "line_no", "message"]
+    assert delivered(spark, f"{dest}/leaves").count() == spark.read.parquet(f"{dest}/level_counts").count() == 0
+
+
+def test_json_of_unknown_shape_is_lifted_once(spark, tmp_path):
+    landing, dest = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(landing)
+    # Lines made up for this test.
+    _write(landing, "a.json", ['{"id": 1, "tags": ["x", {"deep/er": {"~": [true, null]}}], "id": "2"}', "{}", '{"a": NaN}', '{"a": 1} {}', ""])
+    jobs.ingest_json(spark, landing, dest)
+    _write(landing, "b.json", ['{"new": -1.5e2, "none": {}, "list": [], "half": "\\ud800é"}', "[1]"])
+    jobs.ingest_json(spark, landing, dest)
+    jobs.ingest_json(spark, landing, dest)
+    assert sorted(map(repr, map(tuple, delivered(spark, f"{dest}/leaves").collect()))) == sorted(map(repr, [
+        ("a.json", 1, "/id", "string", "2", None), ("a.json", 1, "/tags/0", "string", "x", None),
+        ("a.json", 1, "/tags/1/deep~1er/~0/0", "boolean", "true", None), ("a.json", 1, "/tags/1/deep~1er/~0/1", "null", None, None),
+        ("a.json", 2, "", "object", None, None), ("a.json", 3, None, "corrupt", '{"a": NaN}', None),
+        ("a.json", 4, None, "corrupt", '{"a": 1} {}', None), ("a.json", 5, None, "corrupt", "", None),
+        ("b.json", 1, "/new", "number", None, -150.0), ("b.json", 1, "/none", "object", None, None), ("b.json", 1, "/list", "array", None, None),
+        ("b.json", 1, "/half", "string", "?é", None), ("b.json", 2, None, "corrupt", "[1]", None)]))
