@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.functions.dates import parse_date
 from tessera.functions.strings import (blank_to_null, canonical_label, collapse_runs, digits_only,
@@ -12,7 +13,7 @@ from tessera.functions.strings import (blank_to_null, canonical_label, collapse_
 from tessera.operators import cleaning, integrity
 from tessera.operators.keys import assign_keys
 from tessera.session import fresh_dir
-from tessera.sources.sinks import write_tables
+from tessera.sources.sinks import append_rows, create_table, write_tables
 from tessera.sources.tables import read_table
 
 TEXT_COLUMNS = ["dog_name", "breed", "sex", "tattooed", "coat", "client_last", "client_first",
@@ -317,6 +318,24 @@ def kennel_cleanup_migration(spark: SparkSession, root: str, dest: str | None =
     return spark.read.parquet(f"{dest}/dog")
 
 
+def kennel_cleanup_migration_counts(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Write the dog, client and breed tables; how many rows each has."""
+    dest = dest or fresh_dir(spark, "kennel_migration")
+    kennel_cleanup_migration(spark, root, dest)
+    counts = [spark.read.parquet(f"{dest}/{name}").agg(F.lit(f"{name}s").alias("table_name"), F.count(F.lit(1)).alias("rows"))
+              for name in ("dog", "client", "breed")]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+KENNEL_CLEANUP_MIGRATION_COUNTS_SQL = f"""
+SELECT 'dogs' AS table_name, COUNT(*)::BIGINT AS rows FROM kennel_ledger
+UNION ALL SELECT 'clients', COUNT(*)::BIGINT FROM
+  (SELECT DISTINCT NULLIF(last_key, '') AS a, NULLIF(first_key, '') AS b, NULLIF(phone_key, '') AS c FROM (SELECT {_KEY_SQL} FROM kennel_ledger))
+  WHERE a IS NOT NULL OR b IS NOT NULL OR c IS NOT NULL
+UNION ALL SELECT 'breeds', COUNT(DISTINCT {_BREED_SQL})::BIGINT FROM kennel_ledger
+"""
+
+
 def kennel_duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales typed more than once under new ledger lines.
 
@@ -344,3 +363,25 @@ FROM kennel_ledger
 GROUP BY LOWER(TRIM(dog_name)), born, REGEXP_REPLACE(phone, '[^0-9]', '', 'g'), price, COALESCE(({_SOLD_SQL})::DATE::VARCHAR, TRIM(sold_on))
 HAVING COUNT(*) > 1
 """
+
+
+def fill_register(ledger: DataFrame, register: str) -> None:
+    """Create the dog register at ``register`` and fill it by two inserts: first the sold
+    dogs, then the others without naming a sale date.  ``dog_id`` is numbered on from one
+    insert to the next, in the order of ledger lines."""
+    schema = StructType([StructField("dog_id", LongType())] + ledger.schema.fields)
+    create_table(ledger.sparkSession, register, schema)
+    for dogs in (ledger.where("sold_on is not null"), ledger.where("sold_on is null").drop("sold_on")):
+        append_rows(dogs, register, schema, serial="dog_id", order=["ledger_line"])
+
+
+def kennel_dog_register(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """The dog register after two inserts of ledger rows, sold dogs first."""
+    register = f"{dest or fresh_dir(spark, 'kennel_register')}/dog_register"
+    fill_register(_ledger(spark, root), register)
+    return spark.read.parquet(register)
+
+
+KENNEL_DOG_REGISTER_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY sold_on IS NULL, ledger_line)::BIGINT AS dog_id, * FROM kennel_ledger
+"""

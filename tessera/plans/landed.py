@@ -14,7 +14,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
                                StructField, StructType)
 
 from tessera.functions.json import is_json_object, json_fields
-from tessera.functions.logs import log_fields, log_parses
+from tessera.functions.logs import log_fields, log_parses, log_time
 from tessera.session import fresh_dir
 from tessera.sources.csv import csv_fields, csv_values, csv_well_formed, type_fields
 from tessera.sources.sinks import insert_ignore, one_per_key, replace_table
@@ -202,6 +202,84 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY review_id ORDER BY file_name, li
 """
 
 
+REVIEW_FILE_COLUMNS = ["review_id", "clothing_id", "age", "title", "review_text", "rating", "recommended_ind",
+                       "positive_feedback_count", "division_name", "department_name", "class_name"]
+
+
+def csv_text_rows(lines: DataFrame, columns: list[str], dest: str) -> DataFrame:
+    """The data lines of landed CSV files as text columns, by each file's own header line.
+
+    A header name, in lower case and with ``_`` for spaces, names the column of its fields,
+    so files may order columns differently.  Nothing is typed or left out: an empty field is
+    ``''``, a column that the file or a short line lacks is NULL, and fields beyond the
+    header are listed in ``extra``.  Names that aren't among ``columns`` aren't loaded.
+    The headers are written to ``dest`` first, so that Spark knows how small they are and
+    can leave the lines where they are.
+    """
+    names = F.transform(csv_values("header"), lambda name: F.translate(F.lower(name), " ", "_"))
+    headers = replace_table(lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_line"))
+                            .select("file_name", "header_line", names.alias("names")), dest)
+    rows = lines.where("line <> ''").join(headers, "file_name").where("line_no > header_line").withColumn("fields", csv_values("line"))
+    beyond = F.when(F.size("fields") > F.size("names"), F.slice("fields", F.size("names") + 1, F.size("fields")))
+    return rows.select("file_name", "line_no", *[F.when(F.array_contains("names", c), F.get("fields", F.array_position("names", F.lit(c)).cast("int") - 1)).alias(c)
+                                                 for c in columns], beyond.alias("extra"))
+
+
+def review_csv_strings_load(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Load the landed review CSV exports as they are, every field as text."""
+    dest = dest or fresh_dir(spark, "review_csv_text")
+    rows = csv_text_rows(files_named(_lines(spark, root), "reviews-*.csv"), REVIEW_FILE_COLUMNS, f"{dest}/headers")
+    return replace_table(rows, f"{dest}/reviews")
+
+
+REVIEW_CSV_STRINGS_LOAD_SQL = f"""
+WITH l AS (SELECT file_name, line_no, line, {_V} AS v FROM landed_lines WHERE regexp_matches(file_name, '^reviews-.*\\.csv$')),
+h AS (SELECT file_name, MIN(line_no) AS first_no FROM l GROUP BY 1),
+n AS (SELECT l.file_name, h.first_no, list_transform(l.v, lambda x: replace(lower(x), ' ', '_')) AS names
+      FROM l JOIN h ON l.file_name = h.file_name AND l.line_no = h.first_no)
+SELECT l.file_name, l.line_no, {", ".join(f"CASE WHEN list_contains(names, '{c}') THEN v[list_position(names, '{c}')] END AS {c}" for c in REVIEW_FILE_COLUMNS)},
+       CASE WHEN len(v) > len(names) THEN v[len(names) + 1:len(v)] END AS extra
+FROM l JOIN n ON l.file_name = n.file_name WHERE l.line_no > n.first_no AND l.line <> ''
+"""
+
+
+def archive_logs(lines: DataFrame, archive: str, load: str) -> None:
+    """Write log lines to the archive, in a folder for each day that they name (NULL for
+    lines without a time) and in it one for each load.
+
+    A load is a delivery of files under a name of the caller's choice.  Running it again
+    replaces its own part of each day and nothing else, so late lines of later loads join
+    the day that they name.  Rows are dealt out by day, and a day with many lines is split
+    over several tasks and files.
+    """
+    day = F.to_date(log_time("event_ts"))
+    dated = lines.select("file_name", "line_no", "line", *log_fields("line")).select("file_name", "line_no", "line", day.alias("day"), F.lit(load).alias("load"))
+    (dated.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "load").parquet(archive))
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """``file_name, line_no, line, day, load``; a filter on ``day`` reads only its folder."""
+    return spark.read.schema("file_name string, line_no long, line string, day date, load string").parquet(archive)
+
+
+def log_archive_by_day(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Archive the landed log lines by day; lines and files of each day in the archive."""
+    archive = f"{dest or fresh_dir(spark, 'log_archive')}/logs"
+    archive_logs(files_named(_lines(spark, root), "app-*.log"), archive, "landed")
+    by_file = read_archive(spark, archive).groupBy("day", "file_name").agg(F.count(F.lit(1)).alias("lines"))
+    return by_file.groupBy("day").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"))
+
+
+LOG_ARCHIVE_BY_DAY_SQL = r"""
+WITH l AS (SELECT file_name, regexp_extract(line, '(?s)^([^:]*):(.*?): \[(.*?)\] (.*)$', 3) AS t
+           FROM landed_lines WHERE regexp_matches(file_name, '^app-.*\.log$'))
+SELECT CASE WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$')
+            THEN TRY_STRPTIME(t, '%Y-%m-%d %H:%M:%S')::DATE END AS day,
+       COUNT(*)::BIGINT AS lines, COUNT(DISTINCT file_name)::BIGINT AS files FROM l GROUP BY 1
+"""
+
+
 def insert_new_reviews(lines: DataFrame, table: str) -> DataFrame:
     """Append the typed review CSV rows whose review id is not yet in the review table at
     ``table``; stored rows win and a rerun inserts nothing.  Returns the table."""

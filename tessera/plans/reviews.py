@@ -12,8 +12,9 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.functions.predicates import not_blank
 from tessera.functions.text import STOP_WORDS, TOKEN_PATTERN, keyword
@@ -370,6 +371,16 @@ def review_stem_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return text.stem_vocabulary(terms)
 
 
+def review_relevance_search(spark: SparkSession, root: str, phrase: str = "The fabric shrank in the wash") -> DataFrame:
+    """Every review whose text holds a word of ``phrase``, in any form, with its relevance."""
+    return text.relevance(_reviews(spark, root), "review_id", "review_text", phrase)
+
+
+def review_distinctive_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The stems found more often in the reviews of one rating than in all."""
+    return text.distinctive_terms(_reviews(spark, root), "review_text", "rating")
+
+
 def review_top_terms_by_rating_of(rev: DataFrame, size: int = 20) -> DataFrame:
     """Per rating, the stems found in the most reviews, with the cut-off remainder."""
     out = text.top_terms(rev, "review_id", "review_text", "rating", size)
@@ -381,67 +392,107 @@ def review_top_terms_by_rating(spark: SparkSession, root: str, size: int = 20) -
     return review_top_terms_by_rating_of(_reviews(spark, root), size)
 
 
-# The saved set of facet requests over the review table: name -> (request, job of the
-# review DataFrame).
-def _facet_requests():
-    def card(c):
-        return lambda rev: facets.cardinality(rev, [c])
+def _rating_summary(rev: DataFrame) -> DataFrame:
+    """Extended statistics of the rating, with its median."""
+    return facets.attach_row(rating_extended_stats_of(rev), rev.agg(F.percentile("rating", F.lit(0.5)).alias("median")))
+
+
+def _poorly_rated_classes(rev: DataFrame) -> DataFrame:
+    """Of the ten most frequent classes, those with a mean below 1.5 over more than 100 ratings."""
+    return facets.terms(rev, "class_name", 10, keep=(F.col("rating_avg") < 1.5) & (F.col("rating_count") > 100),
+                        metrics={"rating_avg": F.avg(F.col("rating").cast("double")), "rating_count": F.count("rating")})
+
+
+def _facet_requests() -> dict:
+    """The saved requests over the review table: number -> (request, job of the reviews that
+    pass the request's filter).  ``equal`` and ``at_least`` filter by rating."""
+    def distinct(c: str):
+        return {"cardinality": c}, lambda rev: facets.cardinality(rev, [c])
+
+    def top_words(rating: int):
+        return {"equal": {"rating": rating}, "terms": "review_text", "size": 20}, review_top_terms_by_rating_of
+
     return {
-        "first_rows": ({"sort": "review_id", "size": 10}, first_review_rows_of),
-        "division_cardinality": ({"cardinality": "division_name"}, card("division_name")),
-        "department_cardinality": ({"cardinality": "department_name"}, card("department_name")),
-        "class_cardinality": ({"cardinality": "class_name"}, card("class_name")),
-        "item_cardinality": ({"cardinality": "clothing_id"}, card("clothing_id")),
-        "division_department_terms": ({"terms": "division_name", "inner": "department_name"},
-                                      division_department_terms_of),
-        "department_terms": ({"terms": "department_name", "size": 10}, department_terms_of),
-        "missing_counts": ({"missing": REVIEW_FIELDS}, review_missing_counts_of),
-        "age_histogram": ({"histogram": "age", "interval": 10}, age_histogram_of),
-        "rating_stats": ({"extended_stats": "rating"}, rating_extended_stats_of),
-        "rating_median": ({"percentiles": {"rating": [50]}}, review_percentiles_of),
-        "class_rating_stats": ({"terms": "class_name", "stats": "rating"}, class_rating_stats_of),
-        "age_class_terms": ({"histogram": "age", "terms": "class_name", "size": 3},
-                            age_histogram_class_terms_of),
-        "top_terms_by_rating": ({"terms": "review_text", "by": "rating", "size": 20},
-                                review_top_terms_by_rating_of),
-        "high_rating_feedback": ({"range": {"rating": {"gte": 4}}, "terms": "class_name",
-                                  "value_count": "positive_feedback"}, high_rating_feedback_terms_of),
-        "class_bucket_selector": ({"terms": "class_name", "bucket_selector": "rating_avg >= 4.2"},
-                                  class_bucket_selector_of),
+        "1-2": ({"sort": "review_id", "size": 10}, first_review_rows_of),
+        "2-1": distinct("division_name"), "2-2": distinct("department_name"), "2-3": distinct("class_name"), "2-4": distinct("clothing_id"),
+        "2-5": ({"terms": "division_name", "inner": "department_name"}, division_department_terms_of),
+        "2-6": ({"terms": "department_name", "size": 10}, department_terms_of),
+        "3-0": ({"missing": REVIEW_FIELDS}, review_missing_counts_of),
+        "4-1": ({"histogram": "age", "interval": 20}, lambda rev: age_histogram_of(rev, 20)),
+        "4-2": ({"extended_stats": "rating", "percentiles": [50]}, _rating_summary),
+        "4-3": ({"terms": "class_name", "stats": "rating"}, class_rating_stats_of),
+        "4-4": ({"histogram": "age", "interval": 20, "terms": "class_name", "size": 3}, lambda rev: age_histogram_class_terms_of(rev, 20)),
+        "5-1": top_words(5), "5-2": top_words(1),
+        "5-3": ({"at_least": {"rating": 4}, "terms": "class_name", "value_count": "positive_feedback"}, high_rating_feedback_terms_of),
+        "5-4": ({"terms": "class_name", "bucket_selector": "rating_avg < 1.5 and rating_count > 100"}, _poorly_rated_classes),
     }
 
 
-def review_facet_report(spark: SparkSession, root: str, dest: str | None = None,
-                        parallel: int = 4) -> DataFrame:
-    """Run every saved facet request and save each result as JSON lines beside its
-    request.  Returns one row per request: name, result rows and the result folder.
+def _matches(request: dict) -> Column:
+    """True for the reviews that pass a request's filter."""
+    for word, test in (("equal", Column.__eq__), ("at_least", Column.__ge__)):
+        for column, value in request.get(word, {}).items():
+            return F.coalesce(test(F.col(column), value), F.lit(False))
+    return F.lit(True)
+
+
+def write_facet_report(reviews: DataFrame, dest: str, parallel: int = 4) -> dict[str, StructType]:
+    """Run every saved facet request and write it and its result as JSON to
+    ``q_<number>_request.json`` and ``q_<number>_response.json`` in ``dest``, replacing an
+    earlier report.  Returns the columns of each result.
 
     The review table is read once: its rows are kept (memory, spilling to disk) for the
     whole report, so the requests do not each scan the table again; a lost block is
     recomputed from the table.  The requests are independent jobs, submitted ``parallel``
     at a time so that small ones share the cluster.
     """
-    dest = dest or fresh_dir(spark, "review_facets")
-    rev = _reviews(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    spark, rev = reviews.sparkSession, reviews.persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(item):
-        name, (request, job) = item
-        folder = f"{dest}/{name}"
+        number, (request, job) = item
         spark.createDataFrame([(json.dumps(request, sort_keys=True),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{folder}/request")
-        result = job(rev)
-        write_json(result, f"{folder}/response")
-        return name, folder, result.schema
+            .write.mode("overwrite").text(f"{dest}/q_{number}_request.json")
+        result = job(rev.where(_matches(request)) if "equal" in request or "at_least" in request else rev)
+        write_json(result, f"{dest}/q_{number}_response.json")
+        return number, result.schema
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            done = list(pool.map(run, _facet_requests().items()))
+            return dict(pool.map(run, _facet_requests().items()))
     finally:
         rev.unpersist()
+
+
+def review_facet_report(spark: SparkSession, root: str, dest: str | None = None,
+                        parallel: int = 4) -> DataFrame:
+    """Write the facet report; one row per request: number, result rows and the result's path."""
+    dest = dest or fresh_dir(spark, "review_facets")
     summary = None
-    for name, folder, schema in done:
-        n = spark.read.schema(schema).json(f"{folder}/response").agg(
-            F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("request"), "rows", F.lit(f"{folder}/response").alias("path"))
+    for number, schema in write_facet_report(_reviews(spark, root), dest, parallel).items():
+        path = f"{dest}/q_{number}_response.json"
+        n = spark.read.schema(schema).json(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(number).alias("request"), "rows", F.lit(path).alias("path"))
         summary = n if summary is None else summary.unionByName(n)
     return summary
+
+
+def review_facet_report_layout(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Write the facet report; per request the files it wrote, relative to the report's
+    folder, and how many reviews pass its filter."""
+    reviews = _reviews(spark, root)
+    write_facet_report(reviews, dest or fresh_dir(spark, "review_facets"))
+    requests = {number: request for number, (request, _) in _facet_requests().items()}
+    counts = reviews.agg(*[F.count_if(_matches(r)).alias(n) for n, r in requests.items()])
+    rows = [F.struct(F.lit(n).alias("request"), F.lit(f"q_{n}_request.json").alias("request_path"),
+                     F.lit(f"q_{n}_response.json").alias("response_path"), F.col(n).alias("matched")) for n in requests]
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+REVIEW_FACET_REPORT_LAYOUT_SQL = """
+WITH r AS (SELECT UNNEST(['1-2', '2-1', '2-2', '2-3', '2-4', '2-5', '2-6', '3-0', '4-1', '4-2', '4-3', '4-4', '5-1', '5-2', '5-3', '5-4']) AS request)
+SELECT request, 'q_' || request || '_request.json' AS request_path, 'q_' || request || '_response.json' AS response_path,
+       CASE request WHEN '5-1' THEN (SELECT COUNT(*) FROM garment_reviews WHERE rating = 5)
+                    WHEN '5-2' THEN (SELECT COUNT(*) FROM garment_reviews WHERE rating = 1)
+                    WHEN '5-3' THEN (SELECT COUNT(*) FROM garment_reviews WHERE rating >= 4)
+                    ELSE (SELECT COUNT(*) FROM garment_reviews) END::BIGINT AS matched FROM r
+"""

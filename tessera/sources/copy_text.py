@@ -6,7 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, StringType, StructType
+
+from tessera.functions.common import col_of
 
 _HOLD = "\u0000"  # stands for an escaped backslash while the other escapes are undone
 
@@ -28,21 +30,22 @@ def copy_escape(c: Column) -> Column:
     return x
 
 
+def copy_values(line) -> Column:
+    """The fields of a COPY text line as text, with escapes undone and NULL for ``\\N``."""
+    return F.transform(F.split(col_of(line), "\t", -1), lambda raw: F.when(raw != r"\N", copy_unescape(raw)))
+
+
+def typed_value(text: Column, dtype: DataType) -> Column:
+    """A field's text as a value of its declared type."""
+    if isinstance(dtype, BooleanType):
+        return F.when(text == "t", F.lit(True)).when(text == "f", F.lit(False))
+    return text if isinstance(dtype, StringType) else text.cast(dtype)
+
+
 def parse_copy_lines(lines: DataFrame, schema: StructType, value: str = "value") -> DataFrame:
     """Typed rows from COPY text lines held in column ``value``."""
-    fields = F.split(F.col(value), "\t", -1)
-    cols = []
-    for i, f in enumerate(schema.fields):
-        raw = F.get(fields, i)
-        text = copy_unescape(raw)
-        if isinstance(f.dataType, BooleanType):
-            typed = F.when(text == "t", F.lit(True)).when(text == "f", F.lit(False))
-        elif isinstance(f.dataType, StringType):
-            typed = text
-        else:
-            typed = text.cast(f.dataType)
-        cols.append(F.when(raw != r"\N", typed).alias(f.name))
-    return lines.select(*cols)
+    rows = lines.select(copy_values(value).alias("fields"))
+    return rows.select(*[typed_value(F.get("fields", i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
 
 
 def read_copy_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

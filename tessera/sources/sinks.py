@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from tessera.operators.keys import assign_keys
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
@@ -25,18 +27,28 @@ def replace_table(df: DataFrame, path: str, schema: StructType | None = None) ->
     return df.sparkSession.read.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, schema: StructType | None = None,
-                defaults: dict | None = None) -> None:
+def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Make an empty table with the given columns."""
+    spark.createDataFrame([], schema).write.parquet(path)
+
+
+def append_rows(df: DataFrame, path: str, schema: StructType | None = None, defaults: dict | None = None,
+                serial: str | None = None, order: Sequence[Column | str] = ()) -> None:
     """Append rows to the table at ``path``; with ``schema``, columns are aligned by name,
-    and columns missing from ``df`` take their value from ``defaults`` (else NULL)."""
+    and columns missing from ``df`` take their value from ``defaults`` (else NULL).
+
+    ``serial`` names a column that numbers the rows on from the greatest stored number, in
+    the given total ``order``, without gaps.  Stored rows are never rewritten.  Assumes a
+    single writer.
+    """
     out = df
     defaults = defaults or {}
+    if serial:
+        last = df.sparkSession.read.parquet(path).agg(F.max(serial)).first()[0] if path_exists(df.sparkSession, path) else None
+        out = assign_keys(df, order, serial, (last or 0) + 1)
     if schema is not None:
-        cols = []
-        for f in schema.fields:
-            c = F.col(f.name) if f.name in df.columns else F.lit(defaults.get(f.name))
-            cols.append(c.cast(f.dataType).alias(f.name))
-        out = df.select(*cols)
+        out = out.select(*[(F.col(f.name) if f.name in out.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+                           for f in schema.fields])
     out.write.mode("append").parquet(path)
 
 

@@ -40,6 +40,6 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
         "file_name", (F.col("place") + F.col("shift") + 1).alias("line_no"), "line")
 
 
-def read_file_lines(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+def read_file_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """The same numbered lines read as a batch (for backfills and checks)."""
     return numbered_lines(_lines(spark.read.format("text").option("lineSep", "\n").option("pathGlobFilter", glob).load(folder)))

@@ -17,6 +17,8 @@ CASES = [
     (k.kennel_row_checks, k.KENNEL_ROW_CHECKS_SQL),
     (k.kennel_schema_migrate, k.KENNEL_SCHEMA_MIGRATE_SQL),
     (k.kennel_breed_sales, k.KENNEL_BREED_SALES_SQL),
+    (k.kennel_dog_register, k.KENNEL_DOG_REGISTER_SQL),
+    (k.kennel_cleanup_migration_counts, k.KENNEL_CLEANUP_MIGRATION_COUNTS_SQL),
     (k.kennel_duplicate_sales, k.KENNEL_DUPLICATE_SALES_SQL),
 ]
 

@@ -2,6 +2,7 @@
 against a brute-force count in plain Python."""
 
 import collections
+import math
 
 import pytest
 import regex
@@ -96,3 +97,44 @@ def test_stemmed_terms_join_back(spark):
     terms = text.term_table(df, "id", "t")
     got = sorted((r.id, r.position, r.stem) for r in text.stemmed_terms(terms).collect())
     assert got == [(1, 0, "run"), (1, 1, "run"), (2, 0, "runner"), (2, 1, "fit")]
+
+
+REVIEWS = [(1, 5, "The fabric shrank in the wash! Fabrics shrink"), (2, 5, "washing washed WASH"), (3, 1, "lovely dress, fits"), (4, 1, ""), (5, None, "fabric"),
+           (6, 1, None), (7, 1, "the of and"), (8, 2, "Fabric's fine; a lovely wash"), (9, 5, "lovely dress, fits")]
+
+
+def test_relevance_equals_a_plain_count(spark):
+    df = spark.createDataFrame(REVIEWS, "id int, rating int, body string")
+    docs = {i: [porter.stem(t) for t in _analyze(b)] for i, _, b in REVIEWS if b}
+    docs = {i: d for i, d in docs.items() if d}
+    mean = sum(map(len, docs.values())) / len(docs)
+    want = {}
+    for q in {porter.stem(t) for t in _analyze("The fabric shrank in the wash, the wash")}:
+        n = sum(q in d for d in docs.values())
+        for i, d in docs.items():
+            if f := d.count(q):
+                want[i] = want.get(i, 0) + math.log(1 + (len(docs) - n + .5) / (n + .5)) * 2.2 * f / (f + 1.2 * (.25 + .75 * len(d) / mean))
+    got = {r.id: r.score for r in text.relevance(df, "id", "body", "The fabric shrank in the wash, the wash").collect()}
+    assert got == pytest.approx(want)
+    assert text.relevance(df, "id", "body", "the of").count() == text.relevance(df.where("false"), "id", "body", "wash").count() == 0
+
+
+def test_distinctive_terms_equal_a_plain_count(spark):
+    df = spark.createDataFrame(REVIEWS, "id int, rating int, body string")
+    docs = [(r, {porter.stem(t) for t in _analyze(b)}) for _, r, b in REVIEWS if b and r]
+    docs = [(r, d) for r, d in docs if d]
+    want = {}
+    for rating in {r for r, _ in docs}:
+        size = sum(r == rating for r, _ in docs)
+        for stem in set().union(*(d for _, d in docs)):
+            n, r = sum(stem in d for _, d in docs), sum(stem in d for g, d in docs if g == rating)
+            if r * len(docs) > n * size:
+                want[rating, stem] = (r, n, pytest.approx((r * len(docs) - n * size) * r / (n * size * size)))
+    assert {(r.rating, r.stem): (r.doc_count, r.total_count, r.score) for r in text.distinctive_terms(df, "body", "rating").collect()} == want
+
+
+def test_porter_on_words_of_reviews():
+    stems = ("arrived arriv, beautifully beautifulli, buying bui, cozy cozi, definitely definit, disappointment disappoint, generously gener, "
+             "happily happili, lined line, quality qualiti, receiving receiv, relaxation relax, sizing size, stretchy stretchi, très trè, "
+             "typically typic, unfortunately unfortun, very veri, we're we'r")
+    assert all(porter.stem(word) == stem for word, stem in map(str.split, stems.split(", ")))
