@@ -28,6 +28,8 @@ NEVER = np.iinfo(np.int32).max
 CHAR_BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Slots that remember whether two pieces may stand side by side.
 PAIR_SLOTS = 1 << 21
+#: Ids decoded together, at most (or those of one text); each takes about 100 bytes.
+DECODED = 200_000
 #: Piece hashes without this many low bits index a table that rules most substrings out.
 FILTER = np.uint64(43)
 
@@ -70,6 +72,8 @@ class PieceModel:
         self.breaks_lines = not any("\n" in names[i] for i in plain)
 
         rank = {names[i]: -model.get_score(i) for i in plain if len(names[i]) > 1}
+        if any(r != int(r) for r in rank.values()):
+            raise ValueError(f"{path} is no byte-pair model: its scores are no ranks")
         order = {r: k for k, r in enumerate(sorted(set(rank.values())))}
         rank = {p: order[r] for p, r in rank.items()}
         id_of = {names[i]: i for i in plain}
@@ -237,8 +241,13 @@ def decode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             lists = batch.column("piece_ids").fill_null([])
             before = np.r_[0, np.cumsum(pa.compute.list_value_length(lists).to_numpy())]
-            ids = lists.flatten().to_numpy().astype(np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.decode(ids, before), pa.string())], [*batch.schema.names, "decoded"])
+            at = 0
+            while at < batch.num_rows:
+                to = max(at + 1, int(np.searchsorted(before, before[at] + DECODED, "right")) - 1)
+                ids = lists.slice(at, to - at).flatten().to_numpy().astype(np.int64)
+                texts = pa.array(model.decode(ids, before[at:to + 1] - before[at]), pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, to - at).columns, texts], [*batch.schema.names, "decoded"])
+                at = to
 
     kept = docs.drop("decoded")
     return kept.mapInArrow(decode, with_column(kept, "decoded", "string"))

@@ -133,12 +133,21 @@ def token_starts(data: np.ndarray, offset: np.ndarray) -> np.ndarray:
     return start
 
 
-def piece_encoder(tokenizer_file: str):
+def uncut(start: np.ndarray, data: np.ndarray, offset: np.ndarray, tokens: list[bytes]) -> None:
+    """Take out the cuts within texts that hold one of the tokenizer's own ``tokens``, which
+    only the whole text shows; ``start`` is changed in place."""
+    body = data.tobytes()
+    for token in tokens:
+        at = body.find(token)
+        while at >= 0:
+            text = int(np.searchsorted(offset, at, "right")) - 1
+            end = int(offset[text + 1]) if text + 1 < len(offset) else len(body)
+            start[offset[text] + 1:end] = False
+            at = body.find(token, max(end, at + 1))
+
+
+def piece_encoder(tokenizer):
     """Encodes lists of pieces; plain words go straight to the tokenizer's model."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     model, letters = tokenizer.model, byte_letters()
 
     def encode(pieces: list[bytes]) -> list[list[int]]:
@@ -159,15 +168,19 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     file, append ``end_id`` to each, and write the ids to files in ``folder``.
 
     Returns the list of files: ``path, part, n_docs, n_tokens, before``, ``before`` being the
-    number of ids in earlier files.  Null texts count as empty; rows without ``doc_id``
-    come first.  A task that is run again writes a new file, and only files of the list
+    number of ids in earlier files.  The tokenizer's own tokens in a text, such as an end mark,
+    get their ids, as the library gives them by default.  Null texts count as empty; rows without ``doc_id``
+    come first, and rows with equal ids are ordered by text.  A task that is run again writes a new file, and only files of the list
     count.
     """
 
     def write(batches):
         from pyspark import TaskContext
+        from tokenizers import Tokenizer
 
-        scanner, encode = Scanner(), piece_encoder(tokenizer_file)
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        scanner, encode = Scanner(), piece_encoder(tokenizer)
+        own = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
         part = TaskContext.get().partitionId()
         path = f"{folder.rstrip('/')}/tokens-{part:06d}-{uuid.uuid4().hex[:12]}.zst"
         system, inner = opened(folder)
@@ -179,7 +192,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
                 sink = system.open_output_stream(inner, compression=None)
                 writer = TokenFileWriter(sink)
             data, offset = text_bytes(block.column("text"))
-            tokens, before = encode_block(scanner, data, offset[:-1], token_starts(data, offset[:-1][offset[:-1] < len(data)]) if len(data) else data, tokenizer_file, encode)
+            start = token_starts(data, offset[:-1][offset[:-1] < len(data)]) if len(data) else data
+            uncut(start, data, offset[:-1], own)
+            tokens, before = encode_block(scanner, data, offset[:-1], start, tokenizer_file, encode)
             before = np.r_[before, len(tokens)]
             counts = np.diff(before)
             tokens = np.insert(tokens, before[1:], np.uint32(end_id))
@@ -192,7 +207,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     files = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                   .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+                   .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
                    .mapInArrow(write, "path string, part long, n_docs long, n_tokens long"), "token-files")
     return files.withColumn("before", F.coalesce(F.sum("n_tokens").over(
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

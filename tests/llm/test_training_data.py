@@ -91,7 +91,6 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     files = token_files.write_tokens(docs, path, str(tmp_path))
     got = token_files.read_tokens(spark, files).orderBy("start").collect()
     at = 0
@@ -102,6 +101,17 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, tmp_path):
     assert {r.doc_id for r in token_files.read_tokens(spark, files, [4, 17]).collect()} == {4, 17}
 
 
+def test_the_tokenizers_own_tokens_keep_their_ids(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Texts made up for this test, with the end mark in the middle, alone, twice and cut short.
+    texts = ["plain words first", "a <|endoftext|> b<|endoftext|>c, d", "<|endoftext|>", "é<|endoftext|>\n", "<|endoftext| >", "", "last, one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in token_files.read_tokens(spark, token_files.write_tokens(docs, path, str(tmp_path))).collect()}
+    assert got == {i: [*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_a_reader_fetches_only_the_frames_it_needs_and_notices_damage():
     sink = io.BytesIO()
     writer = token_files.TokenFileWriter(sink)
@@ -127,6 +137,14 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs):
         assert row.decoded == library.decode(row.piece_ids)
 
 
+def test_texts_are_decoded_in_parts(docs, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = piece_codec.encode_pieces(docs, path)
+    whole = sorted(map(repr, piece_codec.decode_pieces(coded, path).select("doc_id", "decoded").collect()))
+    monkeypatch.setattr(piece_codec, "DECODED", 100)
+    assert sorted(map(repr, piece_codec.decode_pieces(coded, path).select("doc_id", "decoded").collect())) == whole
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     rows = mixture.mix_report(docs).toPandas()
     assert (rows.taken <= 2 * rows["size"]).all() and len(rows) == docs.count()
