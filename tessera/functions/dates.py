@@ -27,3 +27,10 @@ def date_parts(c) -> list[Column]:
     """Year, month and day of a date or timestamp, as INT columns."""
     x = col_of(c)
     return [F.year(x).alias("year"), F.month(x).alias("month"), F.dayofmonth(x).alias("day")]
+
+
+def period_start(c, minutes: int = 60) -> Column:
+    """The start of the period of the hour (``minutes`` long) that a time without a zone
+    lies in.  No session time zone is involved."""
+    x = col_of(c)
+    return x - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(x) % minutes, F.extract(F.lit("SECOND"), x))

@@ -3,7 +3,7 @@ parsing, client merging and keys, row checks and migration to the later schema."
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -385,3 +385,30 @@ def kennel_dog_register(spark: SparkSession, root: str, dest: str | None = None)
 KENNEL_DOG_REGISTER_SQL = """
 SELECT ROW_NUMBER() OVER (ORDER BY sold_on IS NULL, ledger_line)::BIGINT AS dog_id, * FROM kennel_ledger
 """
+
+
+def kennel_client_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each client lived at one address, by the days of their sales.
+
+    Of several sales on one day the last ledger line counts.  A period ends on the day that
+    the next one begins; the last one is open.  Rows without a client, day or address are
+    left out, and a return to an earlier address is a new period.
+    """
+    address = trim_ws("address")
+    sales = client_keys(_ledger(spark, root)).withColumns({"day": parse_date("sold_on"), "address": address}).where(
+        _has_client() & F.col("day").isNotNull() & (F.col("address") != ""))
+    days = sales.groupBy(*CLIENT_KEY, "day").agg(F.max_by("address", "ledger_line").alias("address"))
+    client = Window.partitionBy(*CLIENT_KEY).orderBy("day")
+    moved = ~F.coalesce(F.lower("address") == F.lag(F.lower("address")).over(client), F.lit(False))
+    return (days.withColumn("moved", moved).where("moved").withColumn("valid_to", F.lead("day").over(client))
+            .select(*CLIENT_KEY, F.col("day").alias("valid_from"), "valid_to", "address"))
+
+
+KENNEL_CLIENT_HISTORY_SQL = f"""
+WITH s AS (SELECT {_KEY_SQL}, {_SOLD_SQL} AS day, TRIM(address) AS address, ledger_line FROM kennel_ledger),
+d AS (SELECT last_key, first_key, phone_key, day, ARG_MAX(address, ledger_line) AS address FROM s
+      WHERE day IS NOT NULL AND address <> '' AND (last_key IS NOT NULL OR first_key IS NOT NULL OR phone_key IS NOT NULL) GROUP BY ALL),
+m AS (SELECT *, LOWER(address) IS DISTINCT FROM LOWER(LAG(address) OVER (PARTITION BY last_key, first_key, phone_key ORDER BY day)) AS moved FROM d)
+SELECT last_key, first_key, phone_key, day::DATE AS valid_from,
+       (LEAD(day) OVER (PARTITION BY last_key, first_key, phone_key ORDER BY day))::DATE AS valid_to, address FROM m WHERE moved
+"""

@@ -111,6 +111,29 @@ FROM x GROUP BY file_name, kind
 """
 
 
+def review_fault(values: Column, well_formed: Column) -> Column:
+    """Why a review CSV line, given as its field values, can't be typed; NULL if it can."""
+    cols, bad = type_fields(values, REVIEW_SCHEMA)
+    return (F.when(~(well_formed & (F.size(values) == len(REVIEW_SCHEMA.fields))), F.lit("field_count"))
+            .when(bad, F.lit("not_an_integer")).when(cols[0].isNull(), F.lit("missing_review_id")))
+
+
+def routed(lines: DataFrame) -> DataFrame:
+    """Landed lines with ``table_name``: ``logs``, ``orders``, ``reviews`` or ``quarantine``,
+    by file name and form; NULL for empty lines and CSV headers."""
+    def named(pattern: str) -> Column:
+        return F.col("file_name").rlike(glob_regex(pattern))
+
+    values, sound = csv_values("line"), csv_well_formed("line")
+    review = F.when(F.coalesce(F.get(values, 0) == "review_id", F.lit(False)), F.lit(None)).when(
+        review_fault(values, sound).isNull(), F.lit("reviews")).otherwise(F.lit("quarantine"))
+    return lines.withColumn("table_name", F.when(F.col("line") == "", F.lit(None).cast("string"))
+                            .when(named("reviews-*.csv"), review)
+                            .when(named("app-*.log") & log_parses("line"), F.lit("logs"))
+                            .when(named("orders-*.json") & is_json_object("line"), F.lit("orders"))
+                            .otherwise(F.lit("quarantine")))
+
+
 def typed_review_lines(lines: DataFrame) -> DataFrame:
     """Every data line of the landed review CSV exports with its typed columns and a
     ``reason`` (NULL when the line types cleanly).
@@ -123,12 +146,8 @@ def typed_review_lines(lines: DataFrame) -> DataFrame:
     vals = csv.select("file_name", "line_no", "line", csv_values("line").alias("_v"),
                       csv_well_formed("line").alias("_wf"))
     data = vals.where(F.get("_v", 0).isNull() | (F.get("_v", 0) != "review_id"))
-    cols, bad = type_fields(F.col("_v"), REVIEW_SCHEMA)
-    n = len(REVIEW_SCHEMA.fields)
-    shape_ok = F.col("_wf") & (F.size("_v") == n)
-    reason = (F.when(~shape_ok, F.lit("field_count"))
-              .when(bad, F.lit("not_an_integer"))
-              .when(F.col("review_id").isNull(), F.lit("missing_review_id")))
+    cols, _ = type_fields(F.col("_v"), REVIEW_SCHEMA)
+    reason = review_fault(F.col("_v"), F.col("_wf"))
     typed = data.select("file_name", "line_no", "line", *cols, reason.alias("reason"))
     return typed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 

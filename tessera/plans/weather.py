@@ -8,9 +8,10 @@ object and not an error answer.  The first ``weather`` entry and the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import period_start
 from tessera.functions.json import STRICT, is_json_object
 from tessera.operators.documents import stamp, typed_object
 from tessera.session import fresh_dir
@@ -176,3 +177,37 @@ r AS (SELECT CASE WHEN NOT obj THEN 'not_json_object'
       FROM o)
 SELECT reason, COUNT(*)::BIGINT AS polls FROM r WHERE reason IS NOT NULL GROUP BY reason
 """
+
+
+def hourly_series(readings: DataFrame) -> DataFrame:
+    """``city, hour, temp, measured_at`` for each full hour between a city's first and last
+    temperature: the latest one at or before that hour, however old.
+
+    Readings are first reduced to the latest before each hour, so that only those are put in
+    order; each then stands for the hours until the next."""
+    before = period_start("polled_at")
+    hour = F.when(before == F.col("polled_at"), before).otherwise(before + F.expr("interval 1 hour"))
+    latest = (readings.where("main.temp is not null").groupBy("city", hour.alias("hour"))
+              .agg(F.max_by(F.struct(F.col("main.temp").alias("temp"), F.col("polled_at").alias("measured_at")),
+                            F.struct("polled_at", "payload_id")).alias("reading")))
+    city = Window.partitionBy("city").orderBy("hour")
+    following = F.lead("hour").over(city) - F.expr("interval 1 hour")
+    until = F.coalesce(following, period_start("reading.measured_at"))
+    return (latest.withColumn("until", until).where("hour <= until")
+            .select("city", F.explode(F.sequence("hour", "until", F.expr("interval 1 hour"))).alias("hour"), "reading.temp", "reading.measured_at"))
+
+
+def weather_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """The temperature of each city at every full hour, from irregular polls."""
+    return hourly_series(_readings(spark, root))
+
+
+WEATHER_HOURLY_SERIES_SQL = f"""
+WITH r AS (SELECT city, polled_at, payload_id, main.temp AS temp FROM ({_READINGS_SQL}) WHERE main.temp IS NOT NULL),
+c AS (SELECT city, MIN(polled_at) AS lo, MAX(polled_at) AS hi FROM r GROUP BY city),
+h AS (SELECT city, UNNEST(GENERATE_SERIES(DATE_TRUNC('hour', lo), DATE_TRUNC('hour', hi), INTERVAL 1 HOUR)) AS hour FROM c),
+x AS (SELECT h.city, h.hour, r.temp, r.polled_at,
+             ROW_NUMBER() OVER (PARTITION BY h.city, h.hour ORDER BY r.polled_at DESC, r.payload_id DESC) AS rn
+      FROM h JOIN r ON r.city = h.city AND r.polled_at <= h.hour)
+SELECT city, hour::TIMESTAMP AS hour, temp, polled_at AS measured_at FROM x WHERE rn = 1
+"""

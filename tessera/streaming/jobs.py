@@ -8,12 +8,14 @@ processes what is there and stops; with ``False`` it keeps running on an interva
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import period_start
 from tessera.functions.logs import log_fields, log_time
 from tessera.operators.documents import flatten_json
-from tessera.plans.landed import order_fields, parse_orders
+from tessera.plans.landed import REVIEW_SCHEMA, order_fields, parse_orders, routed
+from tessera.sources.csv import csv_values, type_fields
 from tessera.streaming.files import numbered_lines, stream_file_lines
 from tessera.streaming.sinks import append_batches, replace_with_totals, run_until_caught_up
 
@@ -23,6 +25,9 @@ JSON_GLOB = "*.json"
 # Files per micro-batch: bounds the work and state update of one batch, also when a
 # backlog of files is waiting.
 FILES_PER_BATCH = 1000
+# Errors of a program that are at most so many minutes apart belong to one incident; a
+# divisor of 60.
+GAP_MINUTES = 10
 
 
 def log_records(lines: DataFrame) -> DataFrame:
@@ -113,6 +118,55 @@ def count_errors_per_hour(spark: SparkSession, landing: str, dest: str, availabl
     return q
 
 
+def error_incidents(slots: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """``program, started_at, ended_at, errors`` of each chain of errors with gaps of at most
+    ``gap_minutes``, from their first and last time and number in each slot of that length.
+
+    Errors within one slot always belong together, so only slots need to be put in order."""
+    ordered = Window.partitionBy("program").orderBy("slot")
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    starts = F.coalesce(F.col("first") > F.lag("last").over(ordered) + gap, F.lit(True))
+    return (slots.withColumn("starts", starts.cast("int")).withColumn("incident", F.sum("starts").over(ordered)).groupBy("program", "incident")
+            .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("errors").alias("errors")).drop("incident"))
+
+
+def find_incidents(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
+    """Incidents of each program's ERROR lines, in ``dest/incidents``.
+
+    No watermark: a late line counts at the time it names and can join two incidents.  The
+    state holds one row for each program and slot of ten minutes with errors."""
+    at = log_time("event_ts")
+    errors = (stream_file_lines(spark, landing, LOG_GLOB, FILES_PER_BATCH).select(*log_fields("line"))
+              .where(F.col("parse_ok") & (F.col("level") == "ERROR")).select("program", at.alias("at")).where("at is not null"))
+    slots = errors.groupBy("program", period_start("at", GAP_MINUTES).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("errors"))
+    q = replace_with_totals(slots, f"{dest}/incidents", f"{dest}/_checkpoints/incidents", available_now, shape=error_incidents)
+    if available_now:
+        _run(q)
+    return q
+
+
+def ingest_landing(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
+    """Stream the whole landing folder: each line goes to the log, order or review table
+    under ``dest``, or unchanged to ``dest/quarantine``, and ``dest/routes`` says where
+    (NULL for empty lines and CSV headers, which go nowhere).
+
+    Files are told apart by their names.  A line goes to quarantine if it doesn't have its
+    kind's form or its file is of no known kind."""
+    def to(name: str, *fields):
+        return lambda batch: routed(numbered_lines(batch)).where(F.col("table_name") == name).select("file_name", "line_no", *fields)
+
+    values = csv_values("line")
+    tables = {"routes": lambda batch: routed(numbered_lines(batch)).drop("line"), "logs": to("logs", *log_fields("line")),
+              "orders": to("orders", *order_fields("line")[:-1]), "reviews": to("reviews", *type_fields(values, REVIEW_SCHEMA)[0]),
+              "quarantine": to("quarantine", "line")}
+    q = append_batches(stream_file_lines(spark, landing, "*", FILES_PER_BATCH), {f"{dest}/{name}": shape for name, shape in tables.items()},
+                       f"{dest}/_checkpoints/landing", available_now)
+    if available_now:
+        _run(q)
+    return q
+
+
 def daily_revenue(spark: SparkSession, landing: str, dest: str, available_now: bool = True):
     """Orders and revenue per UTC day of placement, in ``dest/daily_revenue``."""
     orders = stream_file_lines(spark, landing, ORDER_GLOB, FILES_PER_BATCH).select(*order_fields("line"))

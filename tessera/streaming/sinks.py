@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,8 +37,11 @@ def append_batches(stream: DataFrame, tables: dict[str, Callable[[DataFrame], Da
         _create(f"{table}/batch=-1", shape(nothing))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if len(tables) > 1:
+            batch.persist(StorageLevel.MEMORY_AND_DISK)
         for table, shape in tables.items():
             shape(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        batch.unpersist()
 
     return _trigger(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now, interval).start()
 
@@ -47,18 +51,19 @@ def delivered(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("batch")
 
 
-def replace_with_totals(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                        interval: str | None = None) -> StreamingQuery:
+def replace_with_totals(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str | None = None,
+                        shape: Callable[[DataFrame], DataFrame] = lambda totals: totals) -> StreamingQuery:
     """Keep the table at ``table`` equal to the running aggregate of a streaming
-    aggregation: complete mode, each batch's full result replaces the table.
+    aggregation, or to what ``shape`` makes of it: complete mode, each batch's full result
+    replaces the table.
 
     The aggregation state lives in ``checkpoint``; a restart resumes from it, so no line
     is lost or counted twice.  Rewriting the same batch twice gives the same table.
     """
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        shape(batch).write.mode("overwrite").parquet(table)
 
-    _create(table, stream.sparkSession.createDataFrame([], stream.schema))
+    _create(table, shape(stream.sparkSession.createDataFrame([], stream.schema)))
     w = (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(write))
     return _trigger(w, available_now, interval).start()

@@ -19,6 +19,7 @@ CASES = [
     (k.kennel_breed_sales, k.KENNEL_BREED_SALES_SQL),
     (k.kennel_dog_register, k.KENNEL_DOG_REGISTER_SQL),
     (k.kennel_cleanup_migration_counts, k.KENNEL_CLEANUP_MIGRATION_COUNTS_SQL),
+    (k.kennel_client_history, k.KENNEL_CLIENT_HISTORY_SQL),
     (k.kennel_duplicate_sales, k.KENNEL_DUPLICATE_SALES_SQL),
 ]
 

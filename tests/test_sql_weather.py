@@ -14,6 +14,7 @@ CASES = [
     (w.latest_reading_per_city, w.LATEST_READING_PER_CITY_SQL),
     (w.temperature_wave_transform, w.TEMPERATURE_WAVE_TRANSFORM_SQL),
     (w.weather_poll_rejections, w.WEATHER_POLL_REJECTIONS_SQL),
+    (w.weather_hourly_series, w.WEATHER_HOURLY_SERIES_SQL),
 ]
 
 
