@@ -15,7 +15,7 @@ from tessera.llm.piece_codec import encode_pieces
 from tessera.llm.quality import good_documents
 from tessera.llm.queries import tokenizer_file
 from tessera.llm.repeated_lines import without_repeated_lines
-from tessera.llm.store import stored
+from tessera.sources.steps import stored
 from tessera.sources.tables import read_table
 
 

@@ -11,6 +11,7 @@ from tessera.functions.dates import parse_date
 from tessera.functions.strings import (blank_to_null, canonical_label, collapse_runs, digits_only,
                                        recode, trim_ws)
 from tessera.operators import cleaning, integrity
+from tessera.operators.graph import linked_rows
 from tessera.operators.keys import assign_keys
 from tessera.session import fresh_dir
 from tessera.sources.sinks import append_rows, create_table, write_tables
@@ -412,3 +413,10 @@ m AS (SELECT *, LOWER(address) IS DISTINCT FROM LOWER(LAG(address) OVER (PARTITI
 SELECT last_key, first_key, phone_key, day::DATE AS valid_from,
        (LEAD(day) OVER (PARTITION BY last_key, first_key, phone_key ORDER BY day))::DATE AS valid_to, address FROM m WHERE moved
 """
+
+
+def kennel_household_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The household of each sale: the first ledger line among all sales that share a phone,
+    an e-mail or an address with it, directly or through others."""
+    shared = {"phone": digits_only("phone"), "email": F.regexp_replace(F.lower(trim_ws("email")), "@+", "@"), "address": F.lower(trim_ws("address"))}
+    return linked_rows(_ledger(spark, root), "ledger_line", shared).toDF("ledger_line", "household")

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def _lines(files: DataFrame, keep_cr: bool = False) -> DataFrame:
     """``file_name, line`` and the range of the file that the line was read from.  Lines end
-    with LF or CRLF; a last line without one counts too."""
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.regexp_replace("value", r"\r\z", "").alias("line"),
+    with LF or CRLF (only LF with ``keep_cr``); a last line without one counts too."""
+    line = F.col("value") if keep_cr else F.regexp_replace("value", r"\r\z", "")
+    return files.select(F.col("_metadata.file_name").alias("file_name"), line.alias("line"),
                         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("range_start"))
 
 
@@ -40,6 +41,6 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
         "file_name", (F.col("place") + F.col("shift") + 1).alias("line_no"), "line")
 
 
-def read_file_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+def read_file_lines(spark: SparkSession, folder: str, glob: str = "*", keep_cr: bool = False) -> DataFrame:
     """The same numbered lines read as a batch (for backfills and checks)."""
-    return numbered_lines(_lines(spark.read.format("text").option("lineSep", "\n").option("pathGlobFilter", glob).load(folder)))
+    return numbered_lines(_lines(spark.read.format("text").option("lineSep", "\n").option("pathGlobFilter", glob).load(folder), keep_cr))
