@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.store import Versions
 from tessera.llm.vectors import complete, lists, matrix, whole_numbers
+from tessera.sources.steps import Versions
 
 
 def with_changes(points: DataFrame, change: np.ndarray) -> DataFrame:

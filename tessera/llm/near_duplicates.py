@@ -30,9 +30,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.graph import components
-from tessera.llm.store import buckets, stored
+from tessera.llm.store import buckets
 from tessera.llm.words import Scanner, blocks, mix, sorted_groups
+from tessera.operators.graph import components
+from tessera.sources.steps import stored
 
 #: Classes of a segment up to which all pairs are proposed.
 RARE = 32

@@ -21,15 +21,15 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.graph import components
-from tessera.llm.store import stored
+from tessera.operators.graph import components
+from tessera.sources.steps import Versions, stored
 
 #: Lines of fewer words are repeats only if they are equal in normal form.
 LEAST_WORDS = 5
 #: Bits in which SimHashes of linked lines may differ, and the blocks they are joined on.
 DIFFER, BLOCKS = 3, ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-#: The share of a line's characters that edits may change.
-EDITS = 0.1
+#: The share of a line's characters that edits may change, and of its words (two at least).
+EDITS, WORD_EDITS = 0.1, 0.3
 #: Lines of up to so many words are also joined on what is left without any one or two words.
 FEW_WORDS = 10
 #: Longer lines are hashed in parts of this many words.  Counters hold twice as many.
@@ -97,14 +97,27 @@ def word_runs(lines: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose lines are within the edit distance."""
-    pairs = stored(pairs, "line-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
-    texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "lines")
-    pairs = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
-             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
-    most = f"cast(floor({EDITS} * greatest(length(left), length(right))) as int)"
-    return stored(pairs.where(F.expr(f"abs(length(left) - length(right)) <= {most} and levenshtein(left, right, {most}) >= 0")).select("a", "b"), "line-links")
+    """Those of ``pairs`` whose lines are nearly the same: few of their words and few of
+    their characters differ.
+
+    Words are compared first, each as one character made from its hash.  That is a small
+    part of the work and leaves few pairs whose characters are compared."""
+    held = Versions("line-pairs"), Versions("line-keys"), Versions("lines"), Versions("line-pairs")
+    pairs = held[0].next(pairs)
+    wanted = held[1].next(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    words = F.array_join(F.transform(F.split("line", " "), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
+    texts = held[2].next(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]).withColumn("words", words))
+
+    def near(pairs: DataFrame, column: str, share: float, least: int) -> DataFrame:
+        both = (pairs.join(texts.select(F.col("key").alias("a"), F.col(column).alias("left")), "a")
+                .join(texts.select(F.col("key").alias("b"), F.col(column).alias("right")), "b"))
+        most = f"greatest({least}, cast(floor({share} * greatest(length(left), length(right))) as int))"
+        return both.where(F.expr(f"abs(length(left) - length(right)) <= {most} and levenshtein(left, right, {most}) >= 0")).select("a", "b")
+
+    links = stored(near(held[3].next(near(pairs, "words", WORD_EDITS, 2)), "line", EDITS, 0), "line-links")
+    for table in held:
+        table.drop()
+    return links
 
 
 def similar_hashes(lines: DataFrame) -> DataFrame:

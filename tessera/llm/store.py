@@ -1,40 +1,8 @@
-"""Tables that a job keeps between its steps, in the shared folder of the session."""
+"""How packed rows are dealt to tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tessera.session import fresh_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new shared folder and read it back.
-
-    Later steps then start from files that survive the loss of an executor, and Spark
-    knows the table's size when it plans joins.
-    """
-    return Versions(label).next(df)
-
-
-class Versions:
-    """A table that the steps of a loop write anew, each from the one before, which is
-    deleted once the new one is complete."""
-
-    def __init__(self, label: str):
-        self.label, self.path = label, None
-
-    def next(self, df: DataFrame) -> DataFrame:
-        old, self.path = self.path, fresh_dir(df.sparkSession, self.label)
-        df.write.parquet(self.path)
-        if old:
-            delete_folder(df.sparkSession, old)
-        return df.sparkSession.read.schema(df.schema).parquet(self.path)
-
-
-def delete_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run made, on any file system that Spark writes to."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+from pyspark.sql import DataFrame
 
 
 def buckets(df: DataFrame) -> int:
