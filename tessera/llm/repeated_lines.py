@@ -100,21 +100,28 @@ def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Those of ``pairs`` whose lines are nearly the same: few of their words and few of
     their characters differ.
 
-    Words are compared first, each as one character made from its hash.  That is a small
-    part of the work and leaves few pairs whose characters are compared."""
-    held = Versions("line-pairs"), Versions("line-keys"), Versions("lines"), Versions("line-pairs")
+    Words are compared first, each as one character made from its hash.  Where even the
+    longest words in place of the differing ones would be few enough characters, that
+    settles it, so characters are hardly ever compared in long lines."""
+    held = Versions("line-pairs"), Versions("line-keys"), Versions("lines"), Versions("near-pairs")
     pairs = held[0].next(pairs)
     wanted = held[1].next(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    words = F.array_join(F.transform(F.split("line", " "), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "")
-    texts = held[2].next(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]).withColumn("words", words))
-
-    def near(pairs: DataFrame, column: str, share: float, least: int) -> DataFrame:
-        both = (pairs.join(texts.select(F.col("key").alias("a"), F.col(column).alias("left")), "a")
-                .join(texts.select(F.col("key").alias("b"), F.col(column).alias("right")), "b"))
-        most = f"greatest({least}, cast(floor({share} * greatest(length(left), length(right))) as int))"
-        return both.where(F.expr(f"abs(length(left) - length(right)) <= {most} and levenshtein(left, right, {most}) >= 0")).select("a", "b")
-
-    links = stored(near(held[3].next(near(pairs, "words", WORD_EDITS, 2)), "line", EDITS, 0), "line-links")
+    split = F.split("line", " ")
+    texts = held[2].next(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]).withColumns({
+        "words": F.array_join(F.transform(split, lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), ""),
+        "size": F.length("line"), "widest": F.array_max(F.transform(split, F.length))}))
+
+    def sides(pairs: DataFrame, *columns: str) -> DataFrame:
+        left, right = (texts.select(F.col("key").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]) for side in "ab")
+        return pairs.join(left, "a").join(right, "b")
+
+    most = f"greatest(2, cast(floor({WORD_EDITS} * greatest(length(a_words), length(b_words))) as int))"
+    few = f"cast(floor({EDITS} * greatest(a_size, b_size)) as int)"
+    near = held[3].next(sides(pairs, "words", "size", "widest").where(F.expr(f"abs(a_size - b_size) <= {few}"))
+                        .withColumn("differ", F.expr(f"levenshtein(a_words, b_words, {most})")).where("differ >= 0")
+                        .select("a", "b", F.expr(f"differ * (greatest(a_widest, b_widest) + 1) <= {few}").alias("sure")))
+    close = sides(near.where("not sure"), "line", "size").where(F.expr(f"levenshtein(a_line, b_line, {few}) >= 0"))
+    links = stored(near.where("sure").select("a", "b").union(close.select("a", "b")), "line-links")
     for table in held:
         table.drop()
     return links
