@@ -91,6 +91,7 @@ def mixed(docs: DataFrame, members: Column, quotas: Mapping[str | None, float],
     well), and ``quotas`` has the words wanted of each.  Each pattern's words are met to
     within half a document.  Rows with equal content are taken alike, whatever order they
     are read in; null and empty texts have size 0 and are taken with what surrounds them.
+    Columns of ``docs`` named ``size`` or ``copies`` give way; all others are kept.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), members.alias("pattern"), n_words(F.col("text")).alias("size"))
@@ -108,9 +109,8 @@ def mixed(docs: DataFrame, members: Column, quotas: Mapping[str | None, float],
     copies = sum((middle <= F.col("given") - i * F.col("total")).cast("int") for i in range(uses))
     taken = rows.join(parts, ["pattern", "part"]).withColumn("copies", copies)
     taken = taken.groupBy("doc_id", "version").agg(F.max("copies").alias("copies"), F.first("size").alias("size"))
-    key = docs.withColumn("version", F.xxhash64("text"))
-    return (key.drop("size", "copies").join(taken.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id").eqNullSafe(F.col("taken_id")) & (key.version == taken.version))
-            .drop("taken_id", "version"))
+    key = docs.select(F.struct(*(c for c in docs.columns if c not in ("size", "copies"))).alias("row"), F.xxhash64("text").alias("row_version"))
+    return key.join(taken, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("row_version") == F.col("version"))).select("row.*", "copies", "size")
 
 
 def source_quotas(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> tuple[dict[str | None, int], dict[str | None, float]]:

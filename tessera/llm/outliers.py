@@ -17,6 +17,7 @@ from tessera.sources.steps import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: The least standard deviation of each transformed statistic: word length, and the shares
 #: of symbols, repeated lines and repeated words.
 FEATURES = {"length": 0.5, "symbols": 0.05, "lines": 0.05, "repeats": 0.05}
@@ -107,10 +108,11 @@ def judged(docs: DataFrame) -> DataFrame:
     words in repeated windows.  Texts that pass them are rejected if they are outliers of
     their language and source, or of a larger group if those have fewer than ``LEAST_ROWS``
     such texts.  A null text has no words; null is a language or source like
-    others.
+    others.  Columns of ``docs`` named like a statistic or verdict give way to it; all
+    others are kept.
     """
-    keep = [c for c in docs.columns if c not in FEATURES and c not in ("distance", "group", "own")]
-    rows = text_statistics(docs.select(*keep).withColumns({g: F.col(g).cast("string") for g in ("lang", "source")} | {"text": F.col("text").cast("string")}))
+    keep = [c for c in docs.columns if c not in ("text", *STATISTICS, "base_failed", "kept")]
+    rows = text_statistics(docs.select(F.struct(*keep).alias("row"), *(F.col(c).cast("string").alias(c) for c in ("lang", "source", "text"))))
     rows = rows.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).withColumns(transformed())
     rows = stored(rows, "text-statistics")
     members = rows.where("not base_failed").select(F.explode(F.expr(GROUPS)).alias("group"), *FEATURES)
@@ -126,5 +128,4 @@ def judged(docs: DataFrame) -> DataFrame:
         near = distances(passed, table).select("group", *FEATURES, "distance")
     far = F.coalesce(F.col("distance") > FAR, F.lit(False))
     rows = rows.withColumn("own", F.array("lang", "source")).join(judges, "own", "left")
-    return distances(rows, table, "left").withColumn("kept", ~F.col("base_failed") & ~far).select(
-        *(c for c in keep if c != "text"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return distances(rows, table, "left").withColumn("kept", ~F.col("base_failed") & ~far).select("row.*", *STATISTICS, "base_failed", "kept")

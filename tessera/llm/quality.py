@@ -1,11 +1,12 @@
 """A text quality classifier on random-indexing word vectors.
 
-Every kind of word has a fixed sparse random index vector; its word vector is the sum of
-the index vectors of its neighbours over the whole corpus.  Words are told apart by form
-(case, ending, length, repetition), since it shows shouting, markup, tables and stuttering
-in any language and keeps the table small.  A document is the mean and spread of its word
-vectors, which a two-layer network turns into a probability; a temperature fitted on rows
-that the network has not seen calibrates it.
+Every word has a fixed sparse random index vector, found by its hash; its word vector is the
+sum of the index vectors of its neighbours over the whole corpus.  Word vectors lie in a
+table of fixed size, where rare words may share a row.  The same is done for the forms of
+words (case, ending, length, repetition), which show shouting, markup, tables and
+stuttering in any language.  A document is the mean and spread of its vectors, which a
+two-layer network turns into a probability; a temperature fitted on rows that the network
+has not seen calibrates it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from tessera.llm.labelled import scored, training_rows
 from tessera.llm.words import Scanner, Words, blocks, mix
 
-FORMS, WIDTH, NONZERO = 1 << 13, 32, 4
+#: Rows of the vector table for forms and, after them, for words; its width; and the entries of an index vector.
+FORMS, WORDS, WIDTH, NONZERO = 1 << 13, 1 << 15, 32, 4
+ROWS = FORMS + WORDS
 #: Tables that one task adds up.
 FAN_IN = 64
 
@@ -33,7 +36,7 @@ def byte_kinds() -> np.ndarray:
 
 
 def word_forms(words: Words) -> np.ndarray:
-    """The form of each word, as a row of the vector table."""
+    """The row of each word's form in the vector table."""
     data, start, end = words.data, words.start, words.end
     kind, first = byte_kinds(), np.zeros(len(start), bool)
     first[words.first[:-1][np.diff(words.first) > 0]] = True
@@ -45,53 +48,69 @@ def word_forms(words: Words) -> np.ndarray:
     return (mix(code) % np.uint64(FORMS)).astype(np.int64)
 
 
+def table_rows(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each word's form and of the word itself in the vector table."""
+    return word_forms(words), FORMS + (words.hash % np.uint64(WORDS)).astype(np.int64)
+
+
 def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Places and signs of the entries of each form's random index vector."""
+    """Places and signs of the entries of each row's random index vector."""
     random = np.random.default_rng(7)
-    return random.integers(0, WIDTH, (FORMS, NONZERO)), random.choice([-1.0, 1.0], (FORMS, NONZERO))
+    return random.integers(0, WIDTH, (ROWS, NONZERO)), random.choice([-1.0, 1.0], (ROWS, NONZERO))
+
+
+def packed(table: np.ndarray) -> bytes:
+    return pa.compress(table.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, ROWS * WIDTH * 8, "zstd"))
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """The vectors of all forms, from every text of ``docs``: a table of fixed size."""
+    """The vectors of all forms and words, from every text of ``docs``: a table of fixed size."""
 
     def count(batches):
         from pyspark import TaskContext
 
-        scanner, table = Scanner(), np.zeros(FORMS * WIDTH)
+        scanner, table = Scanner(), np.zeros(ROWS * WIDTH)
         places, signs = index_vectors()
         for block in blocks(batches):
             words = scanner.words(block.column("text"))
-            form, owner = word_forms(words), words.owner()
+            owner = words.owner()
             near = owner[1:] == owner[:-1]
-            for own, other in ((form[1:][near], form[:-1][near]), (form[:-1][near], form[1:][near])):
-                for i in range(NONZERO):
-                    table += np.bincount(own * WIDTH + places[other, i], signs[other, i], FORMS * WIDTH)
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "sums": [table.tobytes()]})
+            for row in table_rows(words):
+                for own, other in ((row[1:][near], row[:-1][near]), (row[:-1][near], row[1:][near])):
+                    for i in range(NONZERO):
+                        table += np.bincount(own * WIDTH + places[other, i], signs[other, i], ROWS * WIDTH)
+        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "sums": [packed(table)]})
 
     def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(FORMS * WIDTH)
+        total = np.zeros(ROWS * WIDTH)
         for x in table.column("sums"):
-            total += np.frombuffer(x.as_buffer())
-        return pa.table({"part": [table.column("part")[0].as_py() // FAN_IN], "sums": [total.tobytes()]})
+            total += unpacked(x.as_buffer())
+        return pa.table({"part": [table.column("part")[0].as_py() // FAN_IN], "sums": [packed(total)]})
 
     tables = docs.select(F.col("text").cast("string")).mapInArrow(count, "part long, sums binary")
     for group in (F.floor(F.col("part") / FAN_IN), F.floor(F.col("part") / FAN_IN), F.lit(0)):
         tables = tables.withColumn("meet", group).groupBy("meet").applyInArrow(add, "part long, sums binary")
     row = tables.first()
-    vectors = np.frombuffer(row.sums).reshape(FORMS, WIDTH) if row else np.zeros((FORMS, WIDTH))
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    vectors = unpacked(row.sums).reshape(ROWS, WIDTH) if row else np.zeros((ROWS, WIDTH))
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
 def pooled(scanner: Scanner, vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Mean and spread of the word vectors of each text, and the logarithm of its length."""
+    """Mean and spread of the form and word vectors of each text, and the logarithm of its length."""
     words = scanner.words(texts)
-    n, form = np.diff(words.first), word_forms(words)
-    key, count = np.unique(words.owner() * FORMS + form, return_counts=True)
-    owner, x = key // FORMS, vectors[key % FORMS]
-    cut = np.searchsorted(owner, np.arange(len(n) + 1))
-    total = lambda v: np.diff(np.r_[np.zeros((1, WIDTH)), np.cumsum(v * count[:, None], 0)][cut], axis=0) / np.maximum(n, 1)[:, None]
-    mean = total(x)
-    return np.c_[mean, np.sqrt(np.maximum(total(x * x) - mean ** 2, 0)), np.log1p(n)]
+    n, parts = np.diff(words.first), []
+    for row in table_rows(words):
+        key, count = np.unique(words.owner() * ROWS + row, return_counts=True)
+        owner, x = key // ROWS, vectors[key % ROWS].astype(float)
+        cut = np.searchsorted(owner, np.arange(len(n) + 1))
+        total = lambda v: np.diff(np.r_[np.zeros((1, WIDTH)), np.cumsum(v * count[:, None], 0)][cut], axis=0) / np.maximum(n, 1)[:, None]
+        mean = total(x)
+        parts += [mean, np.sqrt(np.maximum(total(x * x) - mean ** 2, 0))]
+    return np.c_[*parts, np.log1p(n)]
 
 
 class Network:

@@ -170,8 +170,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     go only if they are equal, and lines without letters and digits always stay.  Null
     texts stay null and have no lines; repeated rows lose the same lines.
     """
-    docs = docs.withColumn("text", F.col("text").cast("string")).drop("n_lines", "n_removed")
-    marked = docs.withColumns({"line_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "line_version": F.xxhash64("text")})
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    marked = docs.select(F.struct(*(c for c in columns if c != "text")).alias("row"), F.col("text").cast("string").alias("text"), F.coalesce(
+        F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("line_doc")).withColumn("line_version", F.xxhash64("text"))
     read = marked.select(F.col("line_doc").alias("doc_id"), F.col("line_version").alias("version"), "text")
     lines = stored(normal_lines(read), "normal-lines")
     groups = stored(components(similar_lines(long_lines(lines))), "line-groups").select(F.col("node").alias("key"), "component")
@@ -180,10 +181,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     repeats = (member.join(first, "component").where(F.struct("doc_id", "version", "line_no") != F.col("first"))
                .groupBy(F.col("doc_id").alias("line_doc"), F.col("version").alias("line_version")).agg(F.collect_set("line_no").alias("gone")))
     repeats = stored(repeats, "repeated-lines")
-    kept = F.expr("filter(split(text, '\\n', -1), (x, i) -> not array_contains(gone, i))")
-    return (marked.join(repeats, ["line_doc", "line_version"], "left")
-            .withColumns({"n_lines": F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long"),
-                          "n_removed": F.coalesce(F.size("gone"), F.lit(0)).cast("long")})
-            .withColumns({"n_lines": F.greatest("n_lines", F.lit(0)), "n_removed": F.greatest("n_removed", F.lit(0)),
-                          "text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))})
-            .select(*docs.columns, "n_lines", "n_removed"))
+    # What stands between removed lines, cut from lines that are split once.
+    kept = F.expr("""transform(array(struct(split(text, '\\n', -1) as lines, concat(array(-1), array_sort(gone), array(size(split(text, '\\n', -1)))) as cuts)),
+        x -> flatten(transform(sequence(1, size(x.cuts) - 1), i -> slice(x.lines, x.cuts[i - 1] + 2, x.cuts[i] - x.cuts[i - 1] - 1))))[0]""")
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1)))
+    n_removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return marked.join(repeats, ["line_doc", "line_version"], "left").select(
+        *((text if c == "text" else F.col("row").getField(c)).alias(c) for c in columns), n_lines.cast("long").alias("n_lines"), n_removed.cast("long").alias("n_removed"))

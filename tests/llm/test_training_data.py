@@ -154,6 +154,19 @@ def test_mix_meets_targets_and_repeats_itself(docs):
     assert sorted(map(tuple, rows.values)) == sorted(map(tuple, again.values))
 
 
+def test_other_columns_pass_through_whatever_they_are_called(spark):
+    names = ["words", "gone", "version", "row", "group", "length", "line_doc", "pattern", "place"]
+    docs = spark.createDataFrame([(1, "one two\nthree four five six\n\nlast", "en", "a"), (2, "Three four five six\nlast\n", "en", None), (3, None, None, "a")],
+                                 "doc_id long, text string, lang string, source string").withColumns({c: F.concat(F.lit(c), "doc_id") for c in names})
+    lines = repeated_lines.without_repeated_lines(docs)
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in lines.collect()} == {1: ("one two\nthree four five six\n\nlast", 4, 0), 2: ("", 3, 2), 3: (None, 0, 0)}
+    mixed = mixture.mixed(docs, F.array("source"), {"a": 5, None: 5})
+    judged = outliers.judged(docs.withColumn("n_words", F.lit("given way")))
+    for result in (lines, mixed, judged):
+        assert len(set(result.columns)) == len(result.columns)
+        assert sorted(result.select(names).collect()) == sorted(docs.select(names).collect())
+
+
 def test_flow_repeats_only_where_quotas_need_it():
     flow = mixture.routed([10, 10], [["a", "b"], ["a"]], {"a": 10, "b": 10}, 2)
     assert flow == [{"a": 0, "b": 10}, {"a": 10}]
@@ -210,6 +223,21 @@ def test_scores_tell_made_up_classes_apart_on_unseen_rows(spark):
         assert (unseen.predicted == unseen[column]).mean() > 0.95
 
 
+def test_poor_texts_in_normal_spelling_are_told_by_their_words(spark):
+    """The words are invented; those of poor texts look like all others."""
+    random, rows = np.random.default_rng(4), []
+    letters = list("abcdefghijklmnopqrst")
+    plain, spam = (["".join(random.choice(letters, 6)) for _ in range(n)] for n in (400, 40))
+    for i in range(600):
+        words = random.choice(plain, 60)
+        if i % 3 == 0:
+            words[random.choice(60, 20, replace=False)] = random.choice(spam, 20)
+        rows.append((i, " ".join(words), int(i % 3 > 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    seen = quality.score_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"), threshold=0.5).join(table, "doc_id").where("held_out").toPandas()
+    assert (seen.predicted == seen.quality).mean() > 0.95
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
