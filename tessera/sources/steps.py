@@ -2,10 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import fresh_dir
 
+#: Tables of the innermost ``step_tables`` block.
+_noted: ContextVar[list[Versions] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def step_tables() -> Iterator[list[Versions]]:
+    """A list of the tables that this thread's steps write inside the block.
+
+    Drop them once nothing reads them any more: a result that is still to be computed does.
+    """
+    tables: list[Versions] = []
+    before = _noted.set(tables)
+    try:
+        yield tables
+    finally:
+        _noted.reset(before)
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and read it back.
@@ -23,6 +44,8 @@ class Versions:
 
     def __init__(self, label: str):
         self.label, self.path, self.spark = label, None, None
+        if (tables := _noted.get()) is not None:
+            tables.append(self)
 
     def next(self, df: DataFrame) -> DataFrame:
         path, self.spark = fresh_dir(df.sparkSession, self.label), df.sparkSession
