@@ -2,8 +2,8 @@
 
 Lines are compared in a normal form: lower case, with runs of anything but letters and
 digits as one space.  Each different line gets a 64-bit SimHash of its words.  Lines whose
-hashes differ in at most three bits agree on two of five blocks of bits, so lines are joined
-on pairs of blocks.  That finds long lines with small edits; in shorter ones a single word
+hashes differ in at most three bits agree on three of six blocks of bits, so lines are joined
+on triples of blocks.  That finds long lines with small edits; in shorter ones a single word
 moves more bits.  Lines are therefore also joined on runs of their own words, of which
 edits in any two words leave one whole.  Candidates are then verified by their edit distance.
 Linked lines form groups, of which the first occurrence stays.
@@ -27,11 +27,16 @@ from tessera.sources.steps import Versions, stored
 #: Lines of fewer words are repeats only if they are equal in normal form.
 LEAST_WORDS = 5
 #: Bits in which SimHashes of linked lines may differ, and the blocks they are joined on.
-DIFFER, BLOCKS = 3, ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+DIFFER, BLOCKS = 3, ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
+#: Lines of fewer words aren't joined on SimHashes.  Edits in two of their words are found by
+#: runs of words, and edits in three move far more than ``DIFFER`` bits.
+HASHED_WORDS = 20
 #: The share of a line's characters that edits may change, and of its words (two at least).
 EDITS, WORD_EDITS = 0.1, 0.3
 #: Lines of up to so many words are also joined on what is left without any one or two words.
 FEW_WORDS = 10
+#: The limit that edit distances are first computed with.
+FEW_EDITS = 12
 #: Longer lines are hashed in parts of this many words.  Counters hold twice as many.
 PART = 16_383
 
@@ -57,9 +62,9 @@ def normal_lines(docs: DataFrame) -> DataFrame:
     return lines.where("line <> ''").withColumn("key", F.xxhash64("line"))
 
 
-def long_lines(lines: DataFrame) -> DataFrame:
-    """Those of ``lines`` with enough words to be compared by their edits."""
-    return lines.where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_WORDS - 1)
+def long_lines(lines: DataFrame, words: int) -> DataFrame:
+    """Those of ``lines`` that have at least so many words."""
+    return lines.where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= words - 1)
 
 
 def part_hashes(lines: DataFrame) -> DataFrame:
@@ -96,6 +101,20 @@ def word_runs(lines: DataFrame) -> DataFrame:
     return runs.dropDuplicates(["key"]).select("key", F.explode("runs").alias("run"))
 
 
+def differing_parts(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``a_part`` and ``b_part``, what is left of the two different lines
+    without the words that both start and end with.  Their edit distance is that of the lines."""
+    def equal_words(a: str, b: str) -> str:
+        return f"cast(array_position(zip_with({a}, {b}, (x, y) -> x <=> y), false) - 1 as int)"
+
+    pairs = pairs.withColumns({f"{side}_list": F.split(f"{side}_line", " ") for side in "ab"})
+    pairs = pairs.withColumn("start", F.expr(equal_words("a_list", "b_list")))
+    pairs = pairs.withColumn("end", F.expr(f"least({equal_words('reverse(a_list)', 'reverse(b_list)')}, size(a_list) - start, size(b_list) - start)"))
+    # Each word counts with the space after it, as an added word brings one along.
+    return pairs.withColumns({f"{side}_part": F.expr(
+        f"array_join(concat(slice({side}_list, start + 1, size({side}_list) - start - end), array('')), ' ')") for side in "ab"})
+
+
 def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Those of ``pairs`` whose lines are nearly the same: few of their words and few of
     their characters differ.
@@ -115,12 +134,16 @@ def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
         left, right = (texts.select(F.col("key").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]) for side in "ab")
         return pairs.join(left, "a").join(right, "b")
 
+    def within(a: str, b: str, most: str) -> str:
+        """Edit distance of up to ``most``, or -1; its cost grows with the limit, so a low one is tried first."""
+        return f"coalesce(nullif(levenshtein({a}, {b}, least({FEW_EDITS}, {most})), -1), levenshtein({a}, {b}, {most}))"
+
     most = f"greatest(2, cast(floor({WORD_EDITS} * greatest(length(a_words), length(b_words))) as int))"
     few = f"cast(floor({EDITS} * greatest(a_size, b_size)) as int)"
     near = held[3].next(sides(pairs, "words", "size", "widest").where(F.expr(f"abs(a_size - b_size) <= {few}"))
-                        .withColumn("differ", F.expr(f"levenshtein(a_words, b_words, {most})")).where("differ >= 0")
+                        .withColumn("differ", F.expr(within("a_words", "b_words", most))).where("differ >= 0")
                         .select("a", "b", F.expr(f"differ * (greatest(a_widest, b_widest) + 1) <= {few}").alias("sure")))
-    close = sides(near.where("not sure"), "line", "size").where(F.expr(f"levenshtein(a_line, b_line, {few}) >= 0"))
+    close = differing_parts(sides(near.where("not sure"), "line", "size")).where(F.expr(f"{within('a_part', 'b_part', few)} >= 0"))
     links = stored(near.where("sure").select("a", "b").union(close.select("a", "b")), "line-links")
     for table in held:
         table.drop()
@@ -129,10 +152,10 @@ def verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def similar_hashes(lines: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of keys of different lines whose SimHashes are nearly the same."""
-    distinct = stored(line_hashes(lines), "line-hashes")
+    distinct = stored(line_hashes(long_lines(lines, HASHED_WORDS)), "line-hashes")
     first = stored(distinct.groupBy("simhash").agg(F.min("key").alias("key"), F.count("*").alias("n")), "simhashes")
     same = distinct.join(first.where("n > 1").select("simhash", F.col("key").alias("b")), "simhash").where("key <> b").select(F.col("key").alias("a"), "b")
-    masks = [signed(sum(((1 << size) - 1) << at for at, size in pair)) for pair in combinations(BLOCKS, 2)]
+    masks = [signed(sum(((1 << size) - 1) << at for at, size in pair)) for pair in combinations(BLOCKS, len(BLOCKS) - DIFFER)]
     dealt = first.select("simhash", F.explode(F.array(*(F.lit(m).cast("long") for m in masks))).alias("mask"))
     one, two = dealt.alias("one"), dealt.alias("two")
     near = one.join(two, F.expr("one.mask = two.mask and (one.simhash & one.mask) = (two.simhash & two.mask)")).where(
@@ -144,21 +167,26 @@ def similar_hashes(lines: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of keys that link different lines which are nearly the same.
+    """``key, component`` of the different lines that are nearly the same as another one,
+    directly or through others.
 
-    Lines that share a run are first compared with the smallest of them.  Those linked to
-    one line are then in one group already, and only the others are compared in pairs.
+    Lines that share a run are first compared with the smallest of them.  Most are then in
+    one group already, through this run or another, and pairs are compared only between
+    different groups.
     """
     run = Window.partitionBy("run")
     shared = stored(word_runs(lines).withColumns({"first": F.min("key").over(run), "last": F.max("key").over(run)}).where("first < last").drop("last"), "word-runs")
     links = verified(similar_hashes(lines).union(shared.where("first < key").select(F.col("key").alias("a"), F.col("first").alias("b"))).distinct(), lines)
-    ends = links.union(links.select("b", "a"))
-    linked = ends.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("to")).select("key", F.least("key", "to").alias("to"))
-    members = stored(shared.join(linked, "key", "left").select("run", "key", "first", F.coalesce("to", "key").alias("to")), "word-runs")
-    one, two = members.where("first < key").alias("one"), members.where("first < key").alias("two")
+    groups = stored(components(links), "line-groups")
+    known = groups.select(F.col("node").alias("key"), F.col("component").alias("to"))
+    members = shared.where("first < key").join(known, "key", "left").select("run", "key", F.coalesce("to", "key").alias("to"))
+    members = members.withColumns({"least": F.min("to").over(run), "most": F.max("to").over(run)}).where("least < most")
+    members = stored(members.select("run", "key", "to"), "word-runs")
+    one, two = members.alias("one"), members.alias("two")
     rest = one.join(two, F.expr("one.run = two.run and one.key < two.key and one.to <> two.to")).select(
         F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct()
-    return links.union(verified(rest, lines))
+    joined = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(rest, lines)))
+    return stored(joined, "line-groups").select(F.col("node").alias("key"), "component")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -175,8 +203,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("line_doc")).withColumn("line_version", F.xxhash64("text"))
     read = marked.select(F.col("line_doc").alias("doc_id"), F.col("line_version").alias("version"), "text")
     lines = stored(normal_lines(read), "normal-lines")
-    groups = stored(components(similar_lines(long_lines(lines))), "line-groups").select(F.col("node").alias("key"), "component")
-    member = lines.join(groups, "key", "left").select("doc_id", "version", "line_no", F.coalesce("component", "key").alias("component"))
+    member = lines.join(similar_lines(long_lines(lines, LEAST_WORDS)), "key", "left").select("doc_id", "version", "line_no", F.coalesce("component", "key").alias("component"))
     first = member.groupBy("component").agg(F.min(F.struct("doc_id", "version", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = (member.join(first, "component").where(F.struct("doc_id", "version", "line_no") != F.col("first"))
                .groupBy(F.col("doc_id").alias("line_doc"), F.col("version").alias("line_version")).agg(F.collect_set("line_no").alias("gone")))

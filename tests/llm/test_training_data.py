@@ -329,3 +329,11 @@ def test_texts_of_small_groups_are_judged_by_larger_ones(spark):
     schema = "doc_id long, text string, lang string, source string"
     assert {r.doc_id for r in outliers.judged(spark.createDataFrame(rows, schema)).where("not kept").collect()} == {79, 105, 206}
     assert [r.doc_id for r in outliers.judged(spark.createDataFrame(rows[-7:], schema)).where("not kept").collect()] == [206]
+
+
+def test_parts_between_equal_ends_have_the_edit_distance_of_the_lines(spark):
+    pairs = [("a b c d", "a b x c d"), ("a b", "a b c"), ("b c", "a b c"), ("a a a", "a a"), ("one two three", "one too three"), ("x y", "p q r"), ("a b a", "a c a b a")]
+    table = repeated_lines.differing_parts(spark.createDataFrame(pairs, "a_line string, b_line string"))
+    got = table.selectExpr("levenshtein(a_line, b_line) whole", "levenshtein(a_part, b_part) part", "length(a_part) < length(a_line) shorter").collect()
+    assert all(r.whole == r.part for r in got)
+    assert sum(r.shorter for r in got) == len(pairs) - 1
