@@ -337,17 +337,17 @@ def to_centres(common: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def across_common(common: DataFrame, label: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Common segments seen by component: pairs between the few classes outside a
-    segment's largest component and all its classes, and the segments where too many
-    are outside."""
+    """Common segments seen by component: pairs ``a, b`` between the few classes outside a
+    segment's largest component and all its classes, with the number of such segments that
+    they share, and the segments where too many are outside."""
     member = common.join(label.select(F.col("node").alias("a"), "component"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     parts = member.groupBy("grp", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("grp").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
     member = stored(member.join(main, "grp").where("outside > 0"), "common")
     few = member.where(F.col("outside") <= RARE)
-    pairs = (few.where("component <> main").select("grp", F.col("a").alias("x"), F.col("component").alias("cx"))
-             .join(few.select("grp", F.col("a").alias("y"), F.col("component").alias("cy")), "grp").where("cx <> cy")
-             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    pairs = (few.where("component <> main").select("grp", "band", "main", F.col("a").alias("x"), F.col("component").alias("cx"))
+             .join(few.select("grp", F.col("a").alias("y"), F.col("component").alias("cy")), "grp").where("cx <> cy and (cy = main or x < y)")
+             .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "band").agg(F.count("*").alias("shared")))
     return pairs, member.where(F.col("outside") > RARE).select("a", "band", "grp")
 
 
@@ -379,7 +379,8 @@ def linked(docs: DataFrame, classes: DataFrame, links: DataFrame | None, length:
     label = stored(components(links), "components")
     more, still_common = across_common(common, label)
     still_common = stored(still_common, "common-segments")
-    more = apart(more.union(enough(pairs, classes, still_common, percent)), label).distinct()
+    more = pairs.union(more).groupBy("a", "b", "band").agg(F.sum("shared").alias("shared"))
+    more = apart(enough(more, classes, still_common, percent), label).distinct()
     more = stored(more.join(first, ["a", "b"], "left_anti"), "pairs")
     return (links.union(stored(verified(docs, classes, more, length, percent), "links")),
             stored(uncertain(classes, still_common, percent, single), "uncertain"), classes)

@@ -71,6 +71,22 @@ def test_near_duplicates_equal_brute_force(docs, rare, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected_groups(made_up_docs())
 
 
+def test_texts_that_share_only_a_phrase_are_not_compared(spark, monkeypatch):
+    """Each phrase stands in three made-up texts, one more than a rare segment may have."""
+    compared, verify = [], near_duplicates.verified
+
+    def counted(docs, classes, pairs, *limits):
+        compared.append(pairs.count())
+        return verify(docs, classes, pairs, *limits)
+
+    monkeypatch.setattr(near_duplicates, "RARE", 2)
+    monkeypatch.setattr(near_duplicates, "verified", counted)
+    rows = [(i, " ".join([f"phrase{i // 3}"] * 5 + [f"w{i}x{k}" for k in range(20)])) for i in range(120)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in got) and len(got) == 120
+    assert compared and not any(compared)
+
+
 def test_passages_equal_brute_force(docs):
     rows = made_up_docs()
     words, first = {i: WORD.findall(t or "") for i, t in rows}, {}
