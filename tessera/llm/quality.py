@@ -26,6 +26,8 @@ FORMS, WORDS, WIDTH, NONZERO = 1 << 13, 1 << 15, 32, 4
 ROWS = FORMS + WORDS
 #: Tables that one task adds up.
 FAN_IN = 64
+#: Bytes of text whose word vectors a task holds at a time: they take some fifty times as much.
+POOLED = 1 << 19
 
 
 def byte_kinds() -> np.ndarray:
@@ -154,7 +156,7 @@ def fitted(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, most:
 
     def features(batches: Iterator[pa.RecordBatch]):
         scanner = Scanner()
-        for block in blocks(batches):
+        for block in blocks(batches, size=POOLED):
             x = pooled(scanner, vectors, block.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array(list(x)), block.column("label")], ["x", "label"])
 
@@ -179,7 +181,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
 
     def score(batches):
         scanner = Scanner()
-        for block in blocks(batches):
+        for block in blocks(batches, size=POOLED):
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(probability(scanner, block.column("text")))], ["doc_id", "score"])
 
     return scored(docs, score, folds, held_out, threshold)
@@ -192,7 +194,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, most:
 
     def keep(batches):
         scanner = Scanner()
-        for block in blocks(batches):
+        for block in blocks(batches, size=POOLED):
             yield block.filter(pa.array(probability(scanner, block.column("text")) >= least))
 
     docs = docs.withColumn("text", F.col("text").cast("string"))
