@@ -26,8 +26,8 @@ FORMS, WORDS, WIDTH, NONZERO = 1 << 13, 1 << 15, 32, 4
 ROWS = FORMS + WORDS
 #: Tables that one task adds up.
 FAN_IN = 64
-#: Bytes of text whose word vectors a task holds at a time: they take some fifty times as much.
-POOLED = 1 << 19
+#: Word vectors that a task looks up at a time.
+LOOKED_UP = 1 << 15
 
 
 def byte_kinds() -> np.ndarray:
@@ -101,17 +101,30 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
+def running_sums(vectors: np.ndarray, rows: np.ndarray, count: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """Sums of the vectors at ``rows``, each taken ``count`` times, and of their squares, up
+    to each place in ``cut``.  Few vectors are held at a time."""
+    sums, before = np.zeros((2, len(cut), WIDTH)), np.zeros((2, WIDTH))
+    for at in range(0, len(rows), LOOKED_UP):
+        x = vectors[rows[at:at + LOOKED_UP]].astype(float)
+        here = (cut > at) & (cut <= at + LOOKED_UP)
+        for i, v in enumerate((x, x * x)):
+            v = v * count[at:at + LOOKED_UP, None]
+            v[0] += before[i]
+            v = np.cumsum(v, 0)
+            sums[i, here], before[i] = v[cut[here] - at - 1], v[-1]
+    return sums
+
+
 def pooled(scanner: Scanner, vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """Mean and spread of the form and word vectors of each text, and the logarithm of its length."""
     words = scanner.words(texts)
     n, parts = np.diff(words.first), []
     for row in table_rows(words):
         key, count = np.unique(words.owner() * ROWS + row, return_counts=True)
-        owner, x = key // ROWS, vectors[key % ROWS].astype(float)
-        cut = np.searchsorted(owner, np.arange(len(n) + 1))
-        total = lambda v: np.diff(np.r_[np.zeros((1, WIDTH)), np.cumsum(v * count[:, None], 0)][cut], axis=0) / np.maximum(n, 1)[:, None]
-        mean = total(x)
-        parts += [mean, np.sqrt(np.maximum(total(x * x) - mean ** 2, 0))]
+        cut = np.searchsorted(key // ROWS, np.arange(len(n) + 1))
+        mean, squares = np.diff(running_sums(vectors, key % ROWS, count, cut), axis=1) / np.maximum(n, 1)[:, None]
+        parts += [mean, np.sqrt(np.maximum(squares - mean ** 2, 0))]
     return np.c_[*parts, np.log1p(n)]
 
 
@@ -156,7 +169,7 @@ def fitted(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, most:
 
     def features(batches: Iterator[pa.RecordBatch]):
         scanner = Scanner()
-        for block in blocks(batches, size=POOLED):
+        for block in blocks(batches):
             x = pooled(scanner, vectors, block.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array(list(x)), block.column("label")], ["x", "label"])
 
@@ -181,7 +194,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
 
     def score(batches):
         scanner = Scanner()
-        for block in blocks(batches, size=POOLED):
+        for block in blocks(batches):
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(probability(scanner, block.column("text")))], ["doc_id", "score"])
 
     return scored(docs, score, folds, held_out, threshold)
@@ -194,7 +207,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, most:
 
     def keep(batches):
         scanner = Scanner()
-        for block in blocks(batches, size=POOLED):
+        for block in blocks(batches):
             yield block.filter(pa.array(probability(scanner, block.column("text")) >= least))
 
     docs = docs.withColumn("text", F.col("text").cast("string"))

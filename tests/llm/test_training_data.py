@@ -239,17 +239,17 @@ def test_scores_tell_made_up_classes_apart_on_unseen_rows(spark):
         assert (unseen.predicted == unseen[column]).mean() > 0.95
 
 
-def test_word_vectors_are_held_for_few_texts_at_a_time(spark, monkeypatch):
-    pool = quality.pooled
-
-    def checked(scanner, vectors, texts):
-        assert len(texts) == 1 or texts.nbytes < 600_000, "too many texts at once"
-        return pool(scanner, vectors, texts)
-
-    monkeypatch.setattr(quality, "pooled", checked)
-    table = spark.range(8, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 20_000).alias("text"), (F.col("id") % 2).cast("int").alias("quality"))
-    assert quality.score_quality(table.select("doc_id", "text"), table.select("doc_id", "quality")).count() == 8
-    assert quality.good_documents(table.select("doc_id", "text"), table.select("doc_id", "quality"), 0.0).count() == 8
+def test_few_word_vectors_are_looked_up_at_a_time(monkeypatch):
+    class Table(np.ndarray):
+        def __getitem__(self, rows):
+            assert len(rows) <= quality.LOOKED_UP, "too many vectors at once"
+            return np.asarray(self)[rows]
+
+    texts = pa.array([text for _, text in made_up_docs()])
+    vectors = np.random.default_rng(5).random((quality.ROWS, quality.WIDTH)).astype(np.float32).view(Table)
+    whole = quality.pooled(quality.Scanner(), vectors, texts)
+    monkeypatch.setattr(quality, "LOOKED_UP", 7)
+    assert np.array_equal(quality.pooled(quality.Scanner(), vectors, texts), whole)
 
 
 def test_poor_texts_in_normal_spelling_are_told_by_their_words(spark):
