@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tessera.llm.words import BYTE_BASE, Scanner
+from tessera.llm.words import Scanner
 
 #: Pieces a worker remembers, at about 25 bytes each.
 REMEMBERED = 2_000_000
@@ -67,7 +67,7 @@ def encode_block(scanner: Scanner, data: np.ndarray, offset: np.ndarray, start:
     if not len(start):
         return np.zeros(0, np.uint32), np.zeros(len(offset), np.int64)
     end = np.r_[start[1:], len(data)]
-    hashes = scanner.span_hash(scanner.letter[data], BYTE_BASE, start, end)
+    hashes = scanner.byte_hash(data, start, end)
     key, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
     pieces = remembered(name)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.labelled import scored, training_rows
 from tessera.llm.quality import Network
-from tessera.llm.words import BYTE_BASE, Scanner, Words, blocks, sorted_groups
+from tessera.llm.words import Scanner, Words, blocks, sorted_groups
 from tessera.sources.steps import stored
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -77,11 +77,11 @@ def grammar() -> Transducer:
 
 def beginnings(scanner: Scanner, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """(word numbers, hashes): of whole words, then of the beginnings of longer words."""
-    size, letters = words.end - words.start, scanner.letter[words.data]
+    size = words.end - words.start
     found = [(np.arange(len(size)), words.hash)]
     for n in BEGINNINGS:
         long = np.flatnonzero(size > n)
-        found.append((long, scanner.span_hash(letters, BYTE_BASE, words.start[long], words.start[long] + n) ^ np.uint64(n)))
+        found.append((long, scanner.byte_hash(words.data, words.start[long], words.start[long] + n) ^ np.uint64(n)))
     return found
 
 

@@ -19,6 +19,8 @@ import pyarrow as pa
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BASE = np.uint64(0xD1342543DE82EF95)
 SPACES = b" \t\n\x0b\x0c\r"
+#: Bytes that are hashed at a time.
+HASHED = (1 << 16) - 1
 
 
 class Words(NamedTuple):
@@ -93,6 +95,17 @@ class Scanner:
         np.cumsum(values * up[:-1], out=total[1:])
         return mix((total[end] - total[start]) * down[start])
 
+    def byte_hash(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes ``data[start:end]`` of many spans in rising order that don't
+        overlap.  Hashing takes dozens of bytes for each byte of text, so few are hashed at a time."""
+        found, at = np.empty(len(start), np.uint64), 0
+        while at < len(start):
+            to = max(at + 1, int(np.searchsorted(end, start[at] + HASHED, "right")))
+            values = self.letter[data[start[at]:end[to - 1]]]
+            found[at:to] = self.span_hash(values, BYTE_BASE, start[at:to] - start[at], end[at:to] - start[at])
+            at = to
+        return found
+
     def words(self, texts: pa.Array) -> Words:
         data, offset = text_bytes(texts)
         inside = self.inside[data]
@@ -104,7 +117,7 @@ class Scanner:
         last_byte[cut - 1] = inside[cut - 1]
         start, end = np.flatnonzero(first_byte), np.flatnonzero(last_byte) + 1
         return Words(data, offset, np.searchsorted(start, offset), start, end,
-                     self.span_hash(self.letter[data], BYTE_BASE, start, end))
+                     self.byte_hash(data, start, end))
 
     def runs(self, words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the ``length`` words that begin at each word, and whether they all

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import mixture, near_duplicates, neighbours, outliers, piece_codec, quality, repeated_lines, repeated_passages, token_files, toxicity
+from tessera.llm import mixture, near_duplicates, neighbours, outliers, piece_codec, quality, repeated_lines, repeated_passages, token_files, toxicity, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -239,6 +239,15 @@ def test_scores_tell_made_up_classes_apart_on_unseen_rows(spark):
         assert (unseen.predicted == unseen[column]).mean() > 0.95
 
 
+def test_few_bytes_are_hashed_at_a_time(monkeypatch):
+    texts = pa.array([text for _, text in made_up_docs()] + [None, ""])
+    whole, hashed, longest = words.Scanner().words(texts), words.Scanner.span_hash, []
+    monkeypatch.setattr(words, "HASHED", 50)
+    monkeypatch.setattr(words.Scanner, "span_hash", lambda self, values, *spans: longest.append(len(values)) or hashed(self, values, *spans))
+    assert np.array_equal(words.Scanner().words(texts).hash, whole.hash)
+    assert max(longest) == max(50, *(whole.end - whole.start)), "only a longer word may be hashed with more bytes"
+
+
 def test_few_word_vectors_are_looked_up_at_a_time(monkeypatch):
     class Table(np.ndarray):
         def __getitem__(self, rows):
