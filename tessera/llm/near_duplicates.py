@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tessera.llm.store import buckets
 from tessera.llm.words import Scanner, blocks, mix, sorted_groups
 from tessera.operators.graph import components
-from tessera.sources.steps import stored
+from tessera.sources.steps import Versions, stored
 
 #: Classes of a segment up to which all pairs are proposed.
 RARE = 32
@@ -218,7 +218,7 @@ def shared_segments(table: pa.Table) -> pa.Table:
 
 
 def verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: keys) whose whole sets are similar enough."""
+    """Those of ``pairs`` (a, b: keys) whose whole sets are similar enough, written to a new table."""
 
     def sets(batches):
         scanner = Scanner(lower=True)
@@ -238,10 +238,14 @@ def verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, length: int,
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     wanted = classes.join(wanted, "key", "left_semi").select("doc_id")
-    held = stored(with_text(docs, wanted).select("text").mapInArrow(sets, "key long, members binary").dropDuplicates(["key"]), "sets")
-    return (pairs.select("a", "b").join(held.select(F.col("key").alias("a"), F.col("members").alias("left")), "a")
-            .join(held.select(F.col("key").alias("b"), F.col("members").alias("right")), "b")
-            .mapInArrow(similar, "a long, b long"))
+    table = Versions("sets")
+    held = table.next(with_text(docs, wanted).select("text").mapInArrow(sets, "key long, members binary").dropDuplicates(["key"]))
+    links = (pairs.select("a", "b").join(held.select(F.col("key").alias("a"), F.col("members").alias("left")), "a")
+             .join(held.select(F.col("key").alias("b"), F.col("members").alias("right")), "b")
+             .mapInArrow(similar, "a long, b long"))
+    links = stored(links, "links")
+    table.drop()
+    return links
 
 
 def apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
@@ -252,20 +256,28 @@ def apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
 
 
 def enough(pairs: DataFrame, classes: DataFrame, common: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share as many rare segments as a similar pair of their sizes must:
-    the filled segments that are not common, less the largest number of differences."""
+    """Pairs that share as many segments as a similar pair of their sizes must: the filled
+    ones less the largest number of differences.
+
+    ``pairs`` come with the number of rare segments that they share.  For most that is too
+    few whatever they have in common segments; for the others the common ones that both
+    have are counted.
+    """
     size = classes.select("key", "n_shingles", "size_band", F.explode(F.map_from_arrays(
         F.array(F.lit(0), F.lit(1)), F.array("held", "held_next"))).alias("shift", "filled"))
     size = (size.withColumn("band", F.col("size_band") + F.col("shift"))
             .join(common.groupBy(F.col("a").alias("key"), "band").agg(F.count("*").alias("common")), ["key", "band"], "left")
-            .select("key", "band", "n_shingles", (F.col("filled") - F.coalesce("common", F.lit(0))).alias("rare")))
+            .select("key", "band", "n_shingles", "filled", (F.col("filled") - F.coalesce("common", F.lit(0))).alias("rare")))
+    for side in ("a", "b"):
+        pairs = pairs.join(size.select(F.col("key").alias(side), "band", *(F.col(c).alias(f"{c}_{side}") for c in ("n_shingles", "filled", "rare"))), [side, "band"])
+    n_a, n_b = F.col("n_shingles_a"), F.col("n_shingles_b")
+    fewer = F.col("shared") + F.floor((n_a + n_b) * (100 - percent) / (100 + percent))
+    pairs = pairs.where((fewer >= F.greatest("rare_a", "rare_b")) & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)))
+    pairs = pairs.select("a", "b", "band", (F.greatest("filled_a", "filled_b") - fewer).alias("missing"))
+    groups = common.groupBy("a", "band").agg(F.collect_list("grp").alias("groups"))
     for side in ("a", "b"):
-        pairs = pairs.join(size.select(F.col("key").alias(side), "band", F.col("n_shingles").alias(f"n_{side}"),
-                                       F.col("rare").alias(f"rare_{side}")), [side, "band"])
-    total = F.col("n_a") + F.col("n_b")
-    least = F.greatest("rare_a", "rare_b") - F.floor(total * (100 - percent) / (100 + percent))
-    return pairs.where((F.col("shared") >= least)
-                       & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))).select("a", "b")
+        pairs = pairs.join(groups.select(F.col("a").alias(side), "band", F.col("groups").alias(f"groups_{side}")), [side, "band"], "left")
+    return pairs.where("missing <= 0 or missing <= size(array_intersect(groups_a, groups_b))").select("a", "b").distinct()
 
 
 def uncertain(classes: DataFrame, common: DataFrame, percent: int, single: bool) -> DataFrame:
@@ -290,7 +302,10 @@ def neighbourhood_pairs(docs: DataFrame, which: DataFrame, classes: DataFrame, l
     more on either side: each segment is offered whole and with every shingle left out.
 
     Shingles that no other document has bound the intersection, and so the size of a
-    possible partner; pairs beyond that or in one component already are left out.
+    possible partner; pairs beyond that or in one component already are left out.  To keep
+    a pair apart in a segment takes two differences, or one if the segment has only one
+    shingle.  So a document looks for partners only in as many segments as a similar one
+    can't all miss, those that the fewest others meet in.
     """
 
     def offers(batches):
@@ -298,6 +313,7 @@ def neighbourhood_pairs(docs: DataFrame, which: DataFrame, classes: DataFrame, l
         for block in rows(batches):
             first, values = shingle_sets(scanner, block.column("text"), length)
             keys, size, owner = keys_of(first, values), np.diff(first), np.repeat(np.arange(block.num_rows), np.diff(first))
+            meant = keys == block.column("key").to_numpy()
             for band, sets, segment, total in segment_values(bands, first, values):
                 m = bands.segments(band)
                 cells = sets * m + segment
@@ -305,18 +321,28 @@ def neighbourhood_pairs(docs: DataFrame, which: DataFrame, classes: DataFrame, l
                 cell = owner[taken] * m + segment_of(values[taken], band, m)
                 at = np.searchsorted(cells, cell)
                 less = total[at] - mix(values[taken] + np.uint64(1))
-                key, place, value = np.r_[keys[sets], keys[owner[taken]]], np.r_[segment, segment[at]], np.r_[total, less]
-                some = value != 0
+                row, place, value = np.r_[sets, owner[taken]], np.r_[segment, segment[at]], np.r_[total, less]
+                some = (value != 0) & meant[row]
                 value = mix(value[some] + (place[some].astype(np.uint64) << np.uint64(5)) + np.uint64(band))
-                yield pa.RecordBatch.from_arrays([pa.array(key[some]), pa.array(value.view(np.int64))], ["key", "value"])
+                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(np.full(len(value), band)), pa.array(place[some].astype(np.int64)),
+                                                  *(block.column(c).take(pa.array(row[some])) for c in known)], ["value", "band", "place", *known])
 
-    offered = stored(with_text(docs, which).select("text")
-                     .mapInArrow(offers, "key long, value long").distinct(), "neighbourhoods")
+    known = ["key", "n", "most", "component"]
     n, rest = F.col("n_shingles"), F.col("n_shingles") - F.col("lone")
-    offered = (offered.join(classes.select("key", n.alias("n"), (F.floor(rest * (100 + percent) / percent) - n).alias("most")), "key")
-               .join(label.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")))
-    side = lambda x: offered.select("value", *(F.col(c).alias(f"{c}_{x}") for c in ("key", "n", "most", "component")))
-    return (side("a").join(side("b"), "value").where("key_a < key_b and component_a <> component_b and n_a <= most_b and n_b <= most_a")
+    own = (classes.join(which, "doc_id", "left_semi").join(label.withColumnRenamed("node", "key"), "key", "left")
+           .select("doc_id", "key", n.alias("n"), (F.floor(rest * (100 + percent) / percent) - n).alias("most"), F.coalesce("component", "key").alias("component")))
+    # An id may stand for several texts, so each text is told by its key as well.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(own, "doc_id").select("text", *known)
+    offered = stored(texts.mapInArrow(offers, "value long, band long, place long, key long, n long, most long, component long").distinct(), "neighbourhoods")
+    met = offered.withColumn("others", F.count("*").over(Window.partitionBy("value")) - 1)
+    segments = met.groupBy("band", "place", *known).agg(F.sum("others").alias("others"), F.collect_list("value").alias("values"))
+    segments = segments.withColumn("apart", F.when(F.size("values") > 1, 2).otherwise(1))
+    before = Window.partitionBy("key", "band").orderBy(F.col("others") / F.col("apart"), "place").rowsBetween(Window.unboundedPreceding, -1)
+    largest = F.expr(f"floor((n + least(shiftleft(1L, cast(band as int)), floor(n * 100 / {percent}))) * {100 - percent} / {100 + percent})")
+    looked = segments.withColumn("missed", F.coalesce(F.sum("apart").over(before), F.lit(0))).where((F.col("missed") <= largest) & (F.col("others") > 0))
+    looked = stored(looked.select(F.explode("values").alias("value"), *known), "looked-up")
+    side = lambda x, rows: rows.select("value", *(F.col(c).alias(f"{c}_{x}") for c in known))
+    return (side("a", looked).join(side("b", offered), "value").where("key_a < key_b and component_a <> component_b and n_a <= most_b and n_b <= most_a")
             .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
 
 
@@ -330,10 +356,13 @@ def to_centres(common: DataFrame, classes: DataFrame) -> DataFrame:
     own = common.join(classes.select(F.col("key").alias("a"), "lone"), "a")
     order = Window.partitionBy("grp").orderBy("lone", "a")
     chosen = own.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES).select("grp", F.col("a").alias("b"))
-    pairs = common.join(chosen, "grp").where("a <> b").groupBy("a", "b").agg(F.count("*").alias("n"))
-    pairs = pairs.join(classes.select(F.col("key").alias("a"), "held"), "a").where("10 * n >= held")
+    # Most texts have too few common segments to share enough with any centre.
+    many = common.groupBy("a").agg(F.count("*").alias("n")).join(classes.select(F.col("key").alias("a"), "held"), "a").where("10 * n >= held")
+    pairs = (common.join(many.select("a", "held"), "a").join(chosen, "grp").where("a <> b")
+             .groupBy("a", "b", "held").agg(F.count("*").alias("n"), F.max("band").alias("band")).where("10 * n >= held"))
     best = Window.partitionBy("a").orderBy(F.desc("n"), "b")
-    return pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES).select("a", "b")
+    return pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "band").distinct()
 
 
 def across_common(common: DataFrame, label: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -367,22 +396,22 @@ def linked(docs: DataFrame, classes: DataFrame, links: DataFrame | None, length:
     classes with ``lone``, their number of segments that no other class has."""
     met = stored(packed_segments(docs, length, percent, single, buckets(docs)).groupBy("bucket").applyInArrow(
         shared_segments, "a long, b long, band long, shared long, grp long"), "shared-segments")
-    pairs = met.where("b is not null").groupBy("a", "b", "band").agg(F.sum("shared").alias("shared"))
+    pairs = stored(met.where("b is not null").groupBy("a", "b", "band").agg(F.sum("shared").alias("shared")), "sharing")
     common = met.where("grp is not null").select("a", "band", "grp")
     shared = met.where("b is null").groupBy(F.col("a").alias("key"), F.col("band").alias("size_band")).agg(F.sum("shared").alias("met"))
     classes = stored(classes.join(shared, ["key", "size_band"], "left").withColumn("lone", F.col("held") - F.coalesce("met", F.lit(0))).drop("met"), "classes")
-    first = enough(pairs, classes, common, percent).union(to_centres(common, classes)).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    first = pairs.union(to_centres(common, classes).withColumn("shared", F.lit(0).cast("long")))
+    first = enough(first.groupBy("a", "b", "band").agg(F.sum("shared").alias("shared")), classes, common, percent)
     first = stored(apart(first, stored(components(links), "components")) if links else first, "pairs")
-    found = stored(verified(docs, classes, first, length, percent), "links")
+    found = verified(docs, classes, first, length, percent)
     links = links.union(found) if links else found
     label = stored(components(links), "components")
     more, still_common = across_common(common, label)
     still_common = stored(still_common, "common-segments")
     more = pairs.union(more).groupBy("a", "b", "band").agg(F.sum("shared").alias("shared"))
-    more = apart(enough(more, classes, still_common, percent), label).distinct()
+    more = apart(enough(more, classes, still_common, percent), label)
     more = stored(more.join(first, ["a", "b"], "left_anti"), "pairs")
-    return (links.union(stored(verified(docs, classes, more, length, percent), "links")),
+    return (links.union(verified(docs, classes, more, length, percent)),
             stored(uncertain(classes, still_common, percent, single), "uncertain"), classes)
 
 
@@ -405,7 +434,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75) -> Data
         links, unsure, among = linked(few, class_table(set_sizes(few, length, percent, True)), links, length, percent, True)
         if not unsure.isEmpty():
             more = neighbourhood_pairs(few, unsure, among, stored(components(links), "components"), length, percent)
-            links = links.union(stored(verified(few, among, stored(more, "pairs"), length, percent), "links"))
+            links = links.union(verified(few, among, stored(more, "pairs"), length, percent))
     label = components(links).withColumnRenamed("node", "key")
     label = stored(classes.select("key", "doc_id").join(label, "key"), "members")
     least = label.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -87,6 +87,26 @@ def test_texts_that_share_only_a_phrase_are_not_compared(spark, monkeypatch):
     assert compared and not any(compared)
 
 
+def test_common_segments_count_only_where_both_texts_have_them(spark):
+    """Two made-up pairs share one rare segment each; 1 and 2 have different common ones, 3 and 4 the same."""
+    classes = spark.createDataFrame([(key, 100, 7, 50, 0) for key in range(1, 5)], "key long, n_shingles long, size_band long, held long, held_next long")
+    groups = {1: range(25), 2: range(25, 50), 3: range(25), 4: range(25)}
+    common = spark.createDataFrame([(key, 7, g) for key, of in groups.items() for g in of], "a long, band long, grp long")
+    pairs = spark.createDataFrame([(1, 2, 7, 1), (3, 4, 7, 1)], "a long, b long, band long, shared long")
+    assert near_duplicates.enough(pairs, classes, common, 75).collect() == [(3, 4)]
+
+
+def test_neighbourhoods_hold_every_similar_pair(spark, docs):
+    rows = [(i, t) for i, t in made_up_docs() if len(shingles(t)) > 2]
+    classes = near_duplicates.class_table(near_duplicates.set_sizes(docs, 5, 75)).withColumn("lone", F.lit(0)).localCheckpoint()
+    own = {r.key: r.doc_id for r in classes.collect()}
+    found = near_duplicates.neighbourhood_pairs(docs, classes.select("doc_id"), classes, spark.createDataFrame([], "node long, component long"), 5, 75)
+    found = {frozenset((own[r.a], own[r.b])) for r in found.collect()}
+    sets = {i: shingles(t) for i, t in rows if i in own.values()}
+    similar = {frozenset((a, b)) for a, x in sets.items() for b, y in sets.items() if a < b and 100 * len(x & y) >= 75 * len(x | y)}
+    assert len(similar) > 5 and similar <= found
+
+
 def test_passages_equal_brute_force(docs):
     rows = made_up_docs()
     words, first = {i: WORD.findall(t or "") for i, t in rows}, {}
